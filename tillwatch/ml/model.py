@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.labels import FRAUDSTER, NORMAL, predicted_label
-from tillwatch.operators.features import FeatureTable, feature_names
+from tillwatch.operators.features import PROFILE_FEATURES, FeatureTable, feature_names
 from tillwatch.operators.splits import DEFAULT_SEED
 from tillwatch.operators.vocabulary import Vocabulary
 from tillwatch.sources.commits import published_folder, publishing
@@ -86,7 +86,7 @@ class FraudModel:
         settings: TreeSettings = DEFAULT_SETTINGS,
         seed: int = DEFAULT_SEED,
     ) -> FraudModel:
-        """Learn from all labelled users of a stored or materialised table.
+        """Learn from all labelled users of the table.
 
         Raises:
             ValueError: no user has a label.
@@ -173,12 +173,13 @@ class FraudModel:
 
 
 def _vector(table: FeatureTable) -> Column:
-    values = [
-        f"nvl2({name}, least(greatest({name}, -{_LARGEST_VALUE}), {_LARGEST_VALUE}), "
-        f"{_MISSING_VALUE})"
-        for name in table.columns
+    finite = [
+        f"nvl2({name}, least(greatest({name}, -{_LARGEST_VALUE}), {_LARGEST_VALUE}), NULL)"
+        for name in PROFILE_FEATURES
     ]
-    return array_to_vector(F.expr(f"array({', '.join(values)})"))
+    values = (*finite, *table.vocabulary.share_columns)
+    filled = ", ".join(f"coalesce({value}, {_MISSING_VALUE})" for value in values)
+    return array_to_vector(F.expr(f"array({filled})"))
 
 
 def _examples(table: FeatureTable) -> DataFrame:

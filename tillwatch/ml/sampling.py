@@ -1,4 +1,4 @@
-"""Training and test sets of a stored or materialised feature table."""
+"""Training and test sets of a feature table."""
 
 from __future__ import annotations
 

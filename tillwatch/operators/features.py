@@ -12,8 +12,9 @@ from tillwatch.functions.labels import FRAUDSTER, NORMAL, encode_label, passed_i
 from tillwatch.functions.numbers import without_nan
 from tillwatch.operators.pricing import with_dollars
 from tillwatch.operators.profiles import payer_statistics, user_profiles
+from tillwatch.operators.shares import packed_counts, share_array, spread_shares
 from tillwatch.operators.skew import join_bounded
-from tillwatch.operators.vocabulary import Vocabulary, with_shares
+from tillwatch.operators.vocabulary import Vocabulary
 from tillwatch.runtime.frames import small_frame
 from tillwatch.runtime.scratch import materialise
 
@@ -75,10 +76,9 @@ class FeatureTable:
         ``shares_filled`` counts the non-null shares and ``shares_used`` those above 0.
         ``shares_squared``, the sum of their squares, is higher the fewer habits a user has.
         """
-        shares = F.array(*self.vocabulary.share_columns).cast("array<double>")
         filled = F.array_size("shares")
         squared = F.aggregate("shares", F.lit(0.0), lambda total, share: total + share * share)
-        return self.rows.withColumn("shares", F.array_compact(shares)).select(
+        return self.rows.withColumn("shares", F.array_compact(share_array(self.vocabulary))).select(
             "user_id",
             "label",
             *PROFILE_FEATURES,
@@ -133,8 +133,9 @@ def feature_names(vocabulary: Vocabulary) -> dict[str, str]:
 
 def feature_schema(vocabulary: Vocabulary) -> StructType:
     """Return the schema of ``FeatureTable.features``."""
-    fields = [f"{name} {PROFILE_FEATURES.get(name, 'double')}" for name in feature_names(vocabulary)]
-    return StructType.fromDDL(", ".join(["user_id string", *fields]))
+    shares = dict.fromkeys(vocabulary.share_columns, "double")
+    types = {"user_id": "string", **PROFILE_FEATURES, **shares}
+    return StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in types.items()))
 
 
 def build_features(
@@ -147,6 +148,8 @@ def build_features(
 ) -> FeatureTable:
     """Build the features of every known user and every payer.
 
+    The work is done once and stored in a packed form, so the result is cheap to scan many times.
+
     Args:
         rates: monthly rates, for payments without a stored dollar amount.
         vocabulary: the one saved with a model, or None to fit one on ``payments``.
@@ -163,7 +166,8 @@ def build_features(
         }
     )
     profiles = encoded.select("user_id", "label", *PROFILE_FEATURES)
-    return FeatureTable(with_shares(profiles, payments, vocabulary), vocabulary)
+    packed = profiles.join(packed_counts(payments, vocabulary), "user_id", "left")
+    return FeatureTable(spread_shares(materialise(packed, "features"), vocabulary), vocabulary)
 
 
 def _aliased(columns: dict[str, Column]) -> list[Column]:

@@ -50,12 +50,20 @@ class HeavyGroups:
     def outside(self, rows: DataFrame) -> DataFrame:
         return join_bounded(rows, self.slice_counts, self.keys, "left_anti")
 
-    def cut(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
-        """Add ``SLICE``, which rises with ``order`` in heavy groups and is null in the others."""
+    def cut(self, rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """Add ``SLICE``, which rises with ``order`` in heavy groups and is null in the others.
+
+        Returns:
+            All rows, and the rows of the heavy groups alone.
+        """
         position = F.struct(*order)
-        with_cuts = join_bounded(rows, self._choose_cuts(rows, position), self.keys)
-        sliced = with_cuts_passed(with_cuts, SLICE, position, "_cuts", self.most_slices)
-        return sliced.drop("_cuts")
+        cuts = self._choose_cuts(rows, position)
+
+        def sliced(how: str) -> DataFrame:
+            joined = join_bounded(rows, cuts, self.keys, how)
+            return with_cuts_passed(joined, SLICE, position, "_cuts", self.most_slices).drop("_cuts")
+
+        return sliced("left"), sliced("inner")
 
     def _choose_cuts(self, rows: DataFrame, position: Column) -> DataFrame:
         """Pick evenly spaced positions per group, and store them so every pass sees the same."""
@@ -116,6 +124,7 @@ def with_cuts_passed(
     """Add ``name``: how many entries of the sorted array ``cuts`` are at most ``value``.
 
     This is a binary search, unrolled into one projection per step. It gives null without cuts.
+    Do not filter on the result: Spark would push the filter down and inline all steps into it.
     """
     passed = F.col(name)
     rows = rows.withColumn(name, F.when(F.col(cuts).isNotNull(), 0))

@@ -1,4 +1,4 @@
-"""Choosing the payment categories that become features, and encoding payments with them."""
+"""Choosing the payment categories that are frequent enough to become features."""
 
 from __future__ import annotations
 
@@ -12,13 +12,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import exact_share
-from tillwatch.operators.categories import stack_values, value_counts
-from tillwatch.operators.joins import lookup_join
+from tillwatch.operators.categories import value_counts
 from tillwatch.operators.skew import join_bounded
-from tillwatch.operators.windows import with_row_numbers
 from tillwatch.runtime import files
 from tillwatch.runtime.frames import small_frame
-from tillwatch.runtime.scratch import materialise
 
 # The payment columns that describe a user's habits, and the share that a value has to exceed.
 CATEGORY_COLUMNS = ("currency", "merchant_country", "source", "state")
@@ -62,8 +59,12 @@ class Vocabulary:
         files.create_text(spark, f"{folder}/vocabulary.json", json.dumps(entries, indent=1))
 
     @property
-    def payment_columns(self) -> list[str]:
-        return list(dict.fromkeys(category.column_name for category in self.categories))
+    def places(self) -> dict[str, dict[str, int]]:
+        """Map each payment column to its kept values, and those to their place among all."""
+        places: dict[str, dict[str, int]] = {}
+        for place, (column, value) in enumerate(self.categories):
+            places.setdefault(column, {})[value] = place
+        return places
 
     @property
     def share_columns(self) -> dict[str, Category]:
@@ -107,92 +108,5 @@ def frequent_values(
     )
 
 
-def used_shares(payments: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Return ``user_id, column_name, value, share`` for the kept categories that a user has used.
-
-    A share is taken of the user's payments with any kept value of that column.
-    """
-    kept_in_column = F.sum("frequency").over(Window.partitionBy("user_id", "column_name"))
-    named = join_bounded(
-        _kept_counts(payments, vocabulary), vocabulary.to_frame(payments.sparkSession), ["place"]
-    )
-    share = F.col("frequency") / kept_in_column
-    return named.select("user_id", "column_name", "value", share.alias("share"))
-
-
-def with_shares(users: DataFrame, payments: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add the vocabulary's ``share_columns`` to a table with one row per ``user_id``.
-
-    An unused category has the share 0. If a user has no kept value in a payment column, all its
-    shares are null. Counts are shuffled as one short map per user, which the vocabulary bounds,
-    and only then spread over the columns.
-    """
-    counts = _kept_counts(payments, vocabulary)
-    kept_totals = {}
-    for column in vocabulary.payment_columns:
-        places = [n for n, kept in enumerate(vocabulary.categories) if kept.column_name == column]
-        in_column = F.when(F.col("place").isin(places), F.col("frequency"))
-        kept_totals[column] = F.sum(in_column).alias(f"_kept_{column}")
-    per_user = counts.groupBy("user_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("place", "frequency"))).alias("_counts"),
-        *kept_totals.values(),
-    )
-    shares = [
-        f"coalesce(_counts[{place}], 0) / _kept_{category.column_name} AS {name}"
-        for place, (name, category) in enumerate(vocabulary.share_columns.items())
-    ]
-    return users.join(per_user, "user_id", "left").selectExpr(*users.columns, *shares)
-
-
-def all_shares(payments: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Return what ``with_shares`` gives every payer, as ``user_id, column_name, value, share``."""
-    wide = with_shares(payments.select("user_id").distinct(), payments, vocabulary)
-    shares = F.array(*vocabulary.share_columns).cast("array<double>")
-    long = wide.select("user_id", F.posexplode(shares).alias("place", "share"))
-    named = join_bounded(long, vocabulary.to_frame(payments.sparkSession), ["place"])
-    return named.select("user_id", "column_name", "value", "share")
-
-
-def one_hot_places(payments: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS) -> DataFrame:
-    """Give every value, however rare, a ``place`` in a 0/1 vector and a ``name``.
-
-    Places count from 0, through the columns in the given order and their values by code point.
-    """
-    values = stack_values(payments, columns).distinct()
-    column_no = F.array_position(F.lit(list(columns)), F.col("column_name"))
-    values = values.withColumns({"column_no": column_no, "_everything": F.lit(True)})
-    numbered = with_row_numbers(
-        materialise(values, "distinct-values"), ["_everything"], ["column_no", "value"]
-    )
-    return numbered.select(
-        (F.col("row_no") - 1).cast("int").alias("place"),
-        F.concat_ws("_", "column_name", "value").alias("name"),
-        "column_name",
-        "value",
-    )
-
-
-def with_one_hot(
-    payments: DataFrame, places: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS
-) -> DataFrame:
-    """Add a sparse 0/1 vector: its ``width``, and the places of the payment's values as ``ones``.
-
-    ``places`` comes from ``one_hot_places`` and is read once per column, so store it first.
-    """
-    encoded = payments
-    for column in columns:
-        own = places.where(F.col("column_name") == column).select("value", "place")
-        encoded = lookup_join(encoded, own.toDF(column, f"_place_{column}"), column)
-    ones = F.array_compact(F.array(*[f"_place_{column}" for column in columns]))
-    width = F.lit(places.count()).cast("int")
-    return encoded.select(*payments.columns, width.alias("width"), ones.alias("ones"))
-
-
-def _kept_counts(payments: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    values = stack_values(payments, vocabulary.payment_columns or CATEGORY_COLUMNS, ["user_id"])
-    kept = values.join(F.broadcast(vocabulary.to_frame(payments.sparkSession)), [*Category._fields])
-    return kept.groupBy("user_id", "place").agg(F.count("*").alias("frequency"))
-
-
 def _hint(value: str) -> str:
     return re.sub("[^a-z0-9]+", "_", value.lower())

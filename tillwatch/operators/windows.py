@@ -24,11 +24,9 @@ def with_running_totals(
     if heavy is None:
         return with_unsliced_totals(rows, keys, order, amounts)
 
-    sliced = heavy.cut(rows, order)
-    slice_sums = (
-        sliced.where(F.col(SLICE).isNotNull())
-        .groupBy(*keys, SLICE)
-        .agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
+    sliced, heavy_rows = heavy.cut(rows, order)
+    slice_sums = heavy_rows.groupBy(*keys, SLICE).agg(
+        *[F.sum(amount).alias(name) for name, amount in amounts.items()]
     )
     across = with_unsliced_totals(slice_sums, keys, [SLICE], {n: F.col(n) for n in amounts})
     carried, corrected = {}, {}
@@ -81,10 +79,9 @@ def with_previous(
     if heavy is None:
         return rows.withColumn("previous", _lag(current, keys, order))
 
-    sliced = heavy.cut(rows, order)
+    sliced, heavy_rows = heavy.cut(rows, order)
     handovers = (
-        sliced.where(F.col(SLICE).isNotNull())
-        .groupBy(*keys, SLICE)
+        heavy_rows.groupBy(*keys, SLICE)
         .agg(F.max(current).alias("_last"))
         .select(*keys, SLICE, _lag(F.col("_last"), keys, [SLICE]).alias("_handed_over"))
     )

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.jobs import features as feature_job
-from tillwatch.operators import vocabulary
+from tillwatch.operators import one_hot, shares
 from tillwatch.operators.categories import value_counts
 from tillwatch.operators.versions import newest_payments
-from tillwatch.operators.vocabulary import CATEGORY_COLUMNS, Vocabulary
+from tillwatch.operators.vocabulary import CATEGORY_COLUMNS, Vocabulary, frequent_values
 from tillwatch.runtime.scratch import materialise, scratch_folder
 from tillwatch.sources.feature_store import FeatureStore, UserIds
 from tillwatch.sources.store import Store
@@ -16,19 +16,19 @@ from tillwatch.sources.store import Store
 
 def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the payment categories that are frequent enough to become features."""
-    return vocabulary.frequent_values(Store(spark, data_dir).read("payments"))
+    return frequent_values(Store(spark, data_dir).read("payments"))
 
 
 def one_hot_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name each place of the vectors that ``one_hot_payments`` returns."""
-    return vocabulary.one_hot_places(Store(spark, data_dir).read("payments"))
+    return one_hot.one_hot_places(Store(spark, data_dir).read("payments"))
 
 
 def one_hot_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each payment's currency, merchant country, source and state as a sparse 0/1 vector."""
     payments = Store(spark, data_dir).read("payments")
-    places = materialise(vocabulary.one_hot_places(payments), "places")
-    return vocabulary.with_one_hot(payments, places).select("id", "width", "ones")
+    places = materialise(one_hot.one_hot_places(payments), "places")
+    return one_hot.with_one_hot(payments, places).select("id", "width", "ones")
 
 
 def user_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ def user_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how each user's payments spread over the frequent categories."""
     payments = Store(spark, data_dir).read("payments")
-    return vocabulary.used_shares(payments, Vocabulary.fit(payments))
+    return shares.used_shares(payments, Vocabulary.fit(payments))
 
 
 def shares_with_saved_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def shares_with_saved_vocabulary(spark: SparkSession, data_dir: str) -> DataFram
     payments, feed = Store(spark, data_dir).read_all("payments", "payment_feed")
     folder = scratch_folder(spark, "vocabulary")
     Vocabulary.fit(payments).save(spark, folder)
-    return vocabulary.all_shares(newest_payments(feed), Vocabulary.load(spark, folder))
+    return shares.all_shares(newest_payments(feed), Vocabulary.load(spark, folder))
 
 
 def build_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:

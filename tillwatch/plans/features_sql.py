@@ -53,6 +53,14 @@ features AS (
     UNION ALL
     SELECT user_id, column_name || '_' || value, share, label
     FROM shares JOIN encoded USING (user_id)
+),
+names AS (
+    SELECT unnest([
+        'has_email', 'birth_year', 'kyc', 'failed_sign_in_attempts', 'transaction_count',
+        'mean_transaction_period', 'total_amount_usd', 'median_amount_usd'
+    ]) AS feature
+    UNION ALL
+    SELECT column_name || '_' || value FROM vocabulary
 )"""
 
 CATEGORY_VOCABULARY = f"""
@@ -102,9 +110,14 @@ WITH {_FEATURES} SELECT * FROM features WHERE user_id IN (SELECT user_id FROM fr
 
 FEATURE_CSV_ROUND_TRIP = f"""
 WITH {_FEATURES}
-SELECT feature, count(*) AS user_count, count(value) AS filled,
+SELECT feature, count(user_id) AS user_count, count(value) AS filled,
        sum(value) AS total, min(value) AS lowest, max(value) AS highest
-FROM (SELECT feature, value FROM features UNION ALL SELECT 'label', label FROM encoded)
+FROM (SELECT feature FROM names UNION ALL SELECT 'label')
+LEFT JOIN (
+    SELECT user_id, feature, value FROM features
+    UNION ALL
+    SELECT user_id, 'label', label FROM encoded
+) USING (feature)
 GROUP BY feature
 """
 
@@ -115,5 +128,5 @@ SELECT feature,
        count(value) FILTER (label = 1) AS fraudster_count,
        avg(value) FILTER (label = -1) AS normal_mean,
        avg(value) FILTER (label = 1) AS fraudster_mean
-FROM features GROUP BY feature
+FROM names LEFT JOIN features USING (feature) GROUP BY feature
 """

@@ -24,10 +24,9 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     ingest.ingest_files(spark, unpack_export(spark, data_dir), store.location).awaitTermination()
     written = []
     for table in EXPORTED_TABLES:
-        landed = ingest.landing_table(store, table.name).read()
-        set_aside = ingest.landing_quarantine(store, table.name).read()
-        written.append(set_aside.select("file", "table_name", "outcome"))
-        written.append(landed.select("file", F.lit(table.name), F.lit(LOADED)))
+        landing = ingest.Landing(store, table)
+        written.append(landing.rejected.read().select("file", "table_name", "outcome"))
+        written.append(landing.valid.read().select("file", F.lit(table.name), F.lit(LOADED)))
     records = reduce(DataFrame.union, written)
     file_id = F.regexp_extract("file", "/file=([^/]+)/", 1).cast("bigint")
     outcomes = {"landed": LOADED, "malformed": MALFORMED, "invalid": INVALID}
@@ -76,8 +75,7 @@ def stream_latest_actions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_patrol(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a model, then rescore users with it as their payments arrive."""
     model = scratch_folder(spark, "model")
-    labelled = compute_features(Store(spark, data_dir)).labelled().materialised()
-    FraudModel.fit(labelled).save(spark, model)
+    FraudModel.fit(compute_features(Store(spark, data_dir))).save(spark, model)
     store, feed = _new_store(spark), _stream(spark, data_dir, PAYMENT_FEED)
     actions.patrol_feed(feed, data_dir, model, store.location).awaitTermination()
     return store.read(actions.PATROL_ACTIONS)

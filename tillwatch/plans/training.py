@@ -26,17 +26,18 @@ from tillwatch.sources.store import Store
 CORNER_SEARCH = Search(
     Grid(
         max_depth=(6,),
-        learning_rate=(0.1, 0.2, 0.3),
+        learning_rate=(0.2, 0.3),
         trees=(70,),
-        positive_weight=(1, 2, 4),
+        positive_weight=(2, 4),
+        column_share=(1.0,),
         min_leaf_users=(10,),
-        min_gain=(0.005,),
+        min_gain=(0.02,),
     ),
     candidates=2,
 )
 
 LOSS_CURVE_SETTINGS = TreeSettings(
-    max_depth=6, learning_rate=0.1, trees=70, positive_weight=1, min_leaf_users=20, min_gain=0.001
+    max_depth=6, learning_rate=0.1, trees=70, positive_weight=1, min_leaf_users=20, min_gain=0.005
 )
 
 
@@ -102,7 +103,7 @@ def score_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every user with a model as it was trained, and with its copy from storage."""
-    table = compute_features(Store(spark, data_dir)).materialised()
+    table = compute_features(Store(spark, data_dir))
     location = scratch_folder(spark, "model")
     trained = FraudModel.fit(table)
     trained.save(spark, location)
@@ -155,7 +156,7 @@ def patrol_users(spark: SparkSession, data_dir: str, costs: Costs = DEFAULT_COST
 
 
 def _labelled_features(spark: SparkSession, data_dir: str) -> FeatureTable:
-    return compute_features(Store(spark, data_dir)).labelled().materialised()
+    return compute_features(Store(spark, data_dir)).labelled()
 
 
 def _feature_store(spark: SparkSession, data_dir: str) -> str:

@@ -21,9 +21,10 @@ def absolute(spark: SparkSession, path: str) -> str:
     return resolve(spark, path)[1].toString()
 
 
-def depth(spark: SparkSession, path: str) -> int:
-    """Count the names between the file system's root and ``path``, its own included."""
-    return resolve(spark, path)[1].depth()
+def uri_without_scheme(spark: SparkSession, path: str) -> str:
+    """Return host and absolute path, percent-encoded as in the file names that Spark reports."""
+    uri = resolve(spark, path)[1].toUri()
+    return (uri.getRawAuthority() or "") + uri.getRawPath()
 
 
 def exists(spark: SparkSession, path: str) -> bool:

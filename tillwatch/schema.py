@@ -180,6 +180,19 @@ MODEL_SCORES = TableSpec(
     ),
 )
 
+# CSV records that were not loaded, with where they stood and why they were set aside.
+QUARANTINE = TableSpec(
+    "quarantine",
+    (
+        ColumnSpec("table_name", "string", required=True),
+        ColumnSpec("file", "string", required=True),
+        ColumnSpec("line_no", "bigint", required=True),
+        ColumnSpec("line", "string", required=True),
+        ColumnSpec("outcome", "string", required=True),
+        ColumnSpec("reason", "string", required=True),
+    ),
+)
+
 # The tables that a CSV export delivers.
 EXPORTED_TABLES = (PAYMENTS, USERS, FRAUDSTERS, CURRENCY_DETAILS, COUNTRIES)
 

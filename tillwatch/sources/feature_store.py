@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from tillwatch.operators.features import LABEL_SCHEMA, FeatureTable, feature_schema
 from tillwatch.operators.joins import lookup_join
 from tillwatch.operators.vocabulary import Vocabulary
-from tillwatch.runtime.scratch import scratch_scope
 from tillwatch.runtime.threads import run_concurrently
 from tillwatch.sources.commits import published_folder, publishing
 from tillwatch.sources.feature_csv import read_feature_csv, write_feature_csv
@@ -34,15 +33,14 @@ class FeatureStore:
 
     @classmethod
     def write(cls, table: FeatureTable, location: str, export_csv: bool = False) -> FeatureStore:
-        """Replace the store's content with ``table``.
+        """Replace the store's content with ``table``, which is scanned once per output.
 
         Raises:
             ValueError: a ``user_id`` is null or repeated. The store is left as it was.
         """
         spark = table.rows.sparkSession
-        with scratch_scope(spark), publishing(spark, location) as folder:
-            table = table.materialised()
-            _require_unique_users(table.rows)
+        _require_unique_users(table.rows)
+        with publishing(spark, location) as folder:
             table.vocabulary.save(spark, folder)
             writes = [
                 partial(_write_by_user, table.features(), f"{folder}/features"),
@@ -81,8 +79,8 @@ def _require_unique_users(rows: DataFrame) -> None:
 
 
 def _write_by_user(rows: DataFrame, path: str) -> None:
-    """Sort by user, so that Parquet's statistics lead a lookup of a few users to a few pages."""
-    rows.orderBy("user_id").write.parquet(path)
+    """Sort each file by user, so that Parquet's statistics lead a lookup to a single page of it."""
+    rows.sortWithinPartitions("user_id").write.parquet(path)
 
 
 def _of_users(rows: DataFrame, user_ids: UserIds) -> DataFrame:

@@ -63,6 +63,11 @@ class StoredTable:
     def exists(self) -> bool:
         return self.version > 0
 
+    def is_new(self) -> bool:
+        """Tell whether nothing has been written since the table was created."""
+        state = self._state()
+        return not state.base and not state.updates
+
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """Return the current rows. Later writes do not change the returned DataFrame.
 
@@ -95,6 +100,10 @@ class StoredTable:
         base = [files.absolute(self.spark, from_parquet)] if from_parquet else []
         self._commit(self._state(), schema=schema.jsonValue(), base=base, updates=[])
 
+    def create_if_missing(self, schema: StructType | str) -> None:
+        if not self.exists():
+            self.create(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
         state = self._state()
@@ -126,7 +135,7 @@ class StoredTable:
         state = self._state()
         if state.has_batch(batch_id):
             return
-        if not state.base and not state.updates:
+        if self.is_new():
             self.append(rows, batch_id)
             return
         if state.updates and list(key) != list(state.key):

@@ -16,9 +16,15 @@ from tillwatch.schema import PAYMENTS
 from tillwatch.sources.store import Store
 from tillwatch.streaming import runner
 
-# The tables that the jobs keep in their store.
+# The tables that the jobs keep in their store, and their columns.
 LATEST_ACTIONS = "latest_actions"
+_LATEST_ACTIONS_SCHEMA = (
+    "user_id string, score_id bigint, scored_at timestamp_ntz, score double, action string"
+)
 PATROL_ACTIONS = "patrol_actions"
+_PATROL_ACTIONS_SCHEMA = (
+    "user_id string, transaction_count bigint, probability double, action string"
+)
 
 
 def track_latest_actions(
@@ -32,10 +38,11 @@ def track_latest_actions(
     A batch's scores compete with the stored ones, so an older score that arrives late loses.
     """
     actions = Store(scores.sparkSession, store_location).table(LATEST_ACTIONS)
+    actions.create_if_missing(_LATEST_ACTIONS_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         latest = latest_scores(batch)
-        if actions.exists():
+        if not actions.is_new():
             arrived = materialise(latest, "arrived-scores")
             stored = actions.read(matching=arrived.select("user_id")).select(*arrived.columns)
             latest = latest_scores(arrived.unionByName(stored))
@@ -62,6 +69,7 @@ def patrol_feed(
     spark = feed.sparkSession
     source, model = Store(spark, source_location), FraudModel.load(spark, model_location)
     actions = Store(spark, store_location).table(PATROL_ACTIONS)
+    actions.create_if_missing(_PATROL_ACTIONS_SCHEMA)
     branch = Store(spark, f"{store_location}/{PATROL_ACTIONS}_inputs")
     if not branch.has(PAYMENTS.name):
         source.branch(branch.location, PAYMENTS)

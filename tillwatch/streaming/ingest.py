@@ -6,24 +6,33 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tillwatch.operators import validation
 from tillwatch.runtime.threads import map_concurrently
-from tillwatch.schema import EXPORTED_TABLES, TableSpec
+from tillwatch.schema import EXPORTED_TABLES, QUARANTINE, TableSpec
 from tillwatch.sources.csv_export import number_lines, scan_folder
 from tillwatch.sources.store import Store
-from tillwatch.sources.table import StoredTable
 from tillwatch.streaming import runner
 
+_PLACE = ("file", "line_no")
 
-def landing_table(store: Store, name: str) -> StoredTable:
-    """Return the table in which the valid records for table ``name`` land."""
-    return store.table(f"landing/{name}")
 
+class Landing:
+    """Where the arriving records of one table go: the ``valid`` ones, and the ``rejected``."""
 
-def landing_quarantine(store: Store, name: str) -> StoredTable:
-    """Return the table of the other records for table ``name``."""
-    return store.quarantine(f"landing/{name}")
+    def __init__(self, store: Store, table: TableSpec) -> None:
+        self.table = table
+        self.valid = store.table(f"landing/{table.name}")
+        self.rejected = store.quarantine(f"landing/{table.name}")
+        place = [QUARANTINE.schema[column] for column in _PLACE]
+        self.valid.create_if_missing(StructType([*place, *table.schema]))
+        self.rejected.create_if_missing(QUARANTINE.schema)
+
+    def take(self, lines: validation.CsvLines, batch_id: int) -> None:
+        records = validation.check_records(lines, self.table)
+        self.valid.append(validation.accepted(records, *_PLACE), batch_id)
+        self.rejected.append(validation.rejected(records), batch_id)
 
 
 def ingest_files(
@@ -39,19 +48,11 @@ def ingest_files(
     A file must be complete when it appears in the folder. Keys are not checked at this stage, so
     repeated records all land, each with the ``file`` and ``line_no`` that it came from.
     """
-    store = Store(spark, store_location)
+    landings = [Landing(Store(spark, store_location), table) for table in tables]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         lines = number_lines(batch)
-        map_concurrently(spark, lambda table: _land(store, lines, table, batch_id), tables)
+        map_concurrently(spark, lambda landing: landing.take(lines, batch_id), landings)
 
     arriving = scan_folder(spark, runner.file_reader(spark, files_per_batch), folder, tables)
     return runner.start(arriving, handle, store_location, "landing", interval)
-
-
-def _land(store: Store, lines: DataFrame, table: TableSpec, batch_id: int) -> None:
-    records = validation.check_records(lines, table)
-    landing_table(store, table.name).append(
-        validation.accepted(records, "file", "line_no"), batch_id
-    )
-    landing_quarantine(store, table.name).append(validation.rejected(records), batch_id)

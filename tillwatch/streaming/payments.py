@@ -23,10 +23,20 @@ from tillwatch.sources.store import Store
 from tillwatch.sources.table import StoredTable
 from tillwatch.streaming import runner
 
-# The tables that the jobs keep in their store.
+# The tables that the jobs keep in their store, and their columns.
 ENRICHED_MESSAGES = "enriched_messages"
+_ADDED_TO_MESSAGES = (
+    "merchant_country_name string, is_crypto boolean, exponent int, is_fraudster boolean"
+)
 USER_TOTALS = "user_totals"
+_USER_TOTALS_SCHEMA = (
+    "user_id string, transaction_count bigint, first_date timestamp_ntz, last_date timestamp_ntz, "
+    "mean_transaction_period bigint, total_amount_usd double"
+)
 DAILY_VOLUME = "daily_volume"
+_DAILY_VOLUME_SCHEMA = (
+    "payment_day date, source string, is_fraudster boolean, payment_count bigint, total_usd double"
+)
 
 
 def enrich_messages(
@@ -38,6 +48,7 @@ def enrich_messages(
     """
     source = Store(feed.sparkSession, source_location)
     enriched = Store(feed.sparkSession, store_location).table(ENRICHED_MESSAGES)
+    enriched.create_if_missing(f"{PAYMENT_FEED.schema.toDDL()}, {_ADDED_TO_MESSAGES}")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         enriched.append(_enriched(_unseen(batch, enriched), source), batch_id)
@@ -55,8 +66,8 @@ def track_user_totals(
     """
     store = Store(feed.sparkSession, store_location)
     totals, versions = store.table(USER_TOTALS), store.table(f"{USER_TOTALS}_payments")
-    if not versions.exists():
-        versions.create(PAYMENTS.schema)
+    totals.create_if_missing(_USER_TOTALS_SCHEMA)
+    versions.create_if_missing(PAYMENTS.schema)
 
     def refresh(users: DataFrame, payments: DataFrame) -> None:
         totals.upsert(payer_totals(payments), ["user_id"], delete=users)
@@ -76,6 +87,7 @@ def track_daily_volume(
     """
     source = Store(payments.sparkSession, source_location)
     volume = Store(payments.sparkSession, store_location).table(DAILY_VOLUME)
+    volume.create_if_missing(_DAILY_VOLUME_SCHEMA)
     key = ["payment_day", "source", "is_fraudster"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -97,7 +109,7 @@ def track_daily_volume(
 def _unseen(batch: DataFrame, written: StoredTable) -> DataFrame:
     """Drop repeated deliveries. The range lets Parquet skip the files of long-past messages."""
     messages = batch.distinct()
-    if not written.exists():
+    if written.is_new():
         return messages
     least, greatest = batch.agg(F.min("message_no"), F.max("message_no")).first()
     seen = written.read().where(F.col("message_no").between(least, greatest))
@@ -115,7 +127,7 @@ def _enriched(messages: DataFrame, source: Store) -> DataFrame:
 
 
 def _added_to_stored(sums: DataFrame, table: StoredTable, key: list[str]) -> DataFrame:
-    if not table.exists():
+    if table.is_new():
         return sums
     sums = materialise(sums, "batch-sums")
     totals = [F.sum(column).alias(column) for column in sums.columns if column not in key]
