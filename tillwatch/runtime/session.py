@@ -12,8 +12,8 @@ _OPTIONS = {
     "spark.sql.icu.caseMappings.enabled": "false",
     # Recording the Python call site of every expression slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Keeps the feature table, which has over a hundred columns, inside generated code.
-    "spark.sql.codegen.maxFields": "200",
+    # The jobs have many stages, and streams repeat theirs in every batch.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 
