@@ -129,6 +129,16 @@ def test_vocabulary_with_more_values_than_the_sketch_holds(spark):
     assert found.share == pytest.approx(0.0012, abs=0.0001)
 
 
+def test_further_payments_of_the_same_users_change_no_estimate(spark):
+    def estimate(payments, partitions):
+        rows = spark.range(payments, numPartitions=partitions).selectExpr(
+            "string(id % 50000) AS user_id", "'TILL' AS source", "false AS is_fraudster"
+        )
+        return operators.approximate_users_per_value(rows, ["source"]).first().user_estimate
+
+    assert estimate(50_000, 1) == estimate(170_000, 60) == pytest.approx(50_000, rel=0.05)
+
+
 def test_users_per_category(spark, data_dir):
     columns = "currency merchant_country source state"
     sql = f"""

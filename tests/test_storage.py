@@ -34,7 +34,11 @@ def update_policy(request, monkeypatch):
     """Run with updates folded in at once, left in their folders, and joined into one folder."""
     share, folders = {"folded": (0, 9), "kept apart": (99, 9), "joined": (99, 1)}[request.param]
     monkeypatch.setattr(table_module, "_MAX_UPDATE_SHARE", share)
-    monkeypatch.setattr(table_module, "_MAX_UPDATE_FOLDERS", folders)
+    monkeypatch.setattr(table_module, "_MAX_FOLDERS", folders)
+
+
+def many_rows(spark):
+    return spark.range(20_000).selectExpr("int(id) AS key", "md5(string(id)) AS text")
 
 
 def test_a_missing_table_is_an_error(spark, tmp_path):
@@ -64,17 +68,29 @@ def test_rows_are_inserted_updated_and_deleted(stored, frame):
     stored.append(frame((5, "five")))
     assert_same_rows(stored.read(), [(1, None), (3, "back"), (4, "one"), (5, "five")])
     former_texts = frame((0, "one"), (0, "two"), (0, "four")).select("text")
-    assert_same_rows(stored.read(matching=former_texts), [(4, "one")])
+    assert_same_rows(stored.read_groups(former_texts), [(4, "one")])
+    assert_same_rows(stored.read_keys(frame((2, ""), (3, "")).select("key")), [(3, "back")])
 
 
 def test_a_small_update_does_not_rewrite_the_table(spark, stored, frame):
-    stored.replace(spark.range(20_000).selectExpr("int(id) AS key", "md5(string(id)) AS text"))
+    stored.replace(many_rows(spark))
     (base,) = stored.folders()
     stored.upsert(frame((7, "seven")), ["key"])
     assert base in stored.folders()
     assert_same_rows(stored.read().where("key = 7"), [(7, "seven")])
 
 
+def test_many_small_appends_are_joined_without_the_large_folder(spark, stored, frame, monkeypatch):
+    monkeypatch.setattr(table_module, "_MAX_FOLDERS", 3)
+    stored.replace(many_rows(spark))
+    (large,) = stored.folders()
+    for key in (-1, -2, -3):
+        stored.append(frame((key, "small")))
+    assert len(stored.folders()) == 2
+    assert large in stored.folders()
+    assert stored.read().count() == 20_003
+
+
 def test_a_replayed_batch_is_not_written_again(stored, frame):
     stored.append(frame((4, "four")), batch_id=0)
     stored.compact()

@@ -59,7 +59,7 @@ def lock_users(spark: SparkSession, store_location: str, decisions: DataFrame) -
     users = Store(spark, store_location).writable(USERS)
     to_lock = decisions.where(F.col("action") == LOCK_USER).select(F.col("user_id").alias("id"))
     with scratch_scope(spark):
-        accounts = users.read(matching=materialise(to_lock.distinct(), "to-lock"))
+        accounts = users.read_keys(materialise(to_lock.distinct(), "to-lock"))
         locked = accounts.where(F.col("state") != LOCKED).withColumn("state", F.lit(LOCKED))
         locked = materialise(locked, "locked")
         if not locked.isEmpty():

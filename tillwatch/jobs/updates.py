@@ -39,7 +39,7 @@ def merge_feed(payments: StoredTable, feed: DataFrame, refresh: Refresh | None =
         if refresh is not None:
             owners = changes.select(F.explode(F.array("user_id", "former_owner")).alias("user_id"))
             concerned = materialise(owners.dropna().distinct(), "concerned-users")
-            refresh(concerned, overlay(payments.read(matching=concerned), versions, "id"))
+            refresh(concerned, overlay(payments.read_groups(concerned), versions, "id"))
         payments.upsert(versions, ["id"])
 
 
@@ -60,18 +60,18 @@ def apply_feed(spark: SparkSession, store_location: str, feed: DataFrame) -> Non
     statistics = store.table(USER_STATISTICS)
 
     def refresh(users: DataFrame, payments: DataFrame) -> None:
-        statistics.upsert(_statistics(payments, refreshed=True), ["user_id"], delete=users)
+        needed = materialise(payments.select("user_id", "created_date", "amount_usd"), "payments")
+        statistics.upsert(_statistics(needed, refreshed=True), ["user_id"], delete=users)
 
     merge_feed(store.writable(PAYMENTS), feed, refresh if statistics.exists() else None)
 
 
 def _unapplied(payments: StoredTable, feed: DataFrame) -> DataFrame:
     """Return the feed's versions that are newer than the stored ones, with the ``former_owner``."""
-    newest = materialise(newest_payments(feed), "newest-payments")
-    stored = with_message_no(payments.read(matching=newest.select("id")))
+    stored = with_message_no(payments.read_keys(feed.select("id").distinct()))
     stored = stored.select("id", "user_id", "message_no").toDF("id", "former_owner", "applied")
     is_newer = F.col("applied").isNull() | (F.col("message_no") > F.col("applied"))
-    return newest.join(stored, "id", "left").where(is_newer).drop("applied")
+    return newest_payments(feed).join(stored, "id", "left").where(is_newer).drop("applied")
 
 
 def _statistics(payments: DataFrame, refreshed: bool) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.ml.model import ClassSizes
 from tillwatch.operators.features import FeatureTable
-from tillwatch.operators.joins import lookup_join
+from tillwatch.operators.joins import one_to_one_join
 from tillwatch.operators.splits import DEFAULT_SEED, FOLDS, TEST_SHARE, with_fold, with_subset
 from tillwatch.runtime.scratch import materialise
 
@@ -57,4 +57,4 @@ def cross_validation_splits(
 
 def _assigned(table: FeatureTable, assignment: DataFrame) -> FeatureTable:
     stored = materialise(assignment.drop("label"), "assignment")
-    return table.with_rows(lookup_join(table.rows, stored, "user_id", "inner"))
+    return table.with_rows(one_to_one_join(table.rows, stored, "user_id", "inner"))

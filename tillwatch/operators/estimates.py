@@ -66,9 +66,12 @@ def approximate_frequent_values(
 
 
 def approximate_users_per_value(
-    payments: DataFrame, columns: Sequence[str], standard_error: float = 0.02
+    payments: DataFrame, columns: Sequence[str], standard_error: float = 0.01
 ) -> DataFrame:
-    """Count the payments per value and class, and estimate their distinct users by HyperLogLog."""
+    """Count the payments per value and class, and estimate their distinct users by HyperLogLog.
+
+    The estimate does not depend on how often or in which partition a user appears.
+    """
     return (
         stack_values(payments, columns, ["user_id", "is_fraudster"])
         .groupBy("column_name", "value", "is_fraudster")

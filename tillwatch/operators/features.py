@@ -14,7 +14,7 @@ from tillwatch.operators.pricing import with_dollars
 from tillwatch.operators.profiles import payer_statistics, user_profiles
 from tillwatch.operators.shares import packed_counts, share_array, spread_shares
 from tillwatch.operators.skew import join_bounded
-from tillwatch.operators.vocabulary import Vocabulary
+from tillwatch.operators.vocabulary import CATEGORY_COLUMNS, Vocabulary
 from tillwatch.runtime.frames import small_frame
 from tillwatch.runtime.scratch import materialise
 
@@ -31,6 +31,9 @@ PROFILE_FEATURES = {
     "median_amount_usd": "double",
 }
 
+# The payment columns that features are made from.
+PAYMENT_INPUTS = ("user_id", "created_date", "amount", "amount_usd", *CATEGORY_COLUMNS)
+
 LABEL_SCHEMA = "user_id string, label int"
 
 
@@ -151,6 +154,7 @@ def build_features(
     The work is done once and stored in a packed form, so the result is cheap to scan many times.
 
     Args:
+        payments: a scan or a materialised table, as it is read several times.
         rates: monthly rates, for payments without a stored dollar amount.
         vocabulary: the one saved with a model, or None to fit one on ``payments``.
     """

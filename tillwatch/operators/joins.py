@@ -1,4 +1,4 @@
-"""The join of a large table with a lookup table of unknown size."""
+"""Joins of a large table with a lookup table of unknown size."""
 
 from __future__ import annotations
 
@@ -39,6 +39,14 @@ def lookup_join(
     return joined.drop("_salt")
 
 
+def one_to_one_join(
+    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Do what ``lookup_join`` does where ``rows`` are unique by key too, and so no key is heavy."""
+    keys = [on] if isinstance(on, str) else list(on)
+    return rows.join(F.broadcast(lookup) if fits_broadcast(lookup) else lookup, keys, how)
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Tell whether a table is small enough to send to every executor.
 

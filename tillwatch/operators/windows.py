@@ -74,18 +74,19 @@ def with_previous(
 
     It is null for a group's first row. ``order`` must tell the rows of a group apart.
     """
-    current = F.struct(*order, *carry)
+    columns = [*order, *carry]
     heavy = find_heavy_groups(rows, keys)
     if heavy is None:
-        return rows.withColumn("previous", _lag(current, keys, order))
+        return rows.withColumn("previous", _row_before(columns, keys, order))
 
     sliced, heavy_rows = heavy.cut(rows, order)
+    from_slice_before = F.lag("_last").over(Window.partitionBy(*keys).orderBy(SLICE))
     handovers = (
         heavy_rows.groupBy(*keys, SLICE)
-        .agg(F.max(current).alias("_last"))
-        .select(*keys, SLICE, _lag(F.col("_last"), keys, [SLICE]).alias("_handed_over"))
+        .agg(F.max(F.struct(*columns)).alias("_last"))
+        .select(*keys, SLICE, from_slice_before.alias("_handed_over"))
     )
-    within = sliced.withColumn("previous", _lag(current, [*keys, SLICE], order))
+    within = sliced.withColumn("previous", _row_before(columns, [*keys, SLICE], order))
     return (
         join_bounded(within, handovers, [*keys, SLICE])
         .withColumn("previous", F.coalesce("previous", "_handed_over"))
@@ -93,5 +94,8 @@ def with_previous(
     )
 
 
-def _lag(value: Column, keys: Sequence[str], order: Sequence[str]) -> Column:
-    return F.lag(value).over(Window.partitionBy(*keys).orderBy(*order))
+def _row_before(columns: Sequence[str], keys: Sequence[str], order: Sequence[str]) -> Column:
+    """Shift column by column. A struct built beforehand would be shuffled next to its own parts."""
+    ordered = Window.partitionBy(*keys).orderBy(*order)
+    shifted = [F.lag(column).over(ordered).alias(column) for column in columns]
+    return F.when(F.row_number().over(ordered) > 1, F.struct(*shifted))

@@ -15,7 +15,7 @@ from tillwatch.ml.tuning import QUICK_SEARCH, Grid, Search
 from tillwatch.operators import splits
 from tillwatch.operators.decisions import DEFAULT_COSTS, Costs, action_outcomes, with_action
 from tillwatch.operators.enrichment import labelled_users
-from tillwatch.operators.features import FeatureTable
+from tillwatch.operators.features import PAYMENT_INPUTS, FeatureTable
 from tillwatch.operators.metrics import CELLS, METRICS
 from tillwatch.operators.versions import newest_payments, overlay
 from tillwatch.runtime.scratch import materialise, scratch_folder
@@ -96,8 +96,9 @@ def score_users(spark: SparkSession, data_dir: str) -> DataFrame:
     FraudModel.fit(_labelled_features(spark, data_dir)).save(spark, location)
     model = FraudModel.load(spark, location)
     newest = materialise(newest_payments(store.read("payment_feed")), "newest-payments")
-    updated = overlay(store.read("payments"), newest, "id")
-    scored = model.score(compute_features(store, model.vocabulary, payments=updated))
+    updated = overlay(store.read("payments"), newest, "id").select(*PAYMENT_INPUTS)
+    table = compute_features(store, model.vocabulary, materialise(updated, "payments"))
+    scored = model.score(table)
     return scored.select("user_id", "label", "transaction_count", "probability", "prediction")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.operators.features import LABEL_SCHEMA, FeatureTable, feature_schema
-from tillwatch.operators.joins import lookup_join
+from tillwatch.operators.joins import one_to_one_join
 from tillwatch.operators.vocabulary import Vocabulary
 from tillwatch.runtime.threads import run_concurrently
 from tillwatch.sources.commits import published_folder, publishing
@@ -87,6 +87,6 @@ def _of_users(rows: DataFrame, user_ids: UserIds) -> DataFrame:
     if user_ids is None:
         return rows
     if isinstance(user_ids, DataFrame):
-        return lookup_join(rows, user_ids.select("user_id").distinct(), "user_id", "left_semi")
+        return one_to_one_join(rows, user_ids.select("user_id").distinct(), "user_id", "left_semi")
     wanted = [user_ids] if isinstance(user_ids, str) else list(user_ids)
     return rows.where(F.col("user_id").isin(wanted))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import dataclasses
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwatch.operators.joins import lookup_join
+from tillwatch.operators.joins import lookup_join, one_to_one_join
 from tillwatch.runtime import files
 from tillwatch.runtime.frames import small_frame
 from tillwatch.sources.commits import CommitLog
@@ -21,8 +21,8 @@ _DELETED = "_deleted"
 
 # Updates are folded into the table once they reach this share of its size.
 _MAX_UPDATE_SHARE = 0.2
-# Until then, their folders are joined into one whenever there are more than this many.
-_MAX_UPDATE_FOLDERS = 24
+# Folders of appended rows, and those of updates, are joined when there are more than this many.
+_MAX_FOLDERS = 24
 
 
 @dataclass(frozen=True)
@@ -68,29 +68,21 @@ class StoredTable:
         state = self._state()
         return not state.base and not state.updates
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
+    def read(self) -> DataFrame:
         """Return the current rows. Later writes do not change the returned DataFrame.
 
-        Args:
-            matching: distinct values of some columns. Only rows with such values are returned,
-                and the others are dropped right at the scan.
-
         Raises:
             FileNotFoundError: the table has not been created.
         """
-        state = self._state()
-        if state.schema is None:
-            raise FileNotFoundError(f"There is no table at {self.location}")
-        schema = StructType.fromJson(state.schema)
-        rows = self._scan(state.base, schema)
-        if state.updates:
-            rows = rows.withColumns({_VERSION: F.lit(0), _DELETED: F.lit(False)})
-            rows = rows.unionByName(self._scan_updates(state))
-        if matching is not None:
-            rows = lookup_join(rows, matching, matching.columns, "left_semi")
-        if state.updates:
-            rows = self._without_superseded(rows, state).where(~F.col(_DELETED))
-        return rows.select(*schema.names)
+        return self._read(lambda rows: rows)
+
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """Return the rows with the given distinct keys."""
+        return self._read(lambda rows: one_to_one_join(rows, keys, keys.columns, "left_semi"))
+
+    def read_groups(self, groups: DataFrame) -> DataFrame:
+        """Return the rows with the given distinct values in some other columns."""
+        return self._read(lambda rows: lookup_join(rows, groups, groups.columns, "left_semi"))
 
     def create(self, schema: StructType, from_parquet: str | None = None) -> None:
         """Start the table afresh: empty, or with the rows of existing Parquet data.
@@ -119,6 +111,7 @@ class StoredTable:
             return
         schema = _widened(state, rows.schema)
         self._commit(state, batch_id, schema=schema, base=[*state.base, self._write(rows)])
+        self._tidy_appends()
 
     def upsert(
         self,
@@ -146,25 +139,50 @@ class StoredTable:
             edits = edits.join(delete.select(*key), list(key), "full").fillna({_DELETED: True})
         folder = self._write(edits.withColumn(_VERSION, F.lit(state.version + 1)))
         self._commit(state, batch_id, schema=schema, updates=[*state.updates, folder], key=key)
-        self._tidy()
+        self._tidy_updates()
 
     def compact(self) -> None:
-        """Rewrite the table as evenly sized files in one folder, with all updates folded in."""
-        self.replace(self.read().hint("rebalance"))
+        """Rewrite the table into one folder, with all updates folded in."""
+        self.replace(self.read())
 
     def folders(self) -> list[str]:
         """List the folders that the current version needs. Older ones may be cleared away."""
         state = self._state()
         return [self._log.path_of(folder) for folder in (*state.base, *state.updates)]
 
-    def _tidy(self) -> None:
+    def _read(self, select: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Select rows right at the scan, so that only they need to be compared with the updates."""
+        state = self._state()
+        if state.schema is None:
+            raise FileNotFoundError(f"There is no table at {self.location}")
+        schema = StructType.fromJson(state.schema)
+        base = self._scan(state.base, schema)
+        if not state.updates:
+            return select(base).select(*schema.names)
+        base = base.withColumns({_VERSION: F.lit(0), _DELETED: F.lit(False)})
+        versions = select(base.unionByName(self._scan_updates(state)))
+        current = self._without_superseded(versions, state).where(~F.col(_DELETED))
+        return current.select(*schema.names)
+
+    def _tidy_appends(self) -> None:
+        """Join the recent folders. An older one is only rewritten when it would double in size."""
+        state = self._state()
+        if len(state.base) <= _MAX_FOLDERS:
+            return
+        sizes = [self._bytes([folder]) for folder in state.base]
+        outgrown = (at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :]))
+        first = next(outgrown, len(sizes) - 2)
+        joined = self._write(self._scan(state.base[first:], StructType.fromJson(state.schema)))
+        self._commit(state, base=[*state.base[:first], joined])
+
+    def _tidy_updates(self) -> None:
         """Keep reads cheap by bounding the size and the number of update folders."""
         state = self._state()
         if self._bytes(state.updates) > _MAX_UPDATE_SHARE * self._bytes(state.base):
             self.compact()
-        elif len(state.updates) > _MAX_UPDATE_FOLDERS:
+        elif len(state.updates) > _MAX_FOLDERS:
             newest = self._without_superseded(self._scan_updates(state), state)
-            self._commit(state, updates=[self._write(newest.hint("rebalance"))])
+            self._commit(state, updates=[self._write(newest)])
 
     def _without_superseded(self, rows: DataFrame, state: _State) -> DataFrame:
         renamed = {column: f"_update_{column}" for column in (*state.key, _VERSION)}

@@ -10,7 +10,8 @@ from tillwatch.jobs.features import compute_features
 from tillwatch.jobs.updates import merge_feed
 from tillwatch.ml.model import FraudModel
 from tillwatch.operators.decisions import DEFAULT_COSTS, Costs, latest_scores, with_action
-from tillwatch.operators.joins import lookup_join
+from tillwatch.operators.features import PAYMENT_INPUTS
+from tillwatch.operators.joins import lookup_join, one_to_one_join
 from tillwatch.runtime.scratch import materialise
 from tillwatch.schema import PAYMENTS
 from tillwatch.sources.store import Store
@@ -44,7 +45,7 @@ def track_latest_actions(
         latest = latest_scores(batch)
         if not actions.is_new():
             arrived = materialise(latest, "arrived-scores")
-            stored = actions.read(matching=arrived.select("user_id")).select(*arrived.columns)
+            stored = actions.read_keys(arrived.select("user_id")).select(*arrived.columns)
             latest = latest_scores(arrived.unionByName(stored))
         actions.upsert(with_action(latest, "score", costs), ["user_id"], batch_id=batch_id)
 
@@ -85,12 +86,13 @@ def patrol_feed(
 
 
 def _score_feed_owners(payments: DataFrame, source: Store, model: FraudModel) -> DataFrame:
+    payments = materialise(payments.select(*PAYMENT_INPUTS, "message_no"), "payments")
     from_feed = payments.where(F.col("message_no").isNotNull())
     owners = materialise(from_feed.select("user_id").distinct(), "feed-owners")
     table = compute_features(
         source,
         model.vocabulary,
         payments=lookup_join(payments, owners, "user_id", "left_semi"),
-        users=lookup_join(source.read("users"), owners.toDF("id"), "id", "left_semi"),
+        users=one_to_one_join(source.read("users"), owners.toDF("id"), "id", "left_semi"),
     )
     return model.score(table).select("user_id", "transaction_count", "probability")

@@ -131,4 +131,4 @@ def _added_to_stored(sums: DataFrame, table: StoredTable, key: list[str]) -> Dat
         return sums
     sums = materialise(sums, "batch-sums")
     totals = [F.sum(column).alias(column) for column in sums.columns if column not in key]
-    return sums.unionByName(table.read(matching=sums.select(*key))).groupBy(*key).agg(*totals)
+    return sums.unionByName(table.read_keys(sums.select(*key))).groupBy(*key).agg(*totals)
