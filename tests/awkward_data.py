@@ -34,7 +34,7 @@ _ARROW_TYPES = {
 }
 _LINE_COLUMNS = {"file_id": "bigint", "line_no": "bigint", "table_name": "string", "line": "string"}
 
-_SOURCES = ["TILL", "Till", "TILL ", " till", "api.v2", 'a"b,c', "`x`", "café", "café"]
+_SOURCES = ["TILL", "Till", "TILL ", " till", "api.v2", 'a"b,c', "`x`", "caf\u00e9", "cafe\u0301"]
 _STATES = ["COMPLETED"] * 6 + ["DECLINED", "", "null", "～", "\U0001f6b2", "a\\b", "it's"]
 _MOMENTS = [
     datetime(2016, 1, 1),

@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.failures import stop_before_commit
-from tillwatch.operators.features import PROFILE_FEATURES, FeatureTable, feature_schema
+from tillwatch.operators.features import (
+    LABEL_SCHEMA,
+    PROFILE_FEATURES,
+    FeatureTable,
+    feature_schema,
+)
 from tillwatch.operators.vocabulary import Category, Vocabulary
 from tillwatch.runtime.frames import small_frame
 from tillwatch.sources.feature_csv import read_feature_csv
@@ -23,11 +28,12 @@ def make_table(spark, values=ALIKE_VALUES):
     vocabulary = Vocabulary(tuple(Category("source", value) for value in values))
     shares = [place / 7 for place in range(len(values))]
     rows = [
-        ("fraudster", 1, 1980, 0, 2, 2**40, 5, 0.1 + 0.2, 1e-9, *shares, 1),
-        ("unlabelled", *[None] * (len(PROFILE_FEATURES) + len(values)), None),
+        ("fraudster", 1, 1980, 0, 2, 2**40, 5, 0.1 + 0.2, 1e-9, *shares),
+        ("unlabelled", *[None] * (len(PROFILE_FEATURES) + len(values))),
     ]
-    frame = small_frame(spark, rows, feature_schema(vocabulary).add("label", "integer"))
-    return FeatureTable(frame, vocabulary)
+    features = small_frame(spark, rows, feature_schema(vocabulary))
+    labels = small_frame(spark, [("fraudster", 1), ("unlabelled", None)], LABEL_SCHEMA)
+    return FeatureTable.from_columns(features, vocabulary).with_labels(labels)
 
 
 @pytest.fixture(scope="module")

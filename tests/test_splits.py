@@ -31,7 +31,8 @@ def test_fold_sizes_differ_by_at_most_one(spark):
 
 @pytest.mark.parametrize("assign", [with_subset, with_fold])
 def test_layout_and_slicing_do_not_matter(spark, cramped, assign):
-    assert_same_rows(assign(labels(spark, 200, 40)), assign(labels(cramped, 200, 40).repartition(5)))
+    scattered = labels(cramped, 200, 40).repartition(5)
+    assert_same_rows(assign(labels(spark, 200, 40)), assign(scattered))
 
 
 def test_seeds_draw_independently(spark):

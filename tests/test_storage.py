@@ -99,6 +99,12 @@ def test_a_replayed_batch_is_not_written_again(stored, frame):
     assert stored.read().count() == 4
 
 
+def test_a_stream_that_has_lost_its_progress_is_refused(stored, frame):
+    stored.append(frame((4, "four")), batch_id=5)
+    with pytest.raises(ValueError, match="progress was lost"):
+        stored.append(frame((5, "five")), batch_id=0)
+
+
 def test_columns_can_be_added_but_not_retyped(spark, stored):
     stored.append(small_frame(spark, [(4, 0.5)], "key int, share double"))
     assert_same_rows(stored.read().where("key > 2"), [(3, "three", None), (4, None, 0.5)])

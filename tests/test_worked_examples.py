@@ -167,7 +167,7 @@ def test_a_classifier_without_scores_has_no_ranking_metrics(spark):
 
 
 def test_summaries_round_half_to_even_and_drop_a_trailing_zero(spark):
-    runs = [(0.73, 0.7, 0.125, 1.0, None), (0.76, 0.7, 0.125, None, None), (0.79, 0.7, 0.125, None, None)]
+    runs = zip([0.73, 0.76, 0.79], [0.7] * 3, [0.125] * 3, [1.0, None, None], [None] * 3)
     frame = small_frame(spark, runs, ", ".join(f"{metric} double" for metric in metrics.METRICS))
     summaries = metrics.summarise_runs(frame).select("metric", "summary")
     expected = ["0.76±0.03", "0.7±0.0", "0.12±0.0", None, None]

@@ -3,18 +3,30 @@
 from __future__ import annotations
 
 import argparse
+import json
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.jobs import end_to_end, exploration, features, loading, patrol, training, updates
+from tillwatch.jobs import (
+    database_copy,
+    end_to_end,
+    exploration,
+    features,
+    loading,
+    patrol,
+    training,
+    updates,
+)
 from tillwatch.ml.tuning import FULL_SEARCH, QUICK_SEARCH, Search
 from tillwatch.operators.decisions import DEFAULT_COSTS, Costs
 from tillwatch.runtime.session import build_session
 from tillwatch.schema import EXPORTED_TABLES, MODEL_SCORES, PAYMENT_FEED, PAYMENTS, TABLES
+from tillwatch.sources.database import Database
 from tillwatch.sources.store import Store
 from tillwatch.sources.table import StoredTable
 from tillwatch.streaming import actions, ingest, payments
@@ -36,6 +48,8 @@ _ARGUMENTS = {
     "payments": {"help": "folder in which Parquet files of payments arrive"},
     "scores": {"help": "folder in which Parquet files of model scores arrive"},
     "user_id": {"help": "id of the user"},
+    "url": {"help": "JDBC address of the database"},
+    "--properties": {"type": Path, "help": "JSON file with JDBC options, such as the password"},
     "--table": {
         "choices": [table.name for table in EXPORTED_TABLES if table.key],
         "default": PAYMENTS.name,
@@ -114,9 +128,15 @@ def _append(spark: SparkSession, args: Namespace) -> None:
     loading.append_table(spark, args.export, args.store, TABLES[args.table])
 
 
+@_command("statistics", "store")
+def _statistics(spark: SparkSession, args: Namespace) -> None:
+    """Store each payer's statistics. Run it again after a load or an append."""
+    updates.build_user_statistics(spark, args.store)
+
+
 @_command("merge", "feed", "store")
 def _merge(spark: SparkSession, args: Namespace) -> None:
-    """Merge new and corrected payments into the stored ones."""
+    """Merge new and corrected payments into the stored payments and statistics."""
     updates.apply_feed(spark, args.store, spark.read.schema(PAYMENT_FEED.schema).parquet(args.feed))
 
 
@@ -176,6 +196,18 @@ def _run(spark: SparkSession, args: Namespace) -> DataFrame:
     return decisions.groupBy("action").count()
 
 
+@_command("copy-tables", "store", "url", "--properties")
+def _copy_tables(spark: SparkSession, args: Namespace) -> None:
+    """Replace the tables of a relational database by the stored ones."""
+    database_copy.copy_tables(args.store, _database(spark, args))
+
+
+@_command("copy-features", "features", "url", "--properties")
+def _copy_features(spark: SparkSession, args: Namespace) -> None:
+    """Replace the feature and label tables of a relational database by the stored ones."""
+    database_copy.copy_features(args.features, _database(spark, args))
+
+
 @_command("stream-ingest", "export", "output", "--interval")
 def _stream_ingest(spark: SparkSession, args: Namespace) -> None:
     """Land the valid records of arriving CSV files, and quarantine the others."""
@@ -226,3 +258,8 @@ def _search(args: Namespace) -> Search:
 
 def _costs(args: Namespace) -> Costs:
     return Costs(args.cost_fp, args.cost_fn)
+
+
+def _database(spark: SparkSession, args: Namespace) -> Database:
+    options = json.loads(args.properties.read_text()) if args.properties else {}
+    return Database(spark, args.url, options)

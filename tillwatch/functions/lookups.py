@@ -1,14 +1,21 @@
-"""Looking values up in a short table that is part of the expression."""
+"""Short tables of values that are part of an expression."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import json
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def mapped(key: Column, table: Mapping[str, str | int]) -> Column:
+def literal_array(values: Sequence[str] | Sequence[int]) -> Column:
+    """Return a constant array. ``lit`` would make several calls into the JVM for each element."""
+    kind = "string" if any(isinstance(value, str) for value in values) else "int"
+    return F.parse_json(F.lit(json.dumps(values))).cast(f"array<{kind}>")
+
+
+def mapped(key: Column, table: Mapping[str, str] | Mapping[str, int]) -> Column:
     """Return the table's entry for the key, or null. The search is linear, so keep it short."""
-    entries = F.map_from_arrays(F.lit(list(table)), F.lit(list(table.values())))
+    entries = F.map_from_arrays(literal_array(list(table)), literal_array(list(table.values())))
     return F.try_element_at(entries, key)

@@ -46,7 +46,7 @@ class PricedExport:
         self._priced = with_fixed_rate_dollars(known, rates_on(rate_pages, day))
 
     def payments(self) -> DataFrame:
-        """Return the payments with ``dollars``, the user's label and the merchant's country name."""
+        """Return the payments with ``dollars``, the user's label and the merchant's country."""
         labelled = enrichment.with_user_columns(self._priced, self._users, "is_fraudster")
         return enrichment.with_short_merchant_country(labelled, self._countries)
 

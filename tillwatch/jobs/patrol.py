@@ -33,7 +33,7 @@ def patrol(
     """
     model = FraudModel.load(spark, model_location)
     store = FeatureStore(spark, feature_location)
-    scored = model.score(FeatureTable(store.features(user_ids), store.vocabulary))
+    scored = model.score(FeatureTable.from_columns(store.features(user_ids), store.vocabulary))
     labelled = scored.join(store.labels(user_ids), "user_id")
     decided = with_action(labelled, "probability", costs)
     return decided.select("user_id", "label", "transaction_count", "probability", "action")

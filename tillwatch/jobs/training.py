@@ -33,8 +33,9 @@ def fit_model(
     settings: TreeSettings = DEFAULT_SETTINGS,
 ) -> None:
     """Fit and save one model, for example to renew it with the settings of an earlier search."""
-    table = FeatureStore(spark, feature_location).read()
-    FraudModel.fit(table, settings).save(spark, model_location)
+    with scratch_scope(spark):
+        model = FraudModel.fit(_labelled_users(spark, feature_location), settings)
+    model.save(spark, model_location)
 
 
 def assess_training(

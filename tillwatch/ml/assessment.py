@@ -102,12 +102,9 @@ def _with_category(split: Split, users: DataFrame, column: str) -> Split:
     rows = with_user_columns(split.everyone.rows, texts, name)
     added = Vocabulary.fit(rows.where(~split.is_held_out), [name])
     vocabulary = Vocabulary(split.everyone.vocabulary.categories + added.categories)
-    flags = {
-        feature: F.col(name).eqNullSafe(category.value).cast("double")
-        for feature, category in vocabulary.share_columns.items()
-        if category.column_name == name
-    }
-    return Split(FeatureTable(rows.withColumns(flags), vocabulary), split.is_held_out)
+    flags = [F.col(name).eqNullSafe(value).cast("double") for _, value in added.categories]
+    extended = rows.withColumn("shares", F.concat("shares", F.array(*flags)))
+    return Split(FeatureTable(extended, vocabulary), split.is_held_out)
 
 
 def _verdicts(scored: DataFrame) -> DataFrame:

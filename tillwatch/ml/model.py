@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.labels import FRAUDSTER, NORMAL, predicted_label
-from tillwatch.operators.features import PROFILE_FEATURES, FeatureTable, feature_names
+from tillwatch.operators.features import FeatureTable, feature_names, feature_values
 from tillwatch.operators.splits import DEFAULT_SEED
 from tillwatch.operators.vocabulary import Vocabulary
 from tillwatch.sources.commits import published_folder, publishing
@@ -140,7 +140,7 @@ class FraudModel:
             ValueError: the features were built with another vocabulary than the model's.
         """
         self._require_same_vocabulary(table)
-        scored = self.trees.transform(table.rows.withColumn("features", _vector(table)))
+        scored = self.trees.transform(table.rows.withColumn("features", _vector()))
         return (
             scored.drop("features", "rawPrediction")
             .withColumn("probability", vector_to_array("probability")[1])
@@ -161,7 +161,7 @@ class FraudModel:
 
     def importances(self) -> dict[str, float]:
         """Return each feature's share of the gain of all splits; all 0 without a split."""
-        names = feature_names(self.vocabulary).values()
+        names = feature_names(self.vocabulary)
         return dict(zip(names, self.trees.featureImportances.toArray().tolist(), strict=True))
 
     def _require_same_vocabulary(self, table: FeatureTable) -> None:
@@ -172,21 +172,19 @@ class FraudModel:
             )
 
 
-def _vector(table: FeatureTable) -> Column:
-    finite = [
-        f"nvl2({name}, least(greatest({name}, -{_LARGEST_VALUE}), {_LARGEST_VALUE}), NULL)"
-        for name in PROFILE_FEATURES
-    ]
-    values = (*finite, *table.vocabulary.share_columns)
-    filled = ", ".join(f"coalesce({value}, {_MISSING_VALUE})" for value in values)
-    return array_to_vector(F.expr(f"array({filled})"))
+def _vector() -> Column:
+    def finite(value: Column) -> Column:
+        clamped = F.least(F.greatest(value, F.lit(-_LARGEST_VALUE)), F.lit(_LARGEST_VALUE))
+        return F.when(value.isNull(), _MISSING_VALUE).otherwise(clamped)
+
+    return array_to_vector(F.transform(feature_values(), finite))
 
 
 def _examples(table: FeatureTable) -> DataFrame:
     """Return the labelled users as MLlib expects them: a vector, and a label of 0 or 1."""
     is_fraudster = (F.col("label") == FRAUDSTER).cast("double")
     return table.labelled().rows.select(
-        "user_id", is_fraudster.alias("label"), _vector(table).alias("features")
+        "user_id", is_fraudster.alias("label"), _vector().alias("features")
     )
 
 

@@ -116,7 +116,7 @@ def action_outcomes(decided: DataFrame) -> DataFrame:
 def best_lock_thresholds(
     verdicts: DataFrame, keys: Sequence[str], costs: Costs = DEFAULT_COSTS
 ) -> DataFrame:
-    """Find each run's score threshold with the highest utility, had all rows from it up been locked.
+    """Find the score from which locking would have had the highest utility in each run.
 
     Of equal thresholds the one that locks fewest wins. Locking nobody is a null threshold.
     """

@@ -1,4 +1,4 @@
-"""The feature table: one row per user and one numeric column per feature."""
+"""The feature table: one row of numbers per user."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from tillwatch.functions.labels import FRAUDSTER, NORMAL, encode_label, passed_i
 from tillwatch.functions.numbers import without_nan
 from tillwatch.operators.pricing import with_dollars
 from tillwatch.operators.profiles import payer_statistics, user_profiles
-from tillwatch.operators.shares import packed_counts, share_array, spread_shares
+from tillwatch.operators.shares import packed_counts, unpack_shares
 from tillwatch.operators.skew import join_bounded
 from tillwatch.operators.vocabulary import CATEGORY_COLUMNS, Vocabulary
 from tillwatch.runtime.frames import small_frame
@@ -39,21 +39,27 @@ LABEL_SCHEMA = "user_id string, label int"
 
 @dataclass(frozen=True)
 class FeatureTable:
-    """Users with their ``label`` and features, and the vocabulary that explains the columns."""
+    """Users with their features.
+
+    Attributes:
+        rows: ``user_id``, the ``PROFILE_FEATURES``, ``shares`` and, where it is needed, ``label``.
+            The shares stay one array, because Spark handles a hundred columns much more slowly.
+        vocabulary: the category of each share.
+    """
 
     rows: DataFrame
     vocabulary: Vocabulary
 
-    @property
-    def names(self) -> dict[str, str]:
-        return feature_names(self.vocabulary)
+    @classmethod
+    def from_columns(cls, features: DataFrame, vocabulary: Vocabulary) -> FeatureTable:
+        """Undo ``to_columns``."""
+        shares = f"CAST(array({', '.join(vocabulary.share_columns)}) AS array<double>) AS shares"
+        return cls(features.selectExpr("user_id", *PROFILE_FEATURES, shares), vocabulary)
 
-    @property
-    def columns(self) -> list[str]:
-        return list(self.names)
-
-    def features(self) -> DataFrame:
-        return self.rows.selectExpr("user_id", *self.columns)
+    def to_columns(self) -> DataFrame:
+        """Return ``user_id`` and one column per feature, as features are stored and exported."""
+        shares = [f"shares[{n}] AS {name}" for n, name in enumerate(self.vocabulary.share_columns)]
+        return self.rows.selectExpr("user_id", *PROFILE_FEATURES, *shares)
 
     def labels(self) -> DataFrame:
         return self.rows.select("user_id", "label")
@@ -61,6 +67,9 @@ class FeatureTable:
     def with_rows(self, rows: DataFrame) -> FeatureTable:
         return replace(self, rows=rows)
 
+    def with_labels(self, labels: DataFrame) -> FeatureTable:
+        return self.with_rows(self.rows.join(labels, "user_id"))
+
     def labelled(self) -> FeatureTable:
         """Keep the users whose class is known."""
         return self.with_rows(self.rows.where(F.col("label").isNotNull()))
@@ -81,7 +90,7 @@ class FeatureTable:
         """
         filled = F.array_size("shares")
         squared = F.aggregate("shares", F.lit(0.0), lambda total, share: total + share * share)
-        return self.rows.withColumn("shares", F.array_compact(share_array(self.vocabulary))).select(
+        return self.rows.withColumn("shares", F.array_compact("shares")).select(
             "user_id",
             "label",
             *PROFILE_FEATURES,
@@ -118,24 +127,26 @@ class FeatureTable:
         return named.fillna(0, list(counts)).drop("feature_no")
 
     def _values(self) -> DataFrame:
-        values = ", ".join(f"double({column})" for column in self.columns)
-        return self.rows.selectExpr(
-            "user_id", "label", f"posexplode(array({values})) AS (feature_no, value)"
-        )
+        numbered = F.posexplode(feature_values()).alias("feature_no", "value")
+        return self.rows.select("user_id", "label", numbered)
 
     def _name_frame(self) -> DataFrame:
-        names = enumerate(self.names.values())
+        names = enumerate(feature_names(self.vocabulary))
         return small_frame(self.rows.sparkSession, names, "feature_no int, feature string")
 
 
-def feature_names(vocabulary: Vocabulary) -> dict[str, str]:
-    """Map each feature's table column to its exact name, such as ``source_api.v2``."""
-    shares = {column: "_".join(kept) for column, kept in vocabulary.share_columns.items()}
-    return {**{name: name for name in PROFILE_FEATURES}, **shares}
+def feature_names(vocabulary: Vocabulary) -> list[str]:
+    """Return the exact name of each feature, such as ``source_api.v2``."""
+    return [*PROFILE_FEATURES, *["_".join(category) for category in vocabulary.categories]]
+
+
+def feature_values() -> Column:
+    """Return all features of a row as one array, in the order of ``feature_names``."""
+    return F.concat(F.array(*PROFILE_FEATURES), "shares")
 
 
 def feature_schema(vocabulary: Vocabulary) -> StructType:
-    """Return the schema of ``FeatureTable.features``."""
+    """Return the schema of ``FeatureTable.to_columns``."""
     shares = dict.fromkeys(vocabulary.share_columns, "double")
     types = {"user_id": "string", **PROFILE_FEATURES, **shares}
     return StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in types.items()))
@@ -151,7 +162,7 @@ def build_features(
 ) -> FeatureTable:
     """Build the features of every known user and every payer.
 
-    The work is done once and stored in a packed form, so the result is cheap to scan many times.
+    The work is done at once and materialised, so the result is cheap to scan many times.
 
     Args:
         payments: a scan or a materialised table, as it is read several times.
@@ -171,7 +182,7 @@ def build_features(
     )
     profiles = encoded.select("user_id", "label", *PROFILE_FEATURES)
     packed = profiles.join(packed_counts(payments, vocabulary), "user_id", "left")
-    return FeatureTable(spread_shares(materialise(packed, "features"), vocabulary), vocabulary)
+    return FeatureTable(unpack_shares(packed, vocabulary), vocabulary).materialised()
 
 
 def _aliased(columns: dict[str, Column]) -> list[Column]:

@@ -11,7 +11,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.functions.lookups import mapped
+from tillwatch.functions.lookups import literal_array, mapped
 from tillwatch.operators.skew import join_bounded
 from tillwatch.operators.vocabulary import Vocabulary
 
@@ -28,45 +28,43 @@ def used_shares(payments: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def all_shares(payments: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Return the same for every payer and every category, as ``spread_shares`` defines it."""
-    wide = spread_shares(packed_counts(payments, vocabulary), vocabulary)
-    long = wide.select("user_id", F.posexplode(share_array(vocabulary)).alias("place", "share"))
+    """Return the same for every payer and every category, as ``unpack_shares`` defines it."""
+    payers = unpack_shares(packed_counts(payments, vocabulary), vocabulary)
+    long = payers.select("user_id", F.posexplode_outer("shares").alias("place", "share"))
     return _with_category(long, vocabulary).select("user_id", "column_name", "value", "share")
 
 
 def packed_counts(payments: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Return one narrow row per payer, to be shuffled and stored in place of a wide one.
+    """Return one narrow row per payer, which is cheaper to shuffle than all shares.
 
     It holds a map from the places of the used categories to their counts, which the vocabulary
     bounds, and the sum of these counts for each payment column.
     """
     place, frequency = F.col("place"), F.col("frequency")
     entries = F.collect_list(F.when(place.isNotNull(), F.struct(place, frequency)))
-    totals = [
-        F.sum(F.when(place.isin(*places.values()), frequency)).alias(_total(column))
-        for column, places in vocabulary.places.items()
-    ]
+    totals = []
+    for column, places in vocabulary.places.items():
+        in_column = place.between(min(places.values()), max(places.values()))
+        totals.append(F.sum(F.when(in_column, frequency)).alias(_total(column)))
     counts = _place_counts(payments, vocabulary)
     return counts.groupBy("user_id").agg(F.map_from_entries(entries).alias("_counts"), *totals)
 
 
-def spread_shares(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Replace the columns from ``packed_counts`` by the vocabulary's ``share_columns``.
+def unpack_shares(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Replace the columns from ``packed_counts`` by ``shares``, an array in vocabulary order.
 
     An unused category has the share 0. If a user has no kept value in a payment column, all shares
     of that column are null.
     """
-    shares = [
-        f"coalesce(_counts[{place}], 0) / {_total(category.column_name)} AS {name}"
-        for place, (name, category) in enumerate(vocabulary.share_columns.items())
-    ]
-    packed = {"_counts", *map(_total, vocabulary.places)}
-    return rows.selectExpr(*[column for column in rows.columns if column not in packed], *shares)
 
+    def shares_of(column: str) -> Column:
+        return F.transform(
+            literal_array(list(vocabulary.places[column].values())),
+            lambda place: F.coalesce(F.col("_counts")[place], F.lit(0)) / F.col(_total(column)),
+        )
 
-def share_array(vocabulary: Vocabulary) -> Column:
-    """Return the vocabulary's ``share_columns`` as one array."""
-    return F.expr(f"array({', '.join(vocabulary.share_columns)})").cast("array<double>")
+    shares = F.concat(F.array().cast("array<double>"), *map(shares_of, vocabulary.places))
+    return rows.withColumn("shares", shares).drop("_counts", *map(_total, vocabulary.places))
 
 
 def _place_counts(payments: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -61,7 +61,8 @@ class HeavyGroups:
 
         def sliced(how: str) -> DataFrame:
             joined = join_bounded(rows, cuts, self.keys, how)
-            return with_cuts_passed(joined, SLICE, position, "_cuts", self.most_slices).drop("_cuts")
+            placed = with_cuts_passed(joined, SLICE, position, "_cuts", self.most_slices)
+            return placed.drop("_cuts")
 
         return sliced("left"), sliced("inner")
 
@@ -86,7 +87,7 @@ def find_heavy_groups(rows: DataFrame, keys: Sequence[str]) -> HeavyGroups | Non
     """Find the groups that exceed ``spark.tillwatch.sliceRows``, or None if there are none.
 
     This scans the key columns once. If more than ``MAX_SLICES`` groups qualify, the largest are
-    taken. Each of the others then holds under 1/``MAX_SLICES`` of the table, and is processed whole.
+    taken. Each other one then holds under 1/``MAX_SLICES`` of the table, and is processed whole.
     """
     spark = rows.sparkSession
     least_rows = SLICE_ROWS.value(spark)

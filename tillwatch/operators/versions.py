@@ -21,9 +21,14 @@ def least_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     return _pick(rows, key, order, F.min)
 
 
-def newest_payments(feed: DataFrame) -> DataFrame:
-    """Return each payment of the feed in its newest version, with that ``message_no``."""
-    return greatest_per_key(feed.select(*PAYMENTS.column_names, "message_no"), "id", ["message_no"])
+def newest_payments(feed: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Return each payment of the feed in its newest version, with that ``message_no``.
+
+    Args:
+        columns: those that are needed besides ``id``. Spark cannot prune the others afterwards.
+    """
+    needed = PAYMENTS.column_names if columns is None else ["id", *columns]
+    return greatest_per_key(feed.select(*needed, "message_no"), "id", ["message_no"])
 
 
 def with_message_no(payments: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ class Category(NamedTuple):
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The kept categories, in the order of the features that they give.
+    """The kept categories, column by column, in the order of the features that they give.
 
     It is saved with features and models. New payments are encoded with the saved one, so a model's
     inputs never shift. The share cut bounds its size: under 1,000 values per column by default.

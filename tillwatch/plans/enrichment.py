@@ -20,7 +20,7 @@ def enrich_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 def strict_currency_lookup(
     spark: SparkSession, data_dir: str, fail_on_unknown: bool = False
 ) -> DataFrame:
-    """Return the payments in known currencies. Any others cause a warning or, if asked, an error."""
+    """Return the payments in known currencies. Others cause a warning or, if asked, an error."""
     payments, currencies = Store(spark, data_dir).read_all("payments", "currency_details")
     known = enrichment.in_known_currencies(payments, currencies, fail_on_unknown)
     major_amount = major_units(F.col("amount"), F.col("exponent")).alias("major_amount")

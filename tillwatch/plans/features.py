@@ -48,7 +48,8 @@ def shares_with_saved_vocabulary(spark: SparkSession, data_dir: str) -> DataFram
     payments, feed = Store(spark, data_dir).read_all("payments", "payment_feed")
     folder = scratch_folder(spark, "vocabulary")
     Vocabulary.fit(payments).save(spark, folder)
-    return shares.all_shares(newest_payments(feed), Vocabulary.load(spark, folder))
+    new_payments = newest_payments(feed, ["user_id", *CATEGORY_COLUMNS])
+    return shares.all_shares(new_payments, Vocabulary.load(spark, folder))
 
 
 def build_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +58,7 @@ def build_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read stored features and labels, with the many share features boiled down to three figures."""
+    """Read stored features and labels, with the many shares boiled down to three figures."""
     return _new_store(spark, data_dir).read().overview()
 
 

@@ -77,7 +77,9 @@ def train_fraud_model(
     return candidates.withColumnRenamed("mean_score", "mean_f1")
 
 
-def repeated_holdout(spark: SparkSession, data_dir: str, search: Search = QUICK_SEARCH) -> DataFrame:
+def repeated_holdout(
+    spark: SparkSession, data_dir: str, search: Search = QUICK_SEARCH
+) -> DataFrame:
     """Split, tune and evaluate three times, to see how training does on unseen users."""
     runs = _holdout_report(spark, data_dir, search).read("runs")
     return runs.select("seed", "test_users", "test_fraudsters", *CELLS, *METRICS)
@@ -95,7 +97,7 @@ def score_users(spark: SparkSession, data_dir: str) -> DataFrame:
     store, location = Store(spark, data_dir), scratch_folder(spark, "model")
     FraudModel.fit(_labelled_features(spark, data_dir)).save(spark, location)
     model = FraudModel.load(spark, location)
-    newest = materialise(newest_payments(store.read("payment_feed")), "newest-payments")
+    newest = newest_payments(store.read("payment_feed"), PAYMENT_INPUTS)
     updated = overlay(store.read("payments"), newest, "id").select(*PAYMENT_INPUTS)
     table = compute_features(store, model.vocabulary, materialise(updated, "payments"))
     scored = model.score(table)

@@ -21,7 +21,7 @@ _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhit
 
 def write_feature_csv(table: FeatureTable, folder: str) -> None:
     """Write ``features_csv`` and ``labels_csv`` below a folder that does not hold them yet."""
-    named = table.features().toDF("user_id", *table.names.values())
+    named = table.to_columns().toDF("user_id", *feature_names(table.vocabulary))
     named.write.csv(f"{folder}/features_csv", header=True, **_DIALECT)
     table.labels().write.csv(f"{folder}/labels_csv", header=False, **_DIALECT)
 
@@ -35,7 +35,7 @@ def read_feature_csv(spark: SparkSession, folder: str, vocabulary: Vocabulary) -
     Raises:
         ValueError: the files were written with another vocabulary.
     """
-    expected = ["user_id", *feature_names(vocabulary).values()]
+    expected = ["user_id", *feature_names(vocabulary)]
     # Reading across line breaks keeps a file in one task, so it is only done if a name needs it.
     options = {**_DIALECT, "multiLine": any("\n" in name or "\r" in name for name in expected)}
     header = spark.read.csv(f"{folder}/features_csv", **options).first()
@@ -46,4 +46,4 @@ def read_feature_csv(spark: SparkSession, folder: str, vocabulary: Vocabulary) -
         f"{folder}/features_csv", schema, header=True, mode="FAILFAST", **options
     )
     labels = spark.read.csv(f"{folder}/labels_csv", LABEL_SCHEMA, mode="FAILFAST", **_DIALECT)
-    return FeatureTable(features.join(labels, "user_id"), vocabulary)
+    return FeatureTable.from_columns(features, vocabulary).with_labels(labels)

@@ -43,7 +43,7 @@ class FeatureStore:
         with publishing(spark, location) as folder:
             table.vocabulary.save(spark, folder)
             writes = [
-                partial(_write_by_user, table.features(), f"{folder}/features"),
+                partial(_write_by_user, table.to_columns(), f"{folder}/features"),
                 partial(_write_by_user, table.labels(), f"{folder}/labels"),
             ]
             if export_csv:
@@ -63,8 +63,8 @@ class FeatureStore:
 
     def read(self, user_ids: UserIds = None) -> FeatureTable:
         """Return features and labels side by side."""
-        rows = self.features(user_ids).join(self.labels(user_ids), "user_id")
-        return FeatureTable(rows, self.vocabulary)
+        features = FeatureTable.from_columns(self.features(user_ids), self.vocabulary)
+        return features.with_labels(self.labels(user_ids))
 
     def read_csv(self) -> FeatureTable:
         """Return the same from the CSV export."""

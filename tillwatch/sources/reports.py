@@ -42,7 +42,7 @@ class Report:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{section}")
 
     def contents(self) -> DataFrame:
-        """List each ``section`` with the ``row_count`` and ``column_count`` of its written table."""
+        """List each ``section`` with the ``row_count`` and ``column_count`` as written."""
 
         def describe(section: str) -> tuple[str, int, int]:
             rows = self.read(section)

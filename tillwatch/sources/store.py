@@ -53,7 +53,7 @@ class Store:
         return table
 
     def branch(self, location: str, *specs: TableSpec) -> Store:
-        """Start a store at ``location`` with some of these tables, to change without harm to them."""
+        """Start a store with some of these tables. Changes to it leave this one untouched."""
         branch = Store(self.spark, location)
         for spec in specs:
             if self.table(spec.name).exists():

@@ -37,7 +37,13 @@ class _State:
     last_batch: int = -1
 
     def has_batch(self, batch_id: int | None) -> bool:
-        return batch_id is not None and batch_id <= self.last_batch
+        """Spark only ever replays the last batch. An earlier number is another stream's."""
+        if batch_id is not None and batch_id < self.last_batch:
+            raise ValueError(
+                f"Batch {batch_id} cannot follow batch {self.last_batch}. "
+                "The stream's progress was lost, or the table belongs to another stream."
+            )
+        return batch_id == self.last_batch
 
 
 class StoredTable:
