@@ -21,6 +21,9 @@ from tillwatch.runtime.threads import map_concurrently
 
 HOLDOUT_SEEDS = (42, 52, 62)
 
+# Leaves of any size, so that a leak shows however few fraudsters there are.
+LEAK_CHECK_SETTINGS = TreeSettings(min_leaf_users=1)
+
 
 def repeated_holdout(
     table: FeatureTable, search: Search = FULL_SEARCH, seeds: Sequence[int] = HOLDOUT_SEEDS
@@ -75,7 +78,7 @@ def ranked_importances(spark: SparkSession, model: FraudModel) -> DataFrame:
 
 
 def compare_with_user_column(
-    split: Split, users: DataFrame, column: str, settings: TreeSettings = DEFAULT_SETTINGS
+    split: Split, users: DataFrame, column: str, settings: TreeSettings = LEAK_CHECK_SETTINGS
 ) -> DataFrame:
     """Evaluate the ``variant`` without a column of ``users`` and the one with it as a category.
 

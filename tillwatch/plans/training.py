@@ -27,6 +27,7 @@ CORNER_SEARCH = Search(
     Grid(
         max_depth=(6,),
         learning_rate=(0.2, 0.3),
+        subsample=(1.0,),
         trees=(70,),
         positive_weight=(2, 4),
         column_share=(1.0,),

@@ -12,6 +12,8 @@ _OPTIONS = {
     "spark.sql.icu.caseMappings.enabled": "false",
     # Recording the Python call site of every expression slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The JVM only interprets methods that are longer than this, so have Spark split them up.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # The jobs have many stages, and streams repeat theirs in every batch.
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
