@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import inspect
 import shutil
+from unittest.mock import patch
 
 import pytest
 
 from tests.awkward_data import BUSY_USER
 from tillwatch.cli import main
+from tillwatch.ml.tuning import Search
+from tillwatch.operators.decisions import Costs
+from tillwatch.schema import USERS
 from tillwatch.sources.store import Store
 from tillwatch.sources.table import StoredTable
 
@@ -30,6 +35,42 @@ def test_from_export_to_locks(spark, awkward_dir, tmp_path, capsys):
     assert {row.state for row in users.join(to_lock, "user_id").collect()} == {"LOCKED"}
 
 
+@pytest.mark.parametrize(
+    ("command", "job", "expected"),
+    [
+        ("check E", "loading.check_export", {"export": "E"}),
+        ("reload E S", "loading.reload_tables", {"export": "E", "store_location": "S"}),
+        ("append E S --table users", "loading.append_table", {"export": "E", "table": USERS}),
+        ("statistics S", "updates.build_user_statistics", {"store_location": "S"}),
+        ("explore S R", "exploration.write_report", {"report_location": "R"}),
+        ("features S F --categories-of M", "features.build_feature_store", {"model_location": "M"}),
+        ("assess F R", "training.assess_training", {"report_location": "R", "search": Search()}),
+        (
+            "run E P O --candidates 5 --cost-fn -3",
+            "end_to_end.export_to_actions",
+            {"rate_pages_path": "P", "search": Search(candidates=5), "costs": Costs(-10, -3)},
+        ),
+        ("copy-tables S jdbc:x", "database_copy.copy_tables", {"store_location": "S"}),
+        ("copy-features F jdbc:x", "database_copy.copy_features", {"feature_location": "F"}),
+        ("stream-ingest E O --interval 1h", "ingest.ingest_files", {"interval": "1h"}),
+        ("stream-enrich I S O", "payments.enrich_messages", {"source_location": "S"}),
+        ("stream-totals I O", "payments.track_user_totals", {"store_location": "O"}),
+        ("stream-volume I S O", "payments.track_daily_volume", {"store_location": "O"}),
+        ("stream-actions I O", "actions.track_latest_actions", {"costs": Costs()}),
+        ("stream-patrol I S M O", "actions.patrol_feed", {"model_location": "M"}),
+    ],
+)
+def test_arguments_reach_the_job(command, job, expected):
+    with (
+        patch("tillwatch.cli.build_session"),
+        patch("tillwatch.cli.read_parquet_stream"),
+        patch(f"tillwatch.cli.{job}", autospec=True) as called,
+    ):
+        main(command.split())
+    given = inspect.signature(called).bind(*called.call_args.args, **called.call_args.kwargs)
+    assert {name: given.arguments[name] for name in expected} == expected
+
+
 def test_a_command_is_required(capsys):
     with pytest.raises(SystemExit):
         main([])

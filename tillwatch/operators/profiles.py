@@ -40,6 +40,11 @@ def payer_totals(payments: DataFrame) -> DataFrame:
     )
 
 
+def payer_spend(payments: DataFrame) -> DataFrame:
+    """Return only the count and the stored dollars of each payer."""
+    return payer_totals(payments).select("user_id", "transaction_count", "total_amount_usd")
+
+
 def payer_statistics(payments: DataFrame, amount: Column, per_dollar: int = 1) -> DataFrame:
     """Return ``user_id``, ``priced_count`` and the four ``STATISTICS`` of every payer.
 

@@ -11,7 +11,7 @@ from tillwatch.operators import estimates
 from tillwatch.operators.distributions import QUARTILES
 from tillwatch.operators.enrichment import with_fraud_flag
 from tillwatch.operators.metrics import RUN
-from tillwatch.operators.profiles import payer_totals
+from tillwatch.operators.profiles import payer_spend
 from tillwatch.operators.vocabulary import CATEGORY_COLUMNS
 from tillwatch.plans.evaluation import logged_verdicts
 from tillwatch.plans.profiles import SPEND_QUANTILES, by_percentile
@@ -20,7 +20,7 @@ from tillwatch.sources.store import Store
 
 def approx_spend_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate percentiles of the payers' total spend, to within 0.1% of the ranks."""
-    totals = payer_totals(Store(spark, data_dir).read("payments"))
+    totals = payer_spend(Store(spark, data_dir).read("payments"))
     return by_percentile(
         estimates.approximate_quantiles(
             totals, [], "total_amount_usd", SPEND_QUANTILES, rank_error=0.001

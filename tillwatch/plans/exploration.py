@@ -67,20 +67,20 @@ def monthly_category_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_value_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and rank the email, identity-check and country values of the typical users."""
-    typical = _typical_profiles(Store(spark, data_dir), profiles.payer_totals)
+    typical = _typical_profiles(Store(spark, data_dir), profiles.payer_spend)
     counts = categories.value_counts(typical, exploration.USER_CATEGORIES)
     return categories.with_value_ranks(counts).withColumnRenamed("frequency", "user_count")
 
 
 def top_user_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the most frequent email, identity-check and country values between the classes."""
-    typical = _typical_profiles(Store(spark, data_dir), profiles.payer_totals)
+    typical = _typical_profiles(Store(spark, data_dir), profiles.payer_spend)
     return categories.top_values(categories.class_crosstab(typical, exploration.USER_CATEGORIES))
 
 
 def class_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each class's box-plot figures for the number of payments per user."""
-    typical = _typical_profiles(Store(spark, data_dir), profiles.payer_totals)
+    typical = _typical_profiles(Store(spark, data_dir), profiles.payer_spend)
     return distributions.box_statistics(typical, "transaction_count")
 
 

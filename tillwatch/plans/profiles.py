@@ -53,16 +53,14 @@ def mean_period_in_feed_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spend_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return exact percentiles of the payers' total spend."""
-    totals = profiles.payer_totals(Store(spark, data_dir).read("payments"))
+    totals = profiles.payer_spend(Store(spark, data_dir).read("payments"))
     return by_percentile(exact_quantiles(totals, [], "total_amount_usd", SPEND_QUANTILES))
 
 
 def trim_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the payers other than the top one percent of spenders."""
-    totals = profiles.payer_totals(Store(spark, data_dir).read("payments"))
-    return profiles.without_top_spenders(
-        totals.select("user_id", "transaction_count", "total_amount_usd")
-    )
+    totals = profiles.payer_spend(Store(spark, data_dir).read("payments"))
+    return profiles.without_top_spenders(totals)
 
 
 def complete_profiles(store: Store) -> DataFrame:

@@ -14,6 +14,10 @@ _OPTIONS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The JVM only interprets methods that are longer than this, so have Spark split them up.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Keeps streaming state on disk, so that it need not fit into the executors' memory.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # The jobs have many stages, and streams repeat theirs in every batch.
     "spark.sql.codegen.cache.maxEntries": "1000",
 }

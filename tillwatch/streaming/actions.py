@@ -36,21 +36,17 @@ def track_latest_actions(
 ) -> StreamingQuery:
     """Keep each user's latest usable score, and the action for it, in ``LATEST_ACTIONS``.
 
-    A batch's scores compete with the stored ones, so an older score that arrives late loses.
+    Spark's state store holds one score per user, against which an older one that arrives late
+    loses. A batch touches only the users that it brings a score for.
     """
     actions = Store(scores.sparkSession, store_location).table(LATEST_ACTIONS)
     actions.create_if_missing(_LATEST_ACTIONS_SCHEMA)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        latest = latest_scores(batch)
-        if not actions.is_new():
-            arrived = materialise(latest, "arrived-scores")
-            stored = actions.read_keys(arrived.select("user_id")).select(*arrived.columns)
-            latest = latest_scores(arrived.unionByName(stored))
-        actions.upsert(with_action(latest, "score", costs), ["user_id"], batch_id=batch_id)
+    def handle(latest: DataFrame, _batch_id: int) -> None:
+        # A replayed batch must be read again to rebuild the state, and then writes the same rows.
+        actions.upsert(with_action(latest, "score", costs), ["user_id"])
 
-    needed = scores.select("user_id", "score_id", "scored_at", "score")
-    return runner.start(needed, handle, store_location, LATEST_ACTIONS, interval)
+    return runner.start(latest_scores(scores), handle, store_location, LATEST_ACTIONS, interval)
 
 
 def patrol_feed(

@@ -1,8 +1,8 @@
 """What the streaming jobs share: reading arriving files, and running batch code on each delivery.
 
-No job uses a watermark, because no row may be dropped for being late. What has to be remembered is
-kept in the stored tables themselves, not in the executors' memory, and every write is either
-repeatable or committed together with its batch number.
+No job uses a watermark, because no row may be dropped for being late. Anything that has to be
+remembered per payment or message would thus stay in Spark's state store for ever, and is kept in
+stored tables instead. Every write is either repeatable or committed with its batch number.
 """
 
 from __future__ import annotations
@@ -40,7 +40,7 @@ def start(
     name: str,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Call ``handle`` with each micro-batch and its number.
+    """Call ``handle`` with the new or changed rows of each micro-batch, and its number.
 
     The stream's progress is kept inside the store that it writes to, so the two stay together.
 
@@ -56,6 +56,7 @@ def start(
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(handle_in_scope)
+        .outputMode("update")
         .option("checkpointLocation", posixpath.join(store_location, "_progress", name))
         .trigger(**trigger)
         .start()
