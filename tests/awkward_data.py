@@ -263,6 +263,7 @@ def _csv_lines(chance: Random, tables: dict[str, list[dict]]) -> list[dict]:
         ("payments", ['"' + ",".join(columns), whole]),
         ("payments", [None, whole]),
         ("payments", [",".join(columns)]),
+        ("payments", [",".join(columns), whole + "\r", whole.replace("tap", "t\rp"), "\r"]),
         ("users", lines_of("users", tables["users"] + tables["users"][:3] + spoiled(user(), 300))),
         ("fraudsters", ["USER_ID,user_id", f"{uuid(1)},x", f'"{uuid(2)}",']),
         ("currency_details", lines_of("currency_details", tables["currency_details"] * 2)),

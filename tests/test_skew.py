@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tillwatch.operators import skew, windows
-from tillwatch.operators.joins import fits_broadcast, lookup_join
+from tillwatch.operators.joins import fits_broadcast, lookup_join, one_to_one_join
 from tillwatch.operators.quantiles import below_quantile, exact_quantiles
 from tillwatch.runtime.frames import small_frame
 from tillwatch.runtime.settings import BROADCAST_ROWS, SLICE_ROWS
@@ -136,6 +136,12 @@ def test_only_checked_sizes_are_broadcast(spark):
     assert not fits_broadcast(large.where("id < 10").select(F.array("id")))
 
 
+def test_rows_with_long_arrays_are_not_broadcast_by_mistake(spark):
+    rows = spark.range(200_000).withColumn("shares", F.array_repeat(F.col("id"), 1000))
+    joined = one_to_one_join(rows, spark.range(10_000_000), "id", "inner")
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_value_at_a_whole_position_is_not_below_its_own_quantile(spark):
     assert 100 * 0.07 > 7
     rows = spark.range(101).select(F.col("id").cast("double").alias("value"))

@@ -186,6 +186,11 @@ def test_the_cheapest_action_wins_and_ties_go_to_the_stricter(spark, costs, expe
     assert [row.action for row in decisions.with_action(scores, "p", costs).collect()] == expected
 
 
+def test_nobody_is_locked_on_a_score_that_is_no_probability(spark):
+    scores = small_frame(spark, zip([math.nan, 1.5, -0.1]), "p double")
+    assert [row.action for row in decisions.with_action(scores, "p").collect()] == [None] * 3
+
+
 def test_locking_nobody_can_be_best(spark, verdicts):
     hopeless = small_frame(spark, [(2, -1, 0.9, 1), (2, -1, 0.8, 1), (2, 1, 0.1, -1)], VERDICTS)
     best = decisions.best_lock_thresholds(verdicts.union(hopeless), ["run"])

@@ -45,13 +45,13 @@ class Costs:
         )
 
     def best_action(self, probability: Column) -> Column:
-        """Return the action with the highest utility; of equal ones, the first in ``ACTIONS``."""
+        """Return the action with the highest utility; of equal ones, the first in ``ACTIONS``.
+
+        Anything that is not a probability gives null. NaN would otherwise win every comparison.
+        """
         lock, alert, none = self.utilities(probability)
-        return (
-            F.when(lock >= F.greatest(alert, none), LOCK_USER)
-            .when(alert >= none, ALERT_AGENT)
-            .when(alert < none, NONE)
-        )
+        best = F.when(lock >= F.greatest(alert, none), LOCK_USER).when(alert >= none, ALERT_AGENT)
+        return F.when(_is_probability(probability), best.otherwise(NONE))
 
 
 DEFAULT_COSTS = Costs()
@@ -59,7 +59,7 @@ DEFAULT_COSTS = Costs()
 
 def usable_scores(scores: DataFrame) -> DataFrame:
     """Keep the logged rows whose score is a probability."""
-    return scores.where(F.col("score").between(0.0, 1.0))
+    return scores.where(_is_probability(F.col("score")))
 
 
 def latest_scores(scores: DataFrame) -> DataFrame:
@@ -141,3 +141,7 @@ def best_lock_thresholds(
     best = threshold_counts(verdicts, keys).groupBy(*keys).agg(F.min(cheaper).alias("best"))
     fields = ("threshold", "locked_count", "fp", "fn", "utility")
     return best.select(*keys, *[f"best.{field}" for field in fields])
+
+
+def _is_probability(score: Column) -> Column:
+    return score.between(0.0, 1.0)

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from tillwatch.functions.labels import FRAUDSTER, NORMAL, encode_label, passed_identity_check
 from tillwatch.functions.numbers import without_nan
+from tillwatch.operators.joins import one_to_one_join
 from tillwatch.operators.pricing import with_dollars
 from tillwatch.operators.profiles import payer_statistics, user_profiles
 from tillwatch.operators.shares import packed_counts, unpack_shares
@@ -68,7 +69,7 @@ class FeatureTable:
         return replace(self, rows=rows)
 
     def with_labels(self, labels: DataFrame) -> FeatureTable:
-        return self.with_rows(self.rows.join(labels, "user_id"))
+        return self.with_rows(one_to_one_join(self.rows, labels, "user_id", "inner"))
 
     def labelled(self) -> FeatureTable:
         """Keep the users whose class is known."""

@@ -44,7 +44,9 @@ def one_to_one_join(
 ) -> DataFrame:
     """Do what ``lookup_join`` does where ``rows`` are unique by key too, and so no key is heavy."""
     keys = [on] if isinstance(on, str) else list(on)
-    return rows.join(F.broadcast(lookup) if fits_broadcast(lookup) else lookup, keys, how)
+    # Spark sizes an array like a single value. Left to itself, it might broadcast ``rows`` instead.
+    strategy = "broadcast" if fits_broadcast(lookup) else "merge"
+    return rows.join(lookup.hint(strategy), keys, how)
 
 
 def fits_broadcast(table: DataFrame) -> bool:
