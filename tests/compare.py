@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Sequence
 from pathlib import Path
+from statistics import fmean
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -44,6 +45,12 @@ def assert_same_rows(
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def roc_auc(scored: Sequence[tuple[int | None, float]]) -> float:
+    """Compare every fraudster's score with every normal user's, given (label, score) pairs."""
+    fraud, normal = ([score for label, score in scored if label == own] for own in (1, -1))
+    return fmean((f > n) + (f == n) / 2 for f in fraud for n in normal)
+
+
 def _sorted_rows(rows: DataFrame | Iterable[Sequence]) -> list[tuple]:
     rows = rows.collect() if isinstance(rows, DataFrame) else rows
     return sorted(map(tuple, rows), key=_sort_key)

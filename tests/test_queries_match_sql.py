@@ -47,7 +47,7 @@ def comparisons(request: pytest.FixtureRequest) -> Iterator[dict[str, Future]]:
     def compare(query: Callable, sql: str) -> None:
         assert_matches_sql(query(spark, data_dir), sql, data_dir)
 
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {
         name: pool.submit(compare, *statement)
         for name, statement in STATEMENTS.items()

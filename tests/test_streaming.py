@@ -60,6 +60,11 @@ def forget_that_batch_ended(store: Store, batch_id: int) -> None:
         (commits / name).unlink()
 
 
+def test_a_missing_source_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        read_parquet_stream(spark, str(tmp_path / "misspelt"), PAYMENT_FEED)
+
+
 def test_each_message_is_enriched_once(store, awkward_dir, deliver_roughly):
     deliver_roughly(
         PAYMENT_FEED,

@@ -12,7 +12,7 @@ import pytest
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_rows, connect
+from tests.compare import assert_same_rows, connect, roc_auc
 from tillwatch.jobs import patrol as patrol_job
 from tillwatch.jobs import training as training_job
 from tillwatch.jobs.features import build_feature_store
@@ -82,11 +82,6 @@ def table(spark, features):
     return FeatureStore(spark, features).read().materialised()
 
 
-def roc_auc(scored):
-    fraud, normal = ([p for label, p in scored if label == own] for own in (1, -1))
-    return fmean((f > n) + (f == n) / 2 for f in fraud for n in normal)
-
-
 def assert_scores(rows, users, least_auc):
     assert_same_rows([(row.user_id, row.label) for row in rows], users.items())
     assert all(0 <= row.probability <= 1 for row in rows)

@@ -27,6 +27,7 @@ def merge_feed(payments: StoredTable, feed: DataFrame, refresh: Refresh | None =
     feed may be applied at once, in pieces of any order, or twice.
 
     Args:
+        payments: a table with ``id``, ``user_id`` and any of the other payment columns.
         refresh: updates a per-user table. It runs before the payments are committed, while a
             moved payment's former owner is still known. After a stop between the two steps, the
             next run finds the same changes and repeats it.
@@ -69,9 +70,10 @@ def apply_feed(spark: SparkSession, store_location: str, feed: DataFrame) -> Non
 def _unapplied(payments: StoredTable, feed: DataFrame) -> DataFrame:
     """Return the feed's versions that are newer than the stored ones, with the ``former_owner``."""
     stored = with_message_no(payments.read_keys(feed.select("id").distinct()))
+    newest = newest_payments(feed, stored.drop("id", "message_no").columns)
     stored = stored.select("id", "user_id", "message_no").toDF("id", "former_owner", "applied")
     is_newer = F.col("applied").isNull() | (F.col("message_no") > F.col("applied"))
-    return newest_payments(feed).join(stored, "id", "left").where(is_newer).drop("applied")
+    return newest.join(stored, "id", "left").where(is_newer).drop("applied")
 
 
 def _statistics(payments: DataFrame, refreshed: bool) -> DataFrame:

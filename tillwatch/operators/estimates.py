@@ -48,7 +48,7 @@ def approximate_frequent_values(
 ) -> DataFrame:
     """Find the values with more than ``min_share`` of a column's ``entries``, by frequent items.
 
-    The long tail of rare values is never shuffled. A share is off by less than a tenth of
+    The long tail of rare values is never shuffled. A share is off by at most about a tenth of
     ``min_share``, so only values that close to the cut can fall on its wrong side.
     """
     most_values = math.ceil(1 / min_share)

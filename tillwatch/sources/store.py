@@ -38,9 +38,10 @@ class Store:
 
     def read(self, name: str) -> DataFrame:
         table = self.table(name)
-        if table.exists() or name not in TABLES:
+        if table.exists():
             return table.read()
-        return self.spark.read.schema(TABLES[name].schema).parquet(self.parquet_path(name))
+        reader = self.spark.read.schema(TABLES[name].schema) if name in TABLES else self.spark.read
+        return reader.parquet(self.parquet_path(name))
 
     def read_all(self, *names: str) -> list[DataFrame]:
         return [self.read(name) for name in names]

@@ -18,7 +18,7 @@ from tillwatch.operators.pricing import with_dollars
 from tillwatch.operators.profiles import payer_totals
 from tillwatch.operators.rates import monthly_rates
 from tillwatch.runtime.scratch import materialise
-from tillwatch.schema import PAYMENT_FEED, PAYMENTS
+from tillwatch.schema import PAYMENT_FEED
 from tillwatch.sources.store import Store
 from tillwatch.sources.table import StoredTable
 from tillwatch.streaming import runner
@@ -33,6 +33,7 @@ _USER_TOTALS_SCHEMA = (
     "user_id string, transaction_count bigint, first_date timestamp_ntz, last_date timestamp_ntz, "
     "mean_transaction_period bigint, total_amount_usd double"
 )
+_VERSIONS_SCHEMA = "id string, user_id string, created_date timestamp_ntz, amount_usd double"
 DAILY_VOLUME = "daily_volume"
 _DAILY_VOLUME_SCHEMA = (
     "payment_day date, source string, is_fraudster boolean, payment_count bigint, total_usd double"
@@ -67,7 +68,7 @@ def track_user_totals(
     store = Store(feed.sparkSession, store_location)
     totals, versions = store.table(USER_TOTALS), store.table(f"{USER_TOTALS}_payments")
     totals.create_if_missing(_USER_TOTALS_SCHEMA)
-    versions.create_if_missing(PAYMENTS.schema)
+    versions.create_if_missing(_VERSIONS_SCHEMA)
 
     def refresh(users: DataFrame, payments: DataFrame) -> None:
         totals.upsert(payer_totals(payments), ["user_id"], delete=users)

@@ -13,6 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from tillwatch.runtime import files
 from tillwatch.runtime.scratch import scratch_scope
 from tillwatch.schema import TableSpec
 
@@ -26,7 +27,13 @@ def file_reader(spark: SparkSession, files_per_batch: int | None = None) -> Data
 def read_parquet_stream(
     spark: SparkSession, path: str, table: TableSpec, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files that arrive in a folder, or a single such file."""
+    """Stream the Parquet files that arrive in a folder, or a single such file.
+
+    Raises:
+        FileNotFoundError: there is nothing at ``path``, so the stream would stay silent for ever.
+    """
+    if not files.exists(spark, path):
+        raise FileNotFoundError(path)
     # Spark streams a single file only if it is named by a pattern.
     parent, name = posixpath.split(path.rstrip("/"))
     pattern = posixpath.join(parent, f"{{{name}}}")
