@@ -18,6 +18,7 @@ from tillwatch.operators.skew import join_bounded
 from tillwatch.operators.vocabulary import CATEGORY_COLUMNS, Vocabulary
 from tillwatch.runtime.frames import small_frame
 from tillwatch.runtime.scratch import materialise
+from tillwatch.runtime.threads import run_concurrently
 
 # The features that come from a user's profile, with their types. The account's state is left out
 # on purpose: it mirrors the label, and it is the very thing that the decisions change.
@@ -170,9 +171,11 @@ def build_features(
         rates: monthly rates, for payments without a stored dollar amount.
         vocabulary: the one saved with a model, or None to fit one on ``payments``.
     """
-    if vocabulary is None:
-        vocabulary = Vocabulary.fit(payments)
-    statistics = payer_statistics(with_dollars(payments, currencies, rates), F.col("dollars"))
+    vocabulary, statistics = run_concurrently(
+        payments.sparkSession,
+        lambda: vocabulary or Vocabulary.fit(payments),
+        lambda: payer_statistics(with_dollars(payments, currencies, rates), F.col("dollars")),
+    )
     encoded = user_profiles(users, countries, statistics).withColumns(
         {
             "label": encode_label(F.col("is_fraudster")),
