@@ -95,8 +95,12 @@ def test_slices_grow_when_their_budget_is_used_up(cramped, monkeypatch):
     assert sum(row[skew.SLICE_COUNT] for row in heavy.slice_counts.collect()) <= 2 * 4
 
 
-def test_thousands_of_slices_are_planned_and_run(cramped):
-    rows = cramped.range(150_000).withColumn("key", F.col("id") >= 0)
+@pytest.mark.parametrize("generated_code", [True, False])
+def test_thousands_of_slices_are_planned_and_run(spark, generated_code):
+    session = spark.newSession()
+    session.conf.set(SLICE_ROWS.key, 25)
+    session.conf.set("spark.sql.codegen.wholeStage", generated_code)
+    rows = session.range(150_000).withColumn("key", F.col("id") >= 0)
     numbered = windows.with_row_numbers(rows, ["key"], ["id"])
     is_wrong = (F.col("row_no") != F.col("id") + 1) | (F.col("group_size") != 150_000)
     assert numbered.where(is_wrong).count() == 0
@@ -105,7 +109,7 @@ def test_thousands_of_slices_are_planned_and_run(cramped):
 @pytest.mark.parametrize("cuts", [[], [5], [1, 1, 4, 8], list(range(0, 14, 2))])
 def test_cuts_are_searched_like_bisect(spark, cuts):
     rows = small_frame(spark, [(n, cuts) for n in range(-1, 15)], "n int, cuts array<int>")
-    found = skew.with_cuts_passed(rows, "passed", F.col("n"), "cuts", len(cuts))
+    found = skew.with_cuts_passed(rows, "passed", F.col("n"), F.col("cuts"), len(cuts))
     assert [row.passed for row in found.collect()] == [bisect_right(cuts, n) for n in range(-1, 15)]
 
 

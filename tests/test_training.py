@@ -9,7 +9,7 @@ from dataclasses import astuple, replace
 from statistics import fmean, stdev
 
 import pytest
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, connect, roc_auc
@@ -259,6 +259,15 @@ def test_losses_are_mean_log_losses(table):
     assert model.log_losses(table)[-1] == pytest.approx(fmean(losses))
 
 
+def test_a_model_is_evaluated_like_mllib_would(table):
+    model = FraudModel.fit(table, TreeSettings(trees=2, positive_weight=BALANCED))
+    (found,) = assessment.evaluate_model(model, table).collect()
+    f1_score = MulticlassClassificationEvaluator(metricName="fMeasureByLabel", metricLabel=1.0)
+    roc_auc_of_all_scores = BinaryClassificationEvaluator(numBins=0)
+    assert found.f1_score == pytest.approx(model.measure(table, f1_score))
+    assert found.roc_auc == pytest.approx(model.measure(table, roc_auc_of_all_scores))
+
+
 def test_a_missing_value_can_be_the_signal(table):
     total = F.when(F.col("label") == -1, F.when(F.col("has_email") == 1, -math.inf).otherwise(0.0))
     planted = table.labelled()

@@ -25,6 +25,15 @@ HOLDOUT_SEEDS = (42, 52, 62)
 LEAK_CHECK_SETTINGS = TreeSettings(min_leaf_users=1)
 
 
+def evaluate_model(model: FraudModel, table: FeatureTable, weight: str | None = None) -> DataFrame:
+    """Return one row with the confusion counts and the five metrics on the labelled users.
+
+    Args:
+        weight: a column of the table with sample weights.
+    """
+    return evaluate(_verdicts(model, table.labelled()), [], weight)
+
+
 def repeated_holdout(
     table: FeatureTable, search: Search = FULL_SEARCH, seeds: Sequence[int] = HOLDOUT_SEEDS
 ) -> DataFrame:
@@ -32,8 +41,8 @@ def repeated_holdout(
 
     def held_out_verdicts(seed: int) -> DataFrame:
         split = hold_out(table, seed)
-        scored = tune(split.train, search).model.score(split.test)
-        return _verdicts(scored).withColumn("seed", F.lit(seed))
+        model = tune(split.train, search).model
+        return _verdicts(model, split.test).withColumn("seed", F.lit(seed))
 
     runs = map_concurrently(table.rows.sparkSession, held_out_verdicts, seeds)
     return _evaluate_runs(runs, "seed")
@@ -91,8 +100,8 @@ def compare_with_user_column(
 
     def held_out_verdicts(variant: str) -> DataFrame:
         own = variants[variant]
-        scored = FraudModel.fit(own.train, settings).score(own.test)
-        return _verdicts(scored).withColumn("variant", F.lit(variant))
+        model = FraudModel.fit(own.train, settings)
+        return _verdicts(model, own.test).withColumn("variant", F.lit(variant))
 
     runs = map_concurrently(users.sparkSession, held_out_verdicts, variants)
     return _evaluate_runs(runs, "variant")
@@ -110,11 +119,12 @@ def _with_category(split: Split, users: DataFrame, column: str) -> Split:
     return Split(FeatureTable(extended, vocabulary), split.is_held_out)
 
 
-def _verdicts(scored: DataFrame) -> DataFrame:
-    return scored.select("label", "prediction", F.col("probability").alias("score"))
+def _verdicts(model: FraudModel, table: FeatureTable) -> DataFrame:
+    return model.score(table).withColumnRenamed("probability", "score")
 
 
 def _evaluate_runs(runs: Sequence[DataFrame], key: str) -> DataFrame:
-    evaluated = evaluate(reduce(DataFrame.unionByName, runs), [key])
+    verdicts = [run.select(key, "label", "prediction", "score") for run in runs]
+    evaluated = evaluate(reduce(DataFrame.unionByName, verdicts), [key])
     sizes = {"test_users": F.col("total"), "test_fraudsters": F.col("tp") + F.col("fn")}
     return evaluated.withColumns(sizes).drop("total")

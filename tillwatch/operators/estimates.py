@@ -97,9 +97,8 @@ def approximate_roc_auc(verdicts: DataFrame, keys: Sequence[str], bands: int = 2
         .groupBy(*keys)
         .agg(F.percentile_approx(score, grid, _SAFETY_FACTOR * bands).alias("cuts"))
     )
-    placed = with_cuts_passed(
-        lookup_join(scored, materialise(cuts, "bands"), keys), "passed", score, "cuts", bands
-    )
+    with_cuts = lookup_join(scored, materialise(cuts, "bands"), keys)
+    placed = with_cuts_passed(with_cuts, "passed", score, F.col("cuts"), bands)
     on_a_cut = F.get("cuts", F.col("passed") - 1).eqNullSafe(score)
     band = 2 * F.col("passed") - on_a_cut.cast("int")
     counts = placed.groupBy(*keys, band.alias("band")).agg(

@@ -1,7 +1,7 @@
 """Exact evaluation of any binary classifier, for many runs at once.
 
 The input is a table of verdicts with ``label`` and ``prediction`` (1 or -1), ``score`` (null if the
-classifier gives none) and the ``keys`` that tell runs apart. Fraud is the positive class.
+classifier gives none) and any ``keys`` that tell runs apart. Fraud is the positive class.
 """
 
 from __future__ import annotations
@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.labels import FRAUDSTER, NORMAL, encode_label
 from tillwatch.functions.numbers import without_nan
 from tillwatch.operators.enrichment import with_user_columns
-from tillwatch.operators.windows import with_running_totals
-from tillwatch.runtime.scratch import materialise
+from tillwatch.operators.windows import WHOLE_TABLE, materialise_for_windows, with_running_totals
 
 METRICS = ("roc_auc", "avg_precision", "matthews", "mse", "f1_score")
 
@@ -154,14 +153,16 @@ def _score_steps(verdicts: DataFrame, keys: Sequence[str], amount: Column) -> Da
 
     Rows without a score form a step of their own, which has cells but belongs to neither sum.
     """
-    steps = materialise(verdicts.groupBy(*keys, "score").agg(*_cell_sums(amount)), "score-steps")
+    steps = verdicts.groupBy(*keys, "score").agg(*_cell_sums(amount))
+    steps = materialise_for_windows(steps, "score-steps")
     is_scored = F.col("score").isNotNull()
     classes = {
         "positives": F.when(is_scored, _class_size(FRAUDSTER)).otherwise(0),
         "negatives": F.when(is_scored, _class_size(NORMAL)).otherwise(0),
     }
     steps = steps.withColumns({**classes, "_descending": -F.col("score")})
-    return with_running_totals(steps, keys, ["_descending"], {n: F.col(n) for n in classes})
+    amounts = {name: F.col(name) for name in classes}
+    return with_running_totals(steps, keys or [WHOLE_TABLE], ["_descending"], amounts)
 
 
 def _cell_sums(amount: Column) -> list[Column]:

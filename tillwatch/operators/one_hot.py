@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from tillwatch.operators.categories import stack_values
 from tillwatch.operators.joins import lookup_join
 from tillwatch.operators.vocabulary import CATEGORY_COLUMNS
-from tillwatch.operators.windows import with_row_numbers
-from tillwatch.runtime.scratch import materialise
+from tillwatch.operators.windows import WHOLE_TABLE, materialise_for_windows, with_row_numbers
 
 
 def one_hot_places(payments: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS) -> DataFrame:
@@ -21,10 +20,8 @@ def one_hot_places(payments: DataFrame, columns: Sequence[str] = CATEGORY_COLUMN
     """
     values = stack_values(payments, columns).distinct()
     column_no = F.array_position(F.lit(list(columns)), F.col("column_name"))
-    values = values.withColumns({"column_no": column_no, "_everything": F.lit(True)})
-    numbered = with_row_numbers(
-        materialise(values, "distinct-values"), ["_everything"], ["column_no", "value"]
-    )
+    values = materialise_for_windows(values.withColumn("column_no", column_no), "distinct-values")
+    numbered = with_row_numbers(values, [WHOLE_TABLE], ["column_no", "value"])
     return numbered.select(
         (F.col("row_no") - 1).cast("int").alias("place"),
         F.concat_ws("_", "column_name", "value").alias("name"),

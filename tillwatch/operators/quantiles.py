@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import sum_or_zero, whole_quotient
-from tillwatch.operators.windows import with_running_totals
+from tillwatch.operators.windows import WHOLE_TABLE, materialise_for_windows, with_running_totals
 from tillwatch.runtime.scratch import materialise
 
 
@@ -28,11 +28,10 @@ def exact_quantiles(
         rows.where(F.col(value).isNotNull())
         .groupBy(*keys, F.col(value).cast("double").alias("_value"))
         .agg(F.count("*").alias("copies"))
-        .withColumn("_everything", F.lit(True))
     )
     ranked = with_running_totals(
-        materialise(counted, "value-counts"),
-        keys or ["_everything"],
+        materialise_for_windows(counted, "value-counts"),
+        keys or [WHOLE_TABLE],
         ["_value"],
         {"copies": F.col("copies")},
     )

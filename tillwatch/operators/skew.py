@@ -33,12 +33,18 @@ _SAMPLE_SEED = 1
 
 @dataclass(frozen=True)
 class HeavyGroups:
-    """The largest groups of a table, each with the number of tasks that should share it."""
+    """The largest groups of a table.
+
+    Attributes:
+        slice_counts: each group's keys, and the ``SLICE_COUNT`` of tasks that should share it.
+        slice_rows: about how many rows a slice gets.
+        slices: how many slices there are in all.
+    """
 
     keys: Sequence[str]
     slice_counts: DataFrame
     slice_rows: float
-    most_slices: int
+    slices: int
 
     def mark(self, rows: DataFrame) -> DataFrame:
         """Add ``SLICE_COUNT``, which is null for the rows of all other groups."""
@@ -56,13 +62,15 @@ class HeavyGroups:
         Returns:
             All rows, and the rows of the heavy groups alone.
         """
-        position = F.struct(*order)
-        cuts = self._choose_cuts(rows, position)
+        position = F.struct(*self.keys, *order)
+        # As a scalar subquery the array reaches each task once, instead of riding along in rows.
+        cuts = self._choose_cuts(rows, position).scalar()
 
         def sliced(how: str) -> DataFrame:
-            joined = join_bounded(rows, cuts, self.keys, how)
-            placed = with_cuts_passed(joined, SLICE, position, "_cuts", self.most_slices)
-            return placed.drop("_cuts")
+            marked = join_bounded(rows, self.slice_counts, self.keys, how)
+            if_heavy = F.when(F.col(SLICE_COUNT).isNotNull(), cuts)
+            placed = with_cuts_passed(marked, SLICE, position, if_heavy, self.slices)
+            return placed.drop(SLICE_COUNT)
 
         return sliced("left"), sliced("inner")
 
@@ -77,7 +85,6 @@ class HeavyGroups:
             .where(F.col(SLICE).between(1, F.col(SLICE_COUNT) - 1))
             .groupBy(*self.keys, SLICE)
             .agg(F.min("_position").alias("_cut"))
-            .groupBy(*self.keys)
             .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
         )
         return materialise(cuts, "cuts")
@@ -89,6 +96,8 @@ def find_heavy_groups(rows: DataFrame, keys: Sequence[str]) -> HeavyGroups | Non
     This scans the key columns once. If more than ``MAX_SLICES`` groups qualify, the largest are
     taken. Each other one then holds under 1/``MAX_SLICES`` of the table, and is processed whole.
     """
+    if not keys:
+        raise ValueError("Groups need at least one key column")
     spark = rows.sparkSession
     least_rows = SLICE_ROWS.value(spark)
     if estimated_bytes(rows) <= least_rows * _LEAST_BYTES_PER_ROW:
@@ -102,7 +111,7 @@ def find_heavy_groups(rows: DataFrame, keys: Sequence[str]) -> HeavyGroups | Non
     slice_rows = max(least_rows, sum(size for *_, size in largest) / MAX_SLICES)
     counts = [(*key, math.ceil(size / slice_rows)) for *key, size in largest]
     table = small_frame(spark, counts, sizes.withColumnRenamed("_rows", SLICE_COUNT).schema)
-    return HeavyGroups(keys, table, slice_rows, most_slices=counts[0][-1])
+    return HeavyGroups(keys, table, slice_rows, slices=sum(count for *_, count in counts))
 
 
 def join_bounded(
@@ -120,7 +129,7 @@ def join_bounded(
 
 
 def with_cuts_passed(
-    rows: DataFrame, name: str, value: Column, cuts: str, most_cuts: int
+    rows: DataFrame, name: str, value: Column, cuts: Column, most_cuts: int
 ) -> DataFrame:
     """Add ``name``: how many entries of the sorted array ``cuts`` are at most ``value``.
 
@@ -128,7 +137,7 @@ def with_cuts_passed(
     Do not filter on the result: Spark would push the filter down and inline all steps into it.
     """
     passed = F.col(name)
-    rows = rows.withColumn(name, F.when(F.col(cuts).isNotNull(), 0))
+    rows = rows.withColumn(name, F.when(cuts.isNotNull(), 0))
     for bit in reversed(range(most_cuts.bit_length())):
         step = 1 << bit
         reached = F.get(cuts, passed + (step - 1)) <= value

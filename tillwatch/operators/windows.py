@@ -14,6 +14,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.operators.skew import SLICE, find_heavy_groups, join_bounded
+from tillwatch.runtime.scratch import materialise
+
+# The key under which ``materialise_for_windows`` puts all rows into one group.
+WHOLE_TABLE = "_whole_table"
+
+
+def materialise_for_windows(rows: DataFrame, purpose: str) -> DataFrame:
+    """Materialise rows with the key ``WHOLE_TABLE``. Spark would optimise a mere literal away."""
+    return materialise(rows.withColumn(WHOLE_TABLE, F.lit(True)), purpose)
 
 
 def with_running_totals(
