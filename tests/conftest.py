@@ -10,12 +10,13 @@ from pyspark.sql import SparkSession
 
 from tests import awkward_data
 from tillwatch.runtime.session import build_session
-from tillwatch.runtime.settings import BROADCAST_ROWS, SLICE_ROWS
+from tillwatch.runtime.settings import SLICE_ROWS
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     options = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
@@ -37,7 +38,6 @@ def cramped(spark: SparkSession) -> SparkSession:
     """A session that treats small data as huge: groups are sliced and no lookup is broadcast."""
     session = spark.newSession()
     session.conf.set(SLICE_ROWS.key, 25)
-    session.conf.set(BROADCAST_ROWS.key, 0)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     return session
 
@@ -45,6 +45,8 @@ def cramped(spark: SparkSession) -> SparkSession:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Realistic tables with enough fraudsters to learn from."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample tables")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tillwatch.operators import skew, windows
-from tillwatch.operators.joins import fits_broadcast, lookup_join, one_to_one_join
+from tillwatch.operators.joins import lookup_join, one_to_one_join, weigh_for_broadcast
 from tillwatch.operators.quantiles import below_quantile, exact_quantiles
 from tillwatch.runtime.frames import small_frame
-from tillwatch.runtime.settings import BROADCAST_ROWS, SLICE_ROWS
+from tillwatch.runtime.settings import SLICE_ROWS
 
 SCHEMA = "key string, value double, id int"
 
@@ -122,7 +122,6 @@ def test_salted_lookup_equals_a_plain_join(cramped, how):
 
 def test_salted_lookup_spreads_identical_rows(cramped):
     session = cramped.newSession()
-    session.conf.set(BROADCAST_ROWS.key, 0)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.adaptive.enabled", False)
     copies = session.range(1_600_000, numPartitions=32).select((F.col("id") * 0).alias("id"))
@@ -132,12 +131,35 @@ def test_salted_lookup_spreads_identical_rows(cramped):
     assert max(sizes) < 1_600_000 / 3
 
 
+def fits_broadcast(table) -> bool:
+    return weigh_for_broadcast(table)[1]
+
+
 def test_only_checked_sizes_are_broadcast(spark):
     large = spark.range(10_000_000)
     assert fits_broadcast(spark.range(10))
     assert fits_broadcast(large.where("id < 10"))
     assert not fits_broadcast(large)
-    assert not fits_broadcast(large.where("id < 10").select(F.array("id")))
+
+
+@pytest.mark.parametrize(
+    "wide",
+    [
+        "repeat('x', 32000)",
+        "array_repeat(id, 4000)",
+        "map(1, repeat('x', 32000))",
+        "struct(repeat('x', 32000))",
+    ],
+)
+def test_a_lookup_of_few_but_wide_rows_is_not_broadcast(spark, wide):
+    lookup = spark.range(1000).withColumn("wide", F.expr(wide))
+    assert not fits_broadcast(lookup)
+    joined = lookup_join(spark.range(10), lookup, "id")
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
+def test_nothing_is_broadcast_when_broadcasts_are_switched_off(cramped):
+    assert not fits_broadcast(cramped.range(1))
 
 
 def test_rows_with_long_arrays_are_not_broadcast_by_mistake(spark):

@@ -11,6 +11,7 @@ from tests.compare import assert_same_rows
 from tests.failures import stop_before_commit
 from tillwatch.runtime import scratch
 from tillwatch.runtime.frames import small_frame
+from tillwatch.runtime.session import shared_folder
 from tillwatch.runtime.threads import map_concurrently
 from tillwatch.sources import table as table_module
 from tillwatch.sources.commits import published_folder, publishing
@@ -130,7 +131,7 @@ def test_the_slower_of_two_writers_fails(spark, tmp_path):
 
 
 def test_a_scope_removes_its_own_scratch_folders_and_nothing_else(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(scratch, "_shared_folder", lambda _: str(tmp_path))
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
     outside = Path(scratch.scratch_folder(spark, "outside"))
     with scratch.scratch_scope(spark):
         map_concurrently(spark, lambda name: scratch.materialise(spark.range(3), name), "ab")
@@ -142,7 +143,7 @@ def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     settings = {"spark.checkpoint.dir": "hdfs:///shared"}
     session = SimpleNamespace(sparkContext=context, conf=settings)
-    assert scratch._shared_folder(session) == "hdfs:///shared"
+    assert shared_folder(session) == "hdfs:///shared"
     settings.clear()
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch._shared_folder(session)
+        shared_folder(session)

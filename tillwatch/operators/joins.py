@@ -6,11 +6,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
 
 from tillwatch.operators.skew import SLICE_COUNT, find_heavy_groups
-from tillwatch.runtime.frames import estimated_bytes
-from tillwatch.runtime.settings import BROADCAST_ROWS
+from tillwatch.runtime.frames import estimated_bytes, is_plain_scan, measured_bytes, source_bytes
+from tillwatch.runtime.scratch import materialise
+
+# A table whose source files are this many times below the broadcast limit is not worth measuring.
+_SAFE_MARGIN = 1000
 
 
 def lookup_join(
@@ -19,46 +21,59 @@ def lookup_join(
     """Join ``rows`` with ``lookup``, which has at most one row per key.
 
     A lookup table that passes the size check is broadcast, so ``rows`` stay where they are. Beyond
-    that both sides are shuffled, and each heavy key is spread over several tasks by a salt.
+    that it is a ``salted_join``.
 
     Args:
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), keys, how)
+    lookup, fits = weigh_for_broadcast(lookup)
+    if fits:
+        return rows.join(F.broadcast(lookup), _listed(on), how)
+    return salted_join(rows, lookup, on, how)
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Shuffle both sides of a lookup, and spread each heavy key over several tasks by a salt."""
+    keys = _listed(on)
     heavy = find_heavy_groups(rows, keys)
     if heavy is None:
-        return rows.join(lookup, keys, how)
+        return rows.join(lookup.hint("merge"), keys, how)
     # Salting by input partition also separates identical rows. Unlike a random salt it does not
     # depend on row order, so a task that is run again sends every row to the same place.
     salts = F.coalesce(SLICE_COUNT, F.lit(1))
     salted = heavy.mark(rows).withColumn("_salt", F.spark_partition_id() % salts)
     copied = heavy.mark(lookup).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    joined = salted.drop(SLICE_COUNT).join(copied.drop(SLICE_COUNT), [*keys, "_salt"], how)
-    return joined.drop("_salt")
+    copied = copied.drop(SLICE_COUNT).hint("merge")
+    return salted.drop(SLICE_COUNT).join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
 def one_to_one_join(
     rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "left"
 ) -> DataFrame:
     """Do what ``lookup_join`` does where ``rows`` are unique by key too, and so no key is heavy."""
-    keys = [on] if isinstance(on, str) else list(on)
+    lookup, fits = weigh_for_broadcast(lookup)
     # Spark sizes an array like a single value. Left to itself, it might broadcast ``rows`` instead.
-    strategy = "broadcast" if fits_broadcast(lookup) else "merge"
-    return rows.join(lookup.hint(strategy), keys, how)
+    return rows.join(lookup.hint("broadcast" if fits else "merge"), _listed(on), how)
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Tell whether a table is small enough to send to every executor.
+def weigh_for_broadcast(table: DataFrame) -> tuple[DataFrame, bool]:
+    """Return the table to join, and whether it fits ``spark.sql.autoBroadcastJoinThreshold``.
 
-    Spark's estimate settles most cases at no cost. It is far too high for a small table that is
-    derived from a large one, such as rates from pages, so then the rows are counted up to
-    ``spark.tillwatch.broadcastRows``. A row count proves nothing about nested columns.
+    Spark's estimate is far too high for a small table that is derived from a large one, and far
+    too low for long texts and arrays. So the bytes are measured. A derived table is stored first,
+    which keeps the measurement and the join from both computing it.
     """
-    spark = table.sparkSession
-    byte_limit = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if estimated_bytes(table) <= byte_limit:
-        return True
-    is_flat = all(isinstance(field.dataType, AtomicType) for field in table.schema)
-    return is_flat and not table.select(F.lit(1)).offset(BROADCAST_ROWS.value(spark)).take(1)
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    if limit < 0:
+        return table, False
+    if source_bytes(table) * _SAFE_MARGIN <= limit:
+        return table, True
+    if not is_plain_scan(table):
+        table = materialise(table, "lookup")
+    return table, estimated_bytes(table) <= limit and measured_bytes(table) <= limit
+
+
+def _listed(on: str | Sequence[str]) -> list[str]:
+    return [on] if isinstance(on, str) else list(on)

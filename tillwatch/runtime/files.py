@@ -54,6 +54,10 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
+    create_file(spark, path, text.encode())
+
+
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a file that appears whole or not at all.
 
     Raises:
@@ -63,7 +67,7 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
     _, draft = resolve(spark, posixpath.join(posixpath.dirname(path), f".{uuid4().hex}.draft"))
     stream = file_system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if file_system.exists(target) or not file_system.rename(draft, target):

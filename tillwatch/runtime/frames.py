@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
+
+_RELATIONS = ("LogicalRelation", "LocalRelation")
+_SLOT_BYTES = 8
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -15,6 +20,44 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def source_bytes(rows: DataFrame) -> float:
+    """Return the size of the files and lists behind ``rows``; infinity for any other source."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(
+        int(leaf.stats().sizeInBytes()) if leaf.nodeName() in _RELATIONS else math.inf
+        for leaf in map(leaves.apply, range(leaves.size()))
+    )
+
+
+def is_plain_scan(rows: DataFrame) -> bool:
+    """Tell whether ``rows`` are columns of one table, with no filter, join or grouping."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() == "Project":
+        plan = plan.child()
+    return plan.nodeName() in _RELATIONS
+
+
+def measured_bytes(rows: DataFrame) -> int:
+    """Run a job that adds up how much memory the values take, texts and arrays included."""
+    return rows.agg(F.sum(_bytes_of(F.struct("*"), rows.schema))).collect()[0][0] or 0
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, StringType | BinaryType):
+        inside = F.octet_length(value)
+    elif isinstance(kind, StructType):
+        inside = sum((_bytes_of(value[field.name], field.dataType) for field in kind), F.lit(0))
+    elif isinstance(kind, ArrayType):
+        none = F.lit(0).cast("long")
+        inside = F.aggregate(value, none, lambda so_far, x: so_far + _bytes_of(x, kind.elementType))
+    elif isinstance(kind, MapType):
+        entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+        inside = _bytes_of(F.map_entries(value), ArrayType(entry))
+    else:
+        return F.lit(_SLOT_BYTES)
+    return F.coalesce(inside.cast("long"), F.lit(0)) + _SLOT_BYTES
+
+
 def small_frame(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
 ) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import posixpath
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -12,23 +11,25 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.runtime import files
-
-_SHARED_FOLDER = "spark.checkpoint.dir"
+from tillwatch.runtime.session import shared_folder
 
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
+def scratch_folder(spark: SparkSession, purpose: str, lasting: bool = False) -> str:
     """Make a new folder under ``spark.checkpoint.dir``.
 
     The folder is removed when the enclosing ``scratch_scope`` ends, or else when the application
     does. Its name is random, so it never holds anything but this run's own files.
+
+    Args:
+        lasting: keep the folder until the application ends, even inside a scope.
     """
-    folder = posixpath.join(_shared_folder(spark), f"tillwatch-{purpose}-{uuid4().hex}")
+    folder = posixpath.join(shared_folder(spark), f"tillwatch-{purpose}-{uuid4().hex}")
     file_system, path = files.resolve(spark, folder)
     file_system.mkdirs(path)
     made = _made_in_scope.get()
-    if made is None:
+    if made is None or lasting:
         file_system.deleteOnExit(path)
     else:
         made.append(folder)
@@ -49,7 +50,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             file_system.delete(path, True)
 
 
-def materialise(rows: DataFrame, purpose: str) -> DataFrame:
+def materialise(rows: DataFrame, purpose: str, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return a scan of it.
 
     This cuts the lineage as ``checkpoint()`` does. In addition, later passes read only the columns
@@ -57,16 +58,5 @@ def materialise(rows: DataFrame, purpose: str) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, purpose)
-    rows.write.mode("append").parquet(folder)
+    rows.write.mode("append").parquet(folder, compression=compression)
     return spark.read.schema(rows.schema).parquet(folder)
-
-
-def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    folder = spark.conf.get(_SHARED_FOLDER, None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if context.master.partition("[")[0] not in ("local", "local-cluster"):
-        raise RuntimeError(f"Set {_SHARED_FOLDER} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillwatch-"))
-    return context.getCheckpointDir()

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import cache
+from tempfile import TemporaryDirectory
 
 from pyspark.sql import SparkSession
 
+_SHARED_FOLDER = "spark.checkpoint.dir"
+
 _OPTIONS = {
     "spark.ui.enabled": "false",
     # Only codes and ids are upper- or lower-cased, and loading ICU takes seconds in every JVM.
@@ -31,3 +35,26 @@ def build_session(
     """Start a session or return the running one. Sizing is left to the cluster's own settings."""
     builder = SparkSession.builder.appName(app_name).config(map={**_OPTIONS, **(options or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """Return the folder for intermediate results that the session names.
+
+    A session that runs on a single machine need not name one. It then gets a temporary folder,
+    which is removed when the process ends. The session's own settings are never changed.
+
+    Raises:
+        RuntimeError: the session runs on a cluster and names no folder.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get(_SHARED_FOLDER, None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if context.master.partition("[")[0] not in ("local", "local-cluster"):
+        raise RuntimeError(f"Set {_SHARED_FOLDER} to a folder that all executors can reach")
+    return _single_machine_folder().name
+
+
+@cache
+def _single_machine_folder() -> TemporaryDirectory:
+    return TemporaryDirectory(prefix="tillwatch-", ignore_cleanup_errors=True)

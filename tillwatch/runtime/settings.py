@@ -19,5 +19,7 @@ class Setting:
 # A group with more rows than this is split over several tasks.
 SLICE_ROWS = Setting("spark.tillwatch.sliceRows", 25_000)
 
-# A lookup table with at most this many rows is broadcast, even if Spark overestimates its size.
-BROADCAST_ROWS = Setting("spark.tillwatch.broadcastRows", 100_000)
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Return the number of tasks that the session uses after a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
