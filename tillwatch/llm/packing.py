@@ -1,9 +1,11 @@
 """Packing documents into as few training sequences as possible, without needless cuts.
 
 Pieces are dealt into partitions of bounded size, and each is packed by best-fit decreasing. A
-partition that meets its lower bound is certified and final. The others keep their full sequences
-and exchange the rest: these are pooled, dealt anew and packed again. A new packing only replaces
-the old one if it is no worse, so the number of sequences never rises.
+partition that meets its lower bound is certified. One with a gap keeps its full sequences and
+exchanges the rest: these are pooled, dealt anew and packed again. A certified partition only offers
+its roomy sequences, which it has proved unable to fill by itself. All this ends once the total
+meets the bound of the whole corpus. A new packing only replaces the old one if it is no worse, so
+the number of sequences never rises.
 """
 
 from __future__ import annotations
@@ -25,6 +27,8 @@ from tillwatch.llm.workers import Batches, map_batches, ship_library
 from tillwatch.runtime.scratch import materialise
 
 _PLACED = "key long, length long, sequence_id long, offset long, is_open boolean"
+# A sequence is roomy if more than this share of it is free.
+_ROOMY = 0.01
 
 
 @dataclass(frozen=True)
@@ -99,7 +103,7 @@ def pack_pieces(
 
     Args:
         partition_pieces: about how many lengths one task packs.
-        exchanges: how often partitions with a gap may exchange pieces. It ends sooner once all are
+        exchanges: how often partitions may exchange pieces. It ends sooner once the total is
             certified or an exchange saves nothing. Every piece has its place after each step.
 
     Raises:
@@ -161,13 +165,13 @@ def _repack(table: pa.Table, capacity: int) -> pa.Table:
     order = np.lexsort((-lengths, bins))
     keys, lengths, bins = keys[order], lengths[order], bins[order]
     bounds, positions = offsets_of(np.bincount(bins)), offsets_of(lengths)
-    fills = np.diff(positions[bounds])
+    rooms = capacity - np.diff(positions[bounds])
     return pa.table(
         {
             "key": keys,
             "length": lengths,
             "sequence_id": keys[bounds[bins]],
             "offset": positions[:-1] - positions[bounds[bins]],
-            "is_open": has_gap & (fills[bins] < capacity),
+            "is_open": rooms[bins] > (0 if has_gap else _ROOMY * capacity),
         }
     )
