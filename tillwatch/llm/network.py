@@ -13,6 +13,7 @@ _BATCH = 256
 _LEARNING_RATE = 0.01
 _WEIGHT_DECAY = 1e-3
 _CALIBRATION_EVERY = 5
+_MOST_DEVIATIONS = 4
 _TEMPERATURES = np.geomspace(0.25, 16, 121)
 
 
@@ -52,13 +53,14 @@ class Network:
             held_back[members[_CALIBRATION_EVERY - 1 :: _CALIBRATION_EVERY]] = True
         variances = np.add.reduceat(features.var(axis=0), np.cumsum([0, *parts[:-1]]))
         centre, scale = features.mean(axis=0), np.repeat(np.sqrt(variances) + 1e-3, parts)
-        inputs = (features[~held_back] - centre) / scale
+        inputs = _standardised(features[~held_back], centre, scale)
         network = cls(centre, scale, *_train(inputs, labels[~held_back], seed))
         logits = network.logits(features[held_back])
         return replace(network, temperature=best_temperature(logits, labels[held_back]))
 
     def logits(self, features: np.ndarray) -> np.ndarray:
-        hidden = (features - self.centre) / self.scale @ self.hidden_weights + self.hidden_bias
+        inputs = _standardised(features, self.centre, self.scale)
+        hidden = inputs @ self.hidden_weights + self.hidden_bias
         return np.maximum(hidden, 0) @ self.output_weights + self.output_bias
 
     def probabilities(self, features: np.ndarray) -> np.ndarray:
@@ -83,6 +85,11 @@ def best_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
     return float(_TEMPERATURES[(np.logaddexp(0, scaled) - targets * scaled).sum(axis=1).argmin()])
 
 
+def _standardised(features: np.ndarray, centre: np.ndarray, scale: np.ndarray) -> np.ndarray:
+    """Limit outliers, such as an empty text. One wild logit would spoil the temperature."""
+    return np.clip((features - centre) / scale, -_MOST_DEVIATIONS, _MOST_DEVIATIONS)
+
+
 def _train(inputs: np.ndarray, labels: np.ndarray, seed: int) -> list[np.ndarray]:
     """Minimise the log loss with Adam, on mini-batches and with a falling learning rate."""
     random = np.random.default_rng(seed)

@@ -38,6 +38,8 @@ _SHAPE_BITS = 12
 _ROWS = (1 << _WORD_BITS) + (1 << _SHAPE_BITS)
 _NON_ZEROS = 4
 _BLOCKS = 256
+# About the length of a context that sums a few hundred unrelated neighbours.
+_HALF_TRUSTED_LENGTH = 40
 _TEXT_BYTES_AT_ONCE = 512 << 10
 _WORDS_AT_ONCE = 1 << 15
 
@@ -79,14 +81,19 @@ class WordVectors:
         contexts = np.zeros((_BLOCKS, _ROWS * DIMENSIONS // _BLOCKS))
         for block, sums in map_batches(partial.repartition("block"), _add_up, schema).collect():
             contexts[block] = np.frombuffer(sums, np.int64)
-        contexts = contexts.reshape(_ROWS, DIMENSIONS)
+        return cls.from_contexts(contexts.reshape(_ROWS, DIMENSIONS))
 
+    @classmethod
+    def from_contexts(cls, contexts: np.ndarray) -> WordVectors:
+        """Blend each row's summed context with its own index vector, which keeps words apart."""
         # The commonest words are everybody's neighbours, so their direction says nothing.
         common = _unit_rows(contexts.sum(axis=0, keepdims=True))
-        contexts -= contexts @ common.T * common
+        contexts = contexts - contexts @ common.T * common
         own = np.zeros_like(contexts)
         own[np.arange(_ROWS), _INDEX_PLACES] = _INDEX_SIGNS
-        return cls(_unit_rows(_unit_rows(contexts) + _unit_rows(own)).astype(np.float32))
+        # A rare word's context merely echoes the few texts it is in, so it gets little weight.
+        contexts /= np.linalg.norm(contexts, axis=1, keepdims=True) + _HALF_TRUSTED_LENGTH
+        return cls(_unit_rows(contexts + _unit_rows(own)).astype(np.float32))
 
     def pool(self, texts: pa.Array) -> np.ndarray:
         """Return a row per text, laid out as ``POOLED_PARTS``. It is zero if there is no word."""
