@@ -9,9 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillwatch.operators import validation
+from tillwatch.operators.csv_lines import CsvLines
 from tillwatch.runtime.threads import map_concurrently
 from tillwatch.schema import EXPORTED_TABLES, QUARANTINE, TableSpec
-from tillwatch.sources.csv_export import number_lines, scan_folder
+from tillwatch.sources.csv_export import find_headers, scan_folder
 from tillwatch.sources.store import Store
 from tillwatch.streaming import runner
 
@@ -29,7 +30,9 @@ class Landing:
         self.valid.create_if_missing(StructType([*place, *table.schema]))
         self.rejected.create_if_missing(QUARANTINE.schema)
 
-    def take(self, lines: validation.CsvLines, batch_id: int) -> None:
+    def take(self, lines: CsvLines, batch_id: int) -> None:
+        if not lines.delivers(self.table.name):
+            return
         records = validation.check_records(lines, self.table)
         self.valid.append(validation.accepted(records, *_PLACE), batch_id)
         self.rejected.append(validation.rejected(records), batch_id)
@@ -42,16 +45,18 @@ def ingest_files(
     tables: Sequence[TableSpec] = EXPORTED_TABLES,
     files_per_batch: int | None = None,
     interval: str | None = None,
+    ignore_unmatched: bool = False,
 ) -> StreamingQuery:
     """Append each arriving file's valid records, typed, to landing tables and quarantine the rest.
 
     A file must be complete when it appears in the folder. Keys are not checked at this stage, so
-    repeated records all land, each with the ``file`` and ``line_no`` that it came from.
+    repeated records all land, each with the ``file`` and ``line_no`` that it came from. A file
+    that belongs to no table stops the stream, unless ``ignore_unmatched`` is set.
     """
     landings = [Landing(Store(spark, store_location), table) for table in tables]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        lines = number_lines(batch)
+        lines = find_headers(batch, ignore_unmatched)
         map_concurrently(spark, lambda landing: landing.take(lines, batch_id), landings)
 
     arriving = scan_folder(spark, runner.file_reader(spark, files_per_batch), folder, tables)
