@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwatch.operators import categories, distributions, profiles, quality
-from tillwatch.operators.enrichment import (
-    enrich_payments,
-    with_fraud_flag,
-    with_merchant_country_name,
-)
+from tillwatch.operators.enrichment import enrich_payments, with_merchant_country_name
+from tillwatch.operators.joins import filtered_semi_join, weigh_for_broadcast
+from tillwatch.runtime.frames import small_frame
 from tillwatch.runtime.scratch import materialise, scratch_scope
 from tillwatch.runtime.threads import run_concurrently
+from tillwatch.schema import FRAUDSTERS
 from tillwatch.sources.reports import Report
 from tillwatch.sources.store import Store
 
@@ -41,9 +41,29 @@ USER_ATTRIBUTES = (
 
 
 def payment_crosstab(payments: DataFrame, countries: DataFrame, fraudsters: DataFrame) -> DataFrame:
-    """Count the ``PAYMENT_CATEGORIES`` for listed fraudsters and for everybody else."""
-    named = with_merchant_country_name(with_fraud_flag(payments, fraudsters), countries)
-    return categories.class_crosstab(named, PAYMENT_CATEGORIES)
+    """Count the ``PAYMENT_CATEGORIES`` for listed fraudsters and for everybody else.
+
+    If the list is too long to broadcast, only the fraudsters' payments are shuffled. Their counts
+    are then taken off those of all payments.
+    """
+    named = with_merchant_country_name(payments, countries).select("user_id", *PAYMENT_CATEGORIES)
+    fraudsters, fits = weigh_for_broadcast(fraudsters.select("user_id"))
+    if fits:
+        listed = F.broadcast(fraudsters.withColumn("is_fraudster", F.lit(True)))
+        flagged = named.join(listed, "user_id", "left").fillna({"is_fraudster": False})
+        return categories.class_crosstab(flagged, PAYMENT_CATEGORIES)
+    theirs = filtered_semi_join(named, fraudsters, "user_id").select("*", F.lit(True))
+    both = named.withColumn("is_fraudster", F.lit(False)).union(theirs)
+    counts = categories.class_crosstab(both, PAYMENT_CATEGORIES)
+    return counts.withColumn("normal_count", F.col("normal_count") - F.col("fraudster_count"))
+
+
+def payment_null_counts(
+    payments: DataFrame, currencies: DataFrame, countries: DataFrame
+) -> DataFrame:
+    """Count the nulls of the enriched payments. The fraud flag has none, whoever is listed."""
+    nobody = small_frame(payments.sparkSession, [], FRAUDSTERS.schema)
+    return quality.null_counts(enrich_payments(payments, currencies, countries, nobody))
 
 
 def as_payment_counts(counts: DataFrame) -> DataFrame:
@@ -59,7 +79,6 @@ def write_report(spark: SparkSession, store_location: str, report_location: str)
     store = Store(spark, store_location)
     payments, users, countries = store.read_all("payments", "users", "countries")
     fraudsters, currencies = store.read_all("fraudsters", "currency_details")
-    enriched = enrich_payments(payments, currencies, countries, fraudsters)
     with scratch_scope(spark):
         of_payments, of_users = run_concurrently(
             spark,
@@ -67,7 +86,7 @@ def write_report(spark: SparkSession, store_location: str, report_location: str)
             lambda: _user_sections(payments, users, countries),
         )
         sections = {
-            "null_counts": quality.null_counts(enriched),
+            "null_counts": payment_null_counts(payments, currencies, countries),
             **of_payments,
             **of_users,
             "label_leakage": quality.label_leakage(users, USER_ATTRIBUTES),

@@ -14,6 +14,9 @@ from tillwatch.runtime.scratch import materialise
 # A table whose source files are this many times below the broadcast limit is not worth measuring.
 _SAFE_MARGIN = 1000
 
+# A Bloom filter has this many 64-bit words, which suits up to some ten million keys.
+_FILTER_WORDS = 1 << 20
+
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "left"
@@ -58,6 +61,19 @@ def one_to_one_join(
     return rows.join(lookup.hint("broadcast" if fits else "merge"), _listed(on), how)
 
 
+def filtered_semi_join(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Keep the rows whose key is wanted, where that is few of them but too many to broadcast.
+
+    A Bloom filter of fixed size is broadcast instead. It only spares the exact join most rows.
+    """
+    word = F.pmod(F.xxhash64(key), F.lit(_FILTER_WORDS)).alias("_word")
+    mask = F.expr(" | ".join(f"shiftleft(1L, hash({seed}, `{key}`))" for seed in range(3)))
+    words = wanted.groupBy(word).agg(F.bit_or(mask).alias("_bits"))
+    probed = rows.select("*", word).join(F.broadcast(words), "_word")
+    likely = probed.where(F.col("_bits").bitwiseAND(mask) == mask).select(*rows.columns)
+    return salted_join(materialise(likely, "likely-rows"), wanted, key, "left_semi")
+
+
 def weigh_for_broadcast(table: DataFrame) -> tuple[DataFrame, bool]:
     """Return the table to join, and whether it fits ``spark.sql.autoBroadcastJoinThreshold``.
 

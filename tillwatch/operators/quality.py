@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.labels import FRAUDSTER, NORMAL
 from tillwatch.operators.categories import stack_columns
+from tillwatch.operators.skew import join_bounded
+from tillwatch.runtime.frames import small_frame
 
 
 def null_counts(rows: DataFrame) -> DataFrame:
@@ -94,11 +96,12 @@ def label_leakage(users: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     ``purity`` is the accuracy of guessing each value's larger class, and ``baseline`` that of
     always guessing the larger class. A column ``leaks`` if it separates the classes entirely.
+    Without users, each column still has its row, with null shares.
     """
     normal, fraud = F.col("normal"), F.col("fraud")
     everyone = F.sum(normal + fraud)
     has_both_classes = F.least(F.sum(normal), F.sum(fraud)) > 0
-    return (
+    figures = (
         stack_columns(users, columns, ["is_fraudster"])
         .groupBy("column_name", "value")
         .agg(
@@ -113,3 +116,6 @@ def label_leakage(users: DataFrame, columns: Sequence[str]) -> DataFrame:
             (has_both_classes & (F.max(F.least(normal, fraud)) == 0)).alias("leaks"),
         )
     )
+    names = small_frame(users.sparkSession, zip(columns), "column_name string")
+    completed = join_bounded(names, figures, ["column_name"])
+    return completed.fillna({"distinct_values": 0, "leaks": False})

@@ -16,7 +16,10 @@ _RATE_ROW = (
     rf"{_RATE_CELL}{_TEXT}</td>{_RATE_CELL}([0-9]++\.?[0-9]*+|\.[0-9]++)</td></tr>"
 )
 
-_END_MARK = "end of payload"
+_JSON_TEXT = r'"((?:[^"\\]++|\\.)*+)"'
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_TEXT_MARK = "~"
+_END_NAME = "end"
 
 
 def rates_from_pages(pages: DataFrame) -> DataFrame:
@@ -39,12 +42,10 @@ def rates_from_quotes(quotes: DataFrame) -> DataFrame:
     A quote is priced if ``payload[currency]["USD"]`` is a JSON number. Error messages and cut-off
     responses are passed over.
     """
-    price = _member(_member(F.col("document"), F.col("currency")), F.lit("USD"))
-    is_number = F.schema_of_variant("price").rlike("^(BIGINT|DECIMAL|DOUBLE)")
-    priced_id = F.when(is_number, F.col("quote_id"))
+    prices = F.from_json(_member(_members(), F.col("currency")), "map<string,string>", _STRICT_JSON)
+    priced_id = F.when(F.col("price").rlike("^-?[0-9]"), F.col("quote_id"))
     return (
-        _with_document(quotes)
-        .withColumn("price", price)
+        quotes.withColumn("price", _member(prices, F.lit("USD")))
         .groupBy("rate_date", "currency")
         .agg(
             F.min(priced_id).alias("quote_id"),
@@ -80,17 +81,19 @@ def rates_on(pages: DataFrame, day: date) -> DataFrame:
     return rates_from_pages(pages.where(F.col("rate_date") == day)).drop("rate_date")
 
 
-def _with_document(quotes: DataFrame) -> DataFrame:
-    """Add ``document``: the payload as a variant, or null unless it is exactly one JSON value.
+def _members() -> Column:
+    """Return the payload's members as JSON texts, or null unless it is exactly one JSON object.
 
-    Spark stops reading after the first value. Wrapping the payload in an array with an end mark
-    makes it read everything, so text after the value is noticed.
+    Unlike a variant, such a map tolerates repeated names. It would not tell ``"5"`` from ``5``, so
+    every name and text gets a mark first. Spark stops reading after the first value. Wrapping the
+    payload in an array that ends in an unmarked name makes it read everything.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit(f',"{_END_MARK}"]')))
-    is_whole = F.try_variant_get("wrapped", "$[1]", "string") == _END_MARK
-    document = F.when(is_whole, F.try_variant_get("wrapped", "$[0]", "variant"))
-    return quotes.withColumn("wrapped", wrapped).withColumn("document", document)
+    marked = F.regexp_replace("payload", _JSON_TEXT, f'"{_TEXT_MARK}$1"')
+    wrapped = F.concat(F.lit("["), marked, F.lit(f',{{"{_END_NAME}":0}}]'))
+    values = F.from_json(wrapped, "array<map<string,string>>", _STRICT_JSON)
+    is_whole = (F.size(values) == 2) & F.map_contains_key(F.get(values, 1), _END_NAME)
+    return F.when(is_whole, F.get(values, 0))
 
 
-def _member(document: Column, name: Column) -> Column:
-    return F.try_element_at(document.try_cast("map<string,variant>"), name)
+def _member(members: Column, name: Column) -> Column:
+    return F.try_element_at(members, F.concat(F.lit(_TEXT_MARK), name))

@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.jobs.exploration import USER_ATTRIBUTES
+from tillwatch.jobs.exploration import USER_ATTRIBUTES, payment_null_counts
 from tillwatch.operators import quality
 from tillwatch.operators.enrichment import labelled_users
-from tillwatch.plans.enrichment import enrich_payments
 from tillwatch.sources.store import Store
 
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the missing values in each column of the enriched payments."""
-    return quality.null_counts(enrich_payments(spark, data_dir))
+    tables = Store(spark, data_dir).read_all("payments", "currency_details", "countries")
+    return payment_null_counts(*tables)
 
 
 def unmatched_references(spark: SparkSession, data_dir: str) -> DataFrame:
