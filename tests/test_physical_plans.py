@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 import re
+from datetime import date
 
 import pytest
 
-from tillwatch.plans import enrichment, exploration, features, pricing, profiles
+from tests.meters import rows_read
+from tillwatch.operators.rates import monthly_rates, rates_on
+from tillwatch.plans import enrichment, exploration, features, pricing, profiles, quality
+from tillwatch.runtime.settings import SLICE_ROWS
+from tillwatch.sources.store import Store
 
 
 @pytest.fixture
@@ -39,8 +44,11 @@ def test_profiles_read_five_columns_and_shuffle_the_payments_once(plan_of):
 
 
 def test_only_the_pages_that_are_needed_get_parsed(plan_of):
-    assert "EqualTo(rate_date,2016-01-01)" in plan_of(pricing.fixed_date_pricing)
-    assert re.search(r"FileScan .*dayofmonth\(rate_date", plan_of(pricing.impute_amount_usd))
+    def plan(rates):
+        return plan_of(lambda spark, data_dir: rates(Store(spark, data_dir).read("rate_pages")))
+
+    assert "EqualTo(rate_date,2016-01-01)" in plan(lambda pages: rates_on(pages, date(2016, 1, 1)))
+    assert re.search(r"FileScan .*dayofmonth\(rate_date", plan(monthly_rates))
 
 
 def test_seven_columns_are_counted_in_one_scan_and_combined_before_the_shuffle(plan_of):
@@ -51,3 +59,22 @@ def test_seven_columns_are_counted_in_one_scan_and_combined_before_the_shuffle(p
 
 def test_shares_take_two_shuffles(plan_of):
     assert plan_of(features.user_category_shares).count("Exchange hashpartitioning") == 2
+
+
+@pytest.mark.parametrize(
+    ("query", "scans"),
+    [(profiles.user_profiles, 2), (profiles.payment_gaps, 2), (features.build_feature_store, 3)],
+)
+def test_a_busy_user_costs_few_scans_in_all(spark, sample_dir, query, scans):
+    session = spark.newSession()
+    session.conf.set(SLICE_ROWS.key, 400)
+    per_user = Store(spark, sample_dir).read("payments").groupBy("user_id").count().collect()
+    assert max(row[1] for row in per_user) > 3 * 400
+    with rows_read(session, "payments.parquet") as read:
+        query(session, sample_dir).write.format("noop").mode("overwrite").save()
+    assert read.value == scans * sum(row[1] for row in per_user)
+
+
+def test_null_counts_never_shuffle_the_payments(plan_of):
+    plan = plan_of(quality.null_counts)
+    assert "fraudsters" not in plan and "hashpartitioning(user_id" not in plan

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from bisect import bisect_right
+from bisect import bisect_left
 from itertools import accumulate, groupby
 from random import Random
 
@@ -73,7 +73,8 @@ def test_quantiles_match_numpy(rows):
 
 def test_no_slice_is_much_larger_than_asked_for(cramped):
     rows = small_frame(cramped, ROWS, SCHEMA)
-    sliced, _ = skew.find_heavy_groups(rows, ["key"]).cut(rows, ["value", "id"])
+    order = ["value", "id"]
+    sliced = skew.find_heavy_groups(rows, ["key"], order).cuts(order).apply(rows)
     sizes = [row["count"] for row in sliced.groupBy("key", skew.SLICE).count().collect()]
     assert sum(sizes) == len(ROWS)
     assert max(sizes) <= SLICE_ROWS.value(cramped) + 1
@@ -82,9 +83,9 @@ def test_no_slice_is_much_larger_than_asked_for(cramped):
 def test_a_sample_finds_and_evenly_cuts_a_third_of_all_rows(spark):
     key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 1000)
     rows = spark.range(1_200_000).withColumn("key", key)
-    heavy = skew.find_heavy_groups(rows, ["key"])
+    heavy = skew.find_heavy_groups(rows, ["key"], ["id"])
     assert [row["key"] for row in heavy.slice_counts.collect()] == [-1]
-    _, heavy_rows = heavy.cut(rows, ["id"])
+    heavy_rows = heavy.cuts(["id"]).apply(rows, only_heavy=True)
     largest = heavy_rows.groupBy(skew.SLICE).count().agg(F.max("count")).first()[0]
     assert largest < 2 * SLICE_ROWS.default
 
@@ -110,7 +111,7 @@ def test_thousands_of_slices_are_planned_and_run(spark, generated_code):
 def test_cuts_are_searched_like_bisect(spark, cuts):
     rows = small_frame(spark, [(n, cuts) for n in range(-1, 15)], "n int, cuts array<int>")
     found = skew.with_cuts_passed(rows, "passed", F.col("n"), F.col("cuts"), len(cuts))
-    assert [row.passed for row in found.collect()] == [bisect_right(cuts, n) for n in range(-1, 15)]
+    assert [row.passed for row in found.collect()] == [bisect_left(cuts, n) for n in range(-1, 15)]
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])

@@ -10,11 +10,18 @@ from pyspark.sql.types import StructType
 
 from tillwatch.functions.labels import FRAUDSTER, NORMAL, encode_label, passed_identity_check
 from tillwatch.functions.numbers import without_nan
+from tillwatch.operators.categories import value_counts
 from tillwatch.operators.joins import one_to_one_join
 from tillwatch.operators.pricing import with_dollars
-from tillwatch.operators.profiles import payer_statistics, user_profiles
+from tillwatch.operators.profiles import statistics_given_busy_payers, user_profiles
 from tillwatch.operators.shares import packed_counts, unpack_shares
-from tillwatch.operators.skew import join_bounded
+from tillwatch.operators.skew import (
+    HeavyGroups,
+    find_heavy_groups,
+    heavy_groups_of,
+    is_sampled,
+    join_bounded,
+)
 from tillwatch.operators.vocabulary import CATEGORY_COLUMNS, Vocabulary
 from tillwatch.runtime.frames import small_frame
 from tillwatch.runtime.scratch import materialise
@@ -167,15 +174,16 @@ def build_features(
     The work is done at once and materialised, so the result is cheap to scan many times.
 
     Args:
-        payments: a scan or a materialised table, as it is read several times.
+        payments: a scan or a materialised table, as it is read three times.
         rates: monthly rates, for payments without a stored dollar amount.
         vocabulary: the one saved with a model, or None to fit one on ``payments``.
     """
-    vocabulary, statistics = run_concurrently(
+    (vocabulary, busy), priced = run_concurrently(
         payments.sparkSession,
-        lambda: vocabulary or Vocabulary.fit(payments),
-        lambda: payer_statistics(with_dollars(payments, currencies, rates), F.col("dollars")),
+        lambda: _first_pass(payments, vocabulary),
+        lambda: with_dollars(payments, currencies, rates),
     )
+    statistics = statistics_given_busy_payers(priced, F.col("dollars"), busy)
     encoded = user_profiles(users, countries, statistics).withColumns(
         {
             "label": encode_label(F.col("is_fraudster")),
@@ -189,5 +197,23 @@ def build_features(
     return FeatureTable(unpack_shares(packed, vocabulary), vocabulary).materialised()
 
 
+def _first_pass(
+    payments: DataFrame, vocabulary: Vocabulary | None
+) -> tuple[Vocabulary, HeavyGroups | None]:
+    """Find the busy payers and, unless it is given, the vocabulary in the same scan."""
+    if vocabulary is not None:
+        return vocabulary, find_heavy_groups(payments, ["user_id"])
+    sampled_payer = F.when(is_sampled(payments.sparkSession), F.col("user_id"))
+    counted = payments.select(*CATEGORY_COLUMNS, sampled_payer.alias("user_id"))
+    counts = materialise(value_counts(counted, counted.columns), "value-counts")
+    is_payer = F.col("column_name") == "user_id"
+    payers = counts.where(is_payer).select(F.col("value").alias("user_id"), "frequency")
+    return run_concurrently(
+        payments.sparkSession,
+        lambda: Vocabulary.from_counts(counts.where(~is_payer)),
+        lambda: heavy_groups_of(payers),
+    )
+
+
 def _aliased(columns: dict[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]

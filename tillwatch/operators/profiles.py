@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import mean_gap_hours, micros_between
@@ -10,7 +12,7 @@ from tillwatch.functions.money import CENTS_PER_DOLLAR, stored_cents
 from tillwatch.functions.numbers import sum_or_zero
 from tillwatch.operators.enrichment import known_users
 from tillwatch.operators.quantiles import below_quantile, ranked_quantile
-from tillwatch.operators.skew import find_heavy_groups
+from tillwatch.operators.skew import SLICE, SLICE_COUNT, HeavyGroups, find_heavy_groups
 from tillwatch.operators.windows import with_previous, with_running_totals, with_unsliced_totals
 from tillwatch.runtime.scratch import materialise
 
@@ -56,12 +58,26 @@ def payer_statistics(payments: DataFrame, amount: Column, per_dollar: int = 1) -
         amount: each payment's amount, null if it has none.
         per_dollar: how many units of ``amount`` make a dollar.
     """
+    busy = find_heavy_groups(payments.select("user_id"), ["user_id"])
+    return statistics_given_busy_payers(payments, amount, busy, per_dollar)
+
+
+def statistics_given_busy_payers(
+    payments: DataFrame, amount: Column, busy: HeavyGroups | None, per_dollar: int = 1
+) -> DataFrame:
+    """Return ``payer_statistics`` from one scan and one shuffle of the payments."""
     rows = payments.select("user_id", amount.alias("amount"), "created_date")
-    busy = find_heavy_groups(rows, ["user_id"])
     if busy is None:
-        return _ordinary_statistics(rows, per_dollar)
-    ordinary = _ordinary_statistics(busy.outside(rows), per_dollar)
-    return ordinary.unionByName(_busy_statistics(busy.inside(rows), per_dollar))
+        return _slice_statistics(rows, ["user_id"], per_dollar).drop("first", "last")
+
+    # A busy payer is spread over slices, which each give a row per amount instead of a final one.
+    salted = busy.mark(rows).withColumn(SLICE, F.spark_partition_id() % F.col(SLICE_COUNT))
+    is_busy = F.col(SLICE).isNotNull()
+    busy_amount = F.when(is_busy, F.col("amount")).alias("busy_amount")
+    partial = _slice_statistics(salted, ["user_id", SLICE], per_dollar, busy_amount)
+    partial = materialise(partial, "payer-slices")
+    merged = _busy_statistics(partial.where(is_busy), per_dollar).drop("first", "last")
+    return partial.where(~is_busy).select(*merged.columns).unionByName(merged)
 
 
 def stored_payer_statistics(payments: DataFrame) -> DataFrame:
@@ -125,23 +141,25 @@ def _gap() -> Column:
     return F.abs(micros_between(F.col("previous.created_date"), F.col("created_date")))
 
 
-def _ordinary_statistics(rows: DataFrame, per_dollar: int) -> DataFrame:
-    ranked = with_unsliced_totals(rows, ["user_id"], ["amount"], {"priced": _priced(F.lit(1))})
+def _slice_statistics(
+    rows: DataFrame, keys: Sequence[str], per_dollar: int, *apart_by: Column
+) -> DataFrame:
+    ranked = with_unsliced_totals(rows, keys, ["amount"], {"priced": _priced(F.lit(1))})
     moment = F.col("created_date")
-    return _summarise(ranked, per_dollar, copies=F.lit(1), first=moment, last=moment)
+    return _summarise(ranked.groupBy(*keys, *apart_by), per_dollar, F.lit(1), moment, moment)
 
 
-def _busy_statistics(rows: DataFrame, per_dollar: int) -> DataFrame:
-    merged = rows.groupBy("user_id", "amount").agg(
-        F.count("*").alias("copies"),
-        F.min("created_date").alias("first"),
-        F.max("created_date").alias("last"),
+def _busy_statistics(slices: DataFrame, per_dollar: int) -> DataFrame:
+    merged = slices.groupBy("user_id", F.col("busy_amount").alias("amount")).agg(
+        F.sum("transaction_count").alias("copies"),
+        F.min("first").alias("first"),
+        F.max("last").alias("last"),
     )
     copies = F.col("copies")
     ranked = with_running_totals(
         materialise(merged, "busy-payers"), ["user_id"], ["amount"], {"priced": _priced(copies)}
     )
-    return _summarise(ranked, per_dollar, copies, first=F.col("first"), last=F.col("last"))
+    return _summarise(ranked.groupBy("user_id"), per_dollar, copies, F.col("first"), F.col("last"))
 
 
 def _priced(copies: Column) -> Column:
@@ -149,12 +167,14 @@ def _priced(copies: Column) -> Column:
 
 
 def _summarise(
-    ranked: DataFrame, per_dollar: int, copies: Column, first: Column, last: Column
+    ranked: GroupedData, per_dollar: int, copies: Column, first: Column, last: Column
 ) -> DataFrame:
     """Aggregate rows that each stand for ``copies`` payments of one amount."""
     count = F.sum(copies)
     span = micros_between(F.min(first), F.max(last))
-    return ranked.groupBy("user_id").agg(
+    return ranked.agg(
+        F.min(first).alias("first"),
+        F.max(last).alias("last"),
         F.max("priced_total").alias("priced_count"),
         count.alias("transaction_count"),
         mean_gap_hours(span, count).alias("mean_transaction_period"),

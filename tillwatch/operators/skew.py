@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,72 +39,94 @@ class HeavyGroups:
         slice_counts: each group's keys, and the ``SLICE_COUNT`` of tasks that should share it.
         slice_rows: about how many rows a slice gets.
         slices: how many slices there are in all.
+        sample: the sampled rows, if the groups are to be cut.
     """
 
     keys: Sequence[str]
     slice_counts: DataFrame
     slice_rows: float
     slices: int
+    sample: DataFrame | None = None
 
     def mark(self, rows: DataFrame) -> DataFrame:
         """Add ``SLICE_COUNT``, which is null for the rows of all other groups."""
         return join_bounded(rows, self.slice_counts, self.keys)
 
-    def inside(self, rows: DataFrame) -> DataFrame:
-        return join_bounded(rows, self.slice_counts, self.keys, "left_semi")
-
-    def outside(self, rows: DataFrame) -> DataFrame:
-        return join_bounded(rows, self.slice_counts, self.keys, "left_anti")
-
-    def cut(self, rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-        """Add ``SLICE``, which rises with ``order`` in heavy groups and is null in the others.
-
-        Returns:
-            All rows, and the rows of the heavy groups alone.
-        """
+    def cuts(self, order: Sequence[str]) -> Cuts:
+        """Pick evenly spaced rows of the sample, and store them so every pass sees the same."""
         position = F.struct(*self.keys, *order)
-        # As a scalar subquery the array reaches each task once, instead of riding along in rows.
-        cuts = self._choose_cuts(rows, position).scalar()
-
-        def sliced(how: str) -> DataFrame:
-            marked = join_bounded(rows, self.slice_counts, self.keys, how)
-            if_heavy = F.when(F.col(SLICE_COUNT).isNotNull(), cuts)
-            placed = with_cuts_passed(marked, SLICE, position, if_heavy, self.slices)
-            return placed.drop(SLICE_COUNT)
-
-        return sliced("left"), sliced("inner")
-
-    def _choose_cuts(self, rows: DataFrame, position: Column) -> DataFrame:
-        """Pick evenly spaced positions per group, and store them so every pass sees the same."""
-        positions = rows.select(*self.keys, position.alias("_position"))
-        sample = self.mark(positions.sample(_sample_rate(self.slice_rows), _SAMPLE_SEED))
+        sample = self.mark(self.sample.select(*self.keys, position.alias("_position")))
         progress = F.percent_rank().over(Window.partitionBy(*self.keys).orderBy("_position"))
         cuts = (
             sample.where(F.col(SLICE_COUNT).isNotNull())
             .withColumn(SLICE, F.floor(progress * F.col(SLICE_COUNT)))
-            .where(F.col(SLICE).between(1, F.col(SLICE_COUNT) - 1))
+            .where(F.col(SLICE) < F.col(SLICE_COUNT) - 1)
             .groupBy(*self.keys, SLICE)
-            .agg(F.min("_position").alias("_cut"))
+            .agg(F.max("_position").alias("_cut"))
             .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
         )
-        return materialise(cuts, "cuts")
+        # As a scalar subquery the array reaches each task once, instead of riding along in rows.
+        return Cuts(self, position, materialise(cuts, "cuts").scalar())
 
 
-def find_heavy_groups(rows: DataFrame, keys: Sequence[str]) -> HeavyGroups | None:
+@dataclass(frozen=True)
+class Cuts:
+    """Where heavy groups are cut. Each cut is the ``position`` of the last row of a slice."""
+
+    groups: HeavyGroups
+    position: Column
+    positions: Column
+
+    def apply(self, rows: DataFrame, only_heavy: bool = False) -> DataFrame:
+        """Add ``SLICE``, which rises with the position in heavy groups and is null in others."""
+        how = "inner" if only_heavy else "left"
+        marked = join_bounded(rows, self.groups.slice_counts, self.groups.keys, how)
+        if_heavy = F.when(F.col(SLICE_COUNT).isNotNull(), self.positions)
+        placed = with_cuts_passed(marked, SLICE, self.position, if_heavy, self.groups.slices)
+        return placed.drop(SLICE_COUNT)
+
+    def before_slice(self) -> Column:
+        """Return the position of the group's last row before ``SLICE``, or null if it has none."""
+        cut = F.get(self.positions, F.col(SLICE) - 1)
+        keys = self.groups.keys
+        return F.when(F.struct(*[cut[key].alias(key) for key in keys]) == F.struct(*keys), cut)
+
+
+def find_heavy_groups(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()
+) -> HeavyGroups | None:
     """Find the groups that exceed ``spark.tillwatch.sliceRows``, or None if there are none.
 
-    This scans the key columns once. If more than ``MAX_SLICES`` groups qualify, the largest are
-    taken. Each other one then holds under 1/``MAX_SLICES`` of the table, and is processed whole.
+    This scans the rows once. If more than ``MAX_SLICES`` groups qualify, the largest are taken.
+    Each other one then holds under 1/``MAX_SLICES`` of the table, and is processed whole.
+
+    Args:
+        order: the columns by which groups are to be cut. The sample is then stored with them, so
+            that choosing the cuts takes no further scan.
     """
     if not keys:
         raise ValueError("Groups need at least one key column")
     spark = rows.sparkSession
-    least_rows = SLICE_ROWS.value(spark)
-    if estimated_bytes(rows) <= least_rows * _LEAST_BYTES_PER_ROW:
+    if estimated_bytes(rows) <= SLICE_ROWS.value(spark) * _LEAST_BYTES_PER_ROW:
         return None
-    rate = _sample_rate(least_rows)
-    sizes = rows.select(*keys).sample(rate, _SAMPLE_SEED).groupBy(*keys)
-    sizes = sizes.agg(F.ceil(F.count("*") / rate).alias("_rows"))
+    sample = rows.select(*keys, *order).sample(_sample_rate(spark), _SAMPLE_SEED)
+    if order:
+        sample = materialise(sample, "sample")
+    heavy = heavy_groups_of(sample.groupBy(*keys).agg(F.count("*").alias("frequency")))
+    return heavy and replace(heavy, sample=sample)
+
+
+def is_sampled(spark: SparkSession) -> Column:
+    """Pick rows for ``heavy_groups_of``, in a pass that is made for another purpose anyway."""
+    return F.rand(_SAMPLE_SEED) < _sample_rate(spark)
+
+
+def heavy_groups_of(sample_counts: DataFrame) -> HeavyGroups | None:
+    """Find the heavy groups, given each group's keys and its ``frequency`` among sampled rows."""
+    spark, keys = sample_counts.sparkSession, sample_counts.columns[:-1]
+    least_rows = SLICE_ROWS.value(spark)
+    estimate = F.ceil(F.col("frequency") / _sample_rate(spark))
+    sizes = sample_counts.select(*keys, estimate.alias("_rows"))
     largest = sizes.where(F.col("_rows") > least_rows).orderBy(F.desc("_rows")).take(MAX_SLICES)
     if not largest:
         return None
@@ -131,7 +153,7 @@ def join_bounded(
 def with_cuts_passed(
     rows: DataFrame, name: str, value: Column, cuts: Column, most_cuts: int
 ) -> DataFrame:
-    """Add ``name``: how many entries of the sorted array ``cuts`` are at most ``value``.
+    """Add ``name``: how many entries of the sorted array ``cuts`` are below ``value``.
 
     This is a binary search, unrolled into one projection per step. It gives null without cuts.
     Do not filter on the result: Spark would push the filter down and inline all steps into it.
@@ -140,10 +162,10 @@ def with_cuts_passed(
     rows = rows.withColumn(name, F.when(cuts.isNotNull(), 0))
     for bit in reversed(range(most_cuts.bit_length())):
         step = 1 << bit
-        reached = F.get(cuts, passed + (step - 1)) <= value
+        reached = F.get(cuts, passed + (step - 1)) < value
         rows = rows.withColumn(name, passed + F.when(reached, step).otherwise(0))
     return rows
 
 
-def _sample_rate(slice_rows: float) -> float:
-    return min(1.0, _SAMPLES_PER_SLICE / slice_rows)
+def _sample_rate(spark: SparkSession) -> float:
+    return min(1.0, _SAMPLES_PER_SLICE / SLICE_ROWS.value(spark))

@@ -46,7 +46,12 @@ class Vocabulary:
         columns: Sequence[str] = CATEGORY_COLUMNS,
         min_share: float = MIN_SHARE,
     ) -> Vocabulary:
-        kept = frequent_values(payments, columns, min_share).select(*Category._fields)
+        return cls.from_counts(value_counts(payments, columns), min_share)
+
+    @classmethod
+    def from_counts(cls, counts: DataFrame, min_share: float = MIN_SHARE) -> Vocabulary:
+        """Choose from the ``value_counts`` of the payments."""
+        kept = _frequent_among(counts, min_share).select(*Category._fields)
         return cls(tuple(sorted(Category(*row) for row in kept.collect())))
 
     @classmethod
@@ -90,9 +95,12 @@ def frequent_values(
 
     Nulls are not entries. ``value_no`` numbers a column's kept values from 0 in code point order.
     """
+    return _frequent_among(value_counts(payments, columns), min_share)
+
+
+def _frequent_among(counts: DataFrame, min_share: float) -> DataFrame:
     if not 0 < min_share < 1:
         raise ValueError(f"min_share must lie between 0 and 1, but is {min_share}")
-    counts = value_counts(payments, columns)
     entries = counts.groupBy("column_name").agg(F.sum("frequency").alias("entries"))
     in_value_order = Window.partitionBy("column_name").orderBy("value")
     return (

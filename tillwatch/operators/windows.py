@@ -29,11 +29,12 @@ def with_running_totals(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], amounts: Mapping[str, Column]
 ) -> DataFrame:
     """Add ``<name>_so_far`` (this row included) and ``<name>_total`` for each non-null amount."""
-    heavy = find_heavy_groups(rows, keys)
+    heavy = find_heavy_groups(rows, keys, order)
     if heavy is None:
         return with_unsliced_totals(rows, keys, order, amounts)
 
-    sliced, heavy_rows = heavy.cut(rows, order)
+    cuts = heavy.cuts(order)
+    sliced, heavy_rows = cuts.apply(rows), cuts.apply(rows, only_heavy=True)
     slice_sums = heavy_rows.groupBy(*keys, SLICE).agg(
         *[F.sum(amount).alias(name) for name, amount in amounts.items()]
     )
@@ -84,23 +85,15 @@ def with_previous(
     It is null for a group's first row. ``order`` must tell the rows of a group apart.
     """
     columns = [*order, *carry]
-    heavy = find_heavy_groups(rows, keys)
+    heavy = find_heavy_groups(rows, keys, columns)
     if heavy is None:
         return rows.withColumn("previous", _row_before(columns, keys, order))
 
-    sliced, heavy_rows = heavy.cut(rows, order)
-    from_slice_before = F.lag("_last").over(Window.partitionBy(*keys).orderBy(SLICE))
-    handovers = (
-        heavy_rows.groupBy(*keys, SLICE)
-        .agg(F.max(F.struct(*columns)).alias("_last"))
-        .select(*keys, SLICE, from_slice_before.alias("_handed_over"))
-    )
-    within = sliced.withColumn("previous", _row_before(columns, [*keys, SLICE], order))
-    return (
-        join_bounded(within, handovers, [*keys, SLICE])
-        .withColumn("previous", F.coalesce("previous", "_handed_over"))
-        .drop(SLICE, "_handed_over")
-    )
+    # The row before a slice is the cut itself, so no further pass has to look for it.
+    cuts = heavy.cuts(columns)
+    handed_over = cuts.before_slice().dropFields(*keys)
+    previous = F.coalesce(_row_before(columns, [*keys, SLICE], order), handed_over)
+    return cuts.apply(rows).withColumn("previous", previous).drop(SLICE)
 
 
 def _row_before(columns: Sequence[str], keys: Sequence[str], order: Sequence[str]) -> Column:
