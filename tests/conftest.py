@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from tests import awkward_data
 from tillwatch.runtime.session import build_session
-from tillwatch.runtime.settings import SLICE_ROWS
+from tillwatch.runtime.settings import BUCKET_BYTES, SLICE_ROWS
 
 
 @pytest.fixture(scope="session")
@@ -35,9 +35,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def cramped(spark: SparkSession) -> SparkSession:
-    """A session that treats small data as huge: groups are sliced and no lookup is broadcast."""
+    """A session that treats small data as huge: it slices, partitions and never broadcasts."""
     session = spark.newSession()
     session.conf.set(SLICE_ROWS.key, 25)
+    session.conf.set(BUCKET_BYTES.key, 3000)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     return session
 

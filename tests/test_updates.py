@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+from random import Random
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.failures import stop_before_commit
-from tests.rows import message, payment, table, user
+from tests.meters import rows_read
+from tests.rows import message, payment, table, user, uuid
 from tillwatch.functions.money import stored_cents
 from tillwatch.jobs.patrol import lock_users
 from tillwatch.jobs.updates import USER_STATISTICS, apply_feed, build_user_statistics
+from tillwatch.operators.profiles import STATISTICS, stored_payer_statistics
 from tillwatch.plans import updates_sql
 from tillwatch.runtime.frames import small_frame
+from tillwatch.runtime.settings import BUCKET_BYTES
 from tillwatch.schema import PAYMENT_FEED, PAYMENTS, USERS
 from tillwatch.sources.store import Store
 
@@ -48,6 +53,52 @@ def test_a_moved_payment_leaves_its_former_owner_even_after_a_stop(spark, store,
     assert_same_rows(store.read(USER_STATISTICS), expected)
 
 
+@pytest.fixture(scope="module")
+def large_store(spark, tmp_path_factory):
+    """A store whose payments are large for its session, after the merge that partitions them."""
+    session = spark.newSession()
+    session.conf.set(BUCKET_BYTES.key, 50_000)
+    store = Store(session, str(tmp_path_factory.mktemp("large") / "store"))
+    chance = Random(1)
+    stored = [
+        payment(id=uuid(n), user_id=uuid(n % 1000), merchant_category=chance.randbytes(50).hex())
+        for n in range(20_000)
+    ]
+    store.table("payments").replace(table(session, PAYMENTS, stored))
+    build_user_statistics(session, store.location)
+    merge(store, message(1, id=uuid(1), user_id=uuid(2)))
+    return store
+
+
+def merge(store: Store, *messages: dict) -> None:
+    apply_feed(store.spark, store.location, table(store.spark, PAYMENT_FEED, messages))
+
+
+def assert_owner_and_statistics(store: Store, payment_id: str, owner: str) -> None:
+    payments = store.read("payments")
+    assert_same_rows(payments.where(F.col("id") == payment_id).select("user_id"), [(owner,)])
+    rebuilt = stored_payer_statistics(payments).select("user_id", *STATISTICS)
+    assert_same_rows(store.read(USER_STATISTICS).drop("refreshed"), rebuilt)
+
+
+def test_one_message_reads_under_a_tenth_of_the_payments(large_store):
+    with rows_read(large_store.spark, "store/payments/data") as payments:
+        with rows_read(large_store.spark, "store/payments/owners") as owners:
+            merge(large_store, message(2, id=uuid(1), user_id=uuid(3)))
+    assert 0 < payments.value < 2000 and 0 < owners.value < 2000
+    assert_owner_and_statistics(large_store, uuid(1), uuid(3))
+
+
+def test_owners_are_found_after_a_stop_and_after_an_append(large_store):
+    with stop_before_commit("payments/owners"):
+        merge(large_store, message(3, id=uuid(10), user_id=uuid(11)))
+    appended = table(large_store.spark, PAYMENTS, [payment(id="appended", user_id=uuid(20))])
+    large_store.table("payments").append(appended)
+    merge(large_store, message(4, id=uuid(10), user_id=uuid(12)), message(5, id="appended"))
+    assert large_store.read("payments").count() == 20_001
+    assert_owner_and_statistics(large_store, uuid(10), uuid(12))
+
+
 def test_locks_change_only_the_state_and_only_once(spark, store):
     accounts = [user(id="to lock"), user(id="locked", state="LOCKED"), user(id="left alone")]
     users = table(spark, USERS, accounts)

@@ -11,11 +11,14 @@ from tillwatch.operators.profiles import STATISTICS, stored_payer_statistics
 from tillwatch.operators.versions import newest_payments, overlay, with_message_no
 from tillwatch.runtime.scratch import materialise, scratch_scope
 from tillwatch.schema import PAYMENTS
+from tillwatch.sources.buckets import Buckets
 from tillwatch.sources.store import Store
 from tillwatch.sources.table import StoredTable
 
 USER_STATISTICS = "user_statistics"
 
+_OWNER_COLUMNS = ("id", "user_id", "message_no")
+
 # Is given the ``user_id`` of everybody a merge concerns, and all their payments after the merge.
 Refresh = Callable[[DataFrame, DataFrame], None]
 
@@ -26,6 +29,9 @@ def merge_feed(payments: StoredTable, feed: DataFrame, refresh: Refresh | None =
     Each row keeps the ``message_no`` that it came from, and only a higher one replaces it. So the
     feed may be applied at once, in pieces of any order, or twice.
 
+    The first merge into a large table partitions it by user, and sets up a narrow table of owners
+    beside it that is partitioned by ``id``. From then on a merge reads only the buckets it touches.
+
     Args:
         payments: a table with ``id``, ``user_id`` and any of the other payment columns.
         refresh: updates a per-user table. It runs before the payments are committed, while a
@@ -33,15 +39,21 @@ def merge_feed(payments: StoredTable, feed: DataFrame, refresh: Refresh | None =
             next run finds the same changes and repeats it.
     """
     with scratch_scope(payments.spark):
-        changes = materialise(_unapplied(payments, feed), "changes")
+        owners = _owners_of(payments)
+        changes = materialise(_unapplied(payments, owners or payments, feed), "changes")
         if changes.isEmpty():
             return
         versions = changes.drop("former_owner")
         if refresh is not None:
-            owners = changes.select(F.explode(F.array("user_id", "former_owner")).alias("user_id"))
-            concerned = materialise(owners.dropna().distinct(), "concerned-users")
+            both = changes.select(F.explode(F.array("user_id", "former_owner")).alias("user_id"))
+            concerned = materialise(both.dropna().distinct(), "concerned-users")
             refresh(concerned, overlay(payments.read_groups(concerned), versions, "id"))
-        payments.upsert(versions, ["id"])
+        if owners is None:
+            payments.upsert(versions, ["id"])
+            return
+        vacated = changes.select("id", F.col("former_owner").alias("user_id")).dropna()
+        payments.upsert(versions, ["id", "user_id"], delete=vacated)
+        owners.upsert(versions.select(*_OWNER_COLUMNS), ["id"], batch_id=payments.version)
 
 
 def build_user_statistics(spark: SparkSession, store_location: str) -> None:
@@ -67,11 +79,28 @@ def apply_feed(spark: SparkSession, store_location: str, feed: DataFrame) -> Non
     merge_feed(store.writable(PAYMENTS), feed, refresh if statistics.exists() else None)
 
 
-def _unapplied(payments: StoredTable, feed: DataFrame) -> DataFrame:
+def _owners_of(payments: StoredTable) -> StoredTable | None:
+    """Return the current table of owners, or None if the payments are too few to need one.
+
+    It notes the version of the payments that it describes. After a stop between the two commits,
+    or a load or an append, that no longer matches and it is built anew.
+    """
+    buckets = payments.partition_by("user_id")
+    if buckets.count == 1:
+        return None
+    owners = StoredTable(payments.spark, f"{payments.location}/owners")
+    if owners.last_batch != payments.version:
+        rows = with_message_no(payments.read()).select(*_OWNER_COLUMNS)
+        owners.replace(rows, Buckets("id", buckets.count), batch_id=payments.version)
+    return owners
+
+
+def _unapplied(payments: StoredTable, owners: StoredTable, feed: DataFrame) -> DataFrame:
     """Return the feed's versions that are newer than the stored ones, with the ``former_owner``."""
-    stored = with_message_no(payments.read_keys(feed.select("id").distinct()))
-    newest = newest_payments(feed, stored.drop("id", "message_no").columns)
-    stored = stored.select("id", "user_id", "message_no").toDF("id", "former_owner", "applied")
+    kept_columns = [name for name in payments.column_names if name not in ("id", "message_no")]
+    newest = newest_payments(feed, kept_columns)
+    stored = with_message_no(owners.read_keys(feed.select("id").distinct()))
+    stored = stored.select(*_OWNER_COLUMNS).toDF("id", "former_owner", "applied")
     is_newer = F.col("applied").isNull() | (F.col("message_no") > F.col("applied"))
     return newest.join(stored, "id", "left").where(is_newer).drop("applied")
 

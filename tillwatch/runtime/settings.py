@@ -19,6 +19,9 @@ class Setting:
 # A group with more rows than this is split over several tasks.
 SLICE_ROWS = Setting("spark.tillwatch.sliceRows", 25_000)
 
+# Tables that are looked up by key are partitioned into buckets of about this size.
+BUCKET_BYTES = Setting("spark.tillwatch.bucketBytes", 32 << 20)
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """Return the number of tasks that the session uses after a shuffle."""

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import posixpath
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -36,9 +37,21 @@ class CommitLog:
     location: str
 
     def latest(self) -> dict[str, Any] | None:
-        """Return the newest commit, or None if there is none."""
-        path = files.last_match(self.spark, posixpath.join(self._commits, "*.json"))
-        return json.loads(files.read_text(self.spark, path)) if path else None
+        """Return the newest commit, or None if there is none.
+
+        Numbers have no gaps, so a few probes find it however many commits a stream has made.
+        """
+
+        def is_missing(version: int) -> bool:
+            return not files.exists(self.spark, self._commit_path(version))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        version = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+        if not version:
+            return None
+        return json.loads(files.read_text(self.spark, self._commit_path(version)))
 
     def commit(self, entry: dict[str, Any]) -> None:
         """Publish ``entry`` under its ``version``.
@@ -46,7 +59,7 @@ class CommitLog:
         Raises:
             FileExistsError: another writer has taken that version in the meantime.
         """
-        path = posixpath.join(self._commits, f"{entry['version']:010d}.json")
+        path = self._commit_path(entry["version"])
         files.create_text(self.spark, path, json.dumps(entry, indent=1))
 
     def new_folder(self) -> str:
@@ -57,9 +70,8 @@ class CommitLog:
         """Return the path of a data folder; a path outside the location is returned as it is."""
         return posixpath.join(self.location, folder) if folder.startswith(_DATA) else folder
 
-    @property
-    def _commits(self) -> str:
-        return posixpath.join(self.location, "_commits")
+    def _commit_path(self, version: int) -> str:
+        return posixpath.join(self.location, "_commits", f"{version:010d}.json")
 
 
 @contextmanager

@@ -1,23 +1,34 @@
-"""The feature store: features, labels and vocabulary, always published as one matching set."""
+"""The feature store: features, labels and vocabulary, always published as one matching set.
+
+Features and labels are partitioned alike by a hash of ``user_id``, so looking up a user reads one
+bucket of each.
+"""
 
 from __future__ import annotations
 
+import json
 from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillwatch.operators.features import LABEL_SCHEMA, FeatureTable, feature_schema
 from tillwatch.operators.joins import one_to_one_join
 from tillwatch.operators.vocabulary import Vocabulary
+from tillwatch.runtime import files
 from tillwatch.runtime.threads import run_concurrently
+from tillwatch.sources.buckets import Buckets, scan
 from tillwatch.sources.commits import published_folder, publishing
 from tillwatch.sources.feature_csv import read_feature_csv, write_feature_csv
 
 # One id, several ids, a table with a ``user_id`` column, or None for everybody.
 UserIds = str | Collection[str] | DataFrame | None
 
+_LAYOUT = "buckets.json"
+_TYPICAL_BYTES_PER_USER = 100
+
 
 class FeatureStore:
     """The set that was current when this object was made, whatever is published afterwards.
@@ -30,6 +41,9 @@ class FeatureStore:
         self.spark = spark
         self.folder = published_folder(spark, location)
         self.vocabulary = Vocabulary.load(spark, self.folder)
+        layout = f"{self.folder}/{_LAYOUT}"
+        has_layout = files.exists(spark, layout)
+        self.buckets = Buckets(*json.loads(files.read_text(spark, layout)) if has_layout else ())
 
     @classmethod
     def write(cls, table: FeatureTable, location: str, export_csv: bool = False) -> FeatureStore:
@@ -39,12 +53,14 @@ class FeatureStore:
             ValueError: a ``user_id`` is null or repeated. The store is left as it was.
         """
         spark = table.rows.sparkSession
-        _require_unique_users(table.rows)
+        size = _count_unique_users(table.rows) * _TYPICAL_BYTES_PER_USER
+        buckets = Buckets.for_size(spark, "user_id", size)
         with publishing(spark, location) as folder:
             table.vocabulary.save(spark, folder)
+            files.create_text(spark, f"{folder}/{_LAYOUT}", json.dumps(buckets))
             writes = [
-                partial(_write_by_user, table.to_columns(), f"{folder}/features"),
-                partial(_write_by_user, table.labels(), f"{folder}/labels"),
+                partial(buckets.write, table.to_columns(), f"{folder}/features"),
+                partial(buckets.write, table.labels(), f"{folder}/labels"),
             ]
             if export_csv:
                 writes.append(partial(write_feature_csv, table, folder))
@@ -53,13 +69,11 @@ class FeatureStore:
 
     def features(self, user_ids: UserIds = None) -> DataFrame:
         """Return ``user_id`` and one column per feature. Ids that are not stored give no row."""
-        reader = self.spark.read.schema(feature_schema(self.vocabulary))
-        return _of_users(reader.parquet(f"{self.folder}/features"), user_ids)
+        return self._read("features", feature_schema(self.vocabulary), user_ids)
 
     def labels(self, user_ids: UserIds = None) -> DataFrame:
         """Return ``user_id`` and ``label``, which is null where the class is unknown."""
-        reader = self.spark.read.schema(LABEL_SCHEMA)
-        return _of_users(reader.parquet(f"{self.folder}/labels"), user_ids)
+        return self._read("labels", LABEL_SCHEMA, user_ids)
 
     def read(self, user_ids: UserIds = None) -> FeatureTable:
         """Return features and labels side by side."""
@@ -70,23 +84,21 @@ class FeatureStore:
         """Return the same from the CSV export."""
         return read_feature_csv(self.spark, self.folder, self.vocabulary)
 
+    def _read(self, name: str, schema: StructType | str, user_ids: UserIds) -> DataFrame:
+        read = partial(scan, self.spark, [f"{self.folder}/{name}"], schema)
+        if user_ids is None:
+            return read()
+        if isinstance(user_ids, DataFrame):
+            ids = user_ids.select("user_id").distinct()
+            return one_to_one_join(read(self.buckets.holding(ids)), ids, "user_id", "left_semi")
+        wanted = [user_ids] if isinstance(user_ids, str) else list(user_ids)
+        return read(self.buckets.holding(wanted)).where(F.col("user_id").isin(wanted))
 
-def _require_unique_users(rows: DataFrame) -> None:
+
+def _count_unique_users(rows: DataFrame) -> int:
+    is_offender = F.col("user_id").isNull() | (F.col("count") > 1)
     counts = rows.groupBy("user_id").count()
-    offenders = counts.where(F.col("user_id").isNull() | (F.col("count") > 1))
-    if found := offenders.count():
+    users, found = counts.agg(F.count("*"), F.count_if(is_offender)).first()
+    if found:
         raise ValueError(f"Refusing to store features: {found} user ids are null or repeated")
-
-
-def _write_by_user(rows: DataFrame, path: str) -> None:
-    """Sort each file by user, so that Parquet's statistics lead a lookup to a single page of it."""
-    rows.sortWithinPartitions("user_id").write.parquet(path)
-
-
-def _of_users(rows: DataFrame, user_ids: UserIds) -> DataFrame:
-    if user_ids is None:
-        return rows
-    if isinstance(user_ids, DataFrame):
-        return one_to_one_join(rows, user_ids.select("user_id").distinct(), "user_id", "left_semi")
-    wanted = [user_ids] if isinstance(user_ids, str) else list(user_ids)
-    return rows.where(F.col("user_id").isin(wanted))
+    return users

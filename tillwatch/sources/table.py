@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import dataclasses
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from tillwatch.operators.joins import lookup_join, one_to_one_join
 from tillwatch.runtime import files
-from tillwatch.runtime.frames import small_frame
+from tillwatch.sources.buckets import Buckets, scan
 from tillwatch.sources.commits import CommitLog
 
 _VERSION = "_version"
@@ -35,6 +36,8 @@ class _State:
     updates: Sequence[str] = ()
     key: Sequence[str] = ()
     last_batch: int = -1
+    buckets: Sequence[str | int] = ()
+    sizes: dict[str, int] = dataclasses.field(default_factory=dict)
 
     def has_batch(self, batch_id: int | None) -> bool:
         """Spark only ever replays the last batch. An earlier number is another stream's."""
@@ -50,7 +53,8 @@ class StoredTable:
     """A table at a location of its own. A stop at any point leaves it wholly old or wholly new.
 
     An update writes only the changed rows, so its cost does not grow with the table. Reads let
-    them take the place of older rows with the same key.
+    them take the place of older rows with the same key. After ``partition_by``, a lookup by that
+    column reads only the buckets that it needs.
 
     The ``batch_id`` of a streaming micro-batch can be committed together with its rows. A batch
     that Spark replays after a restart is then recognised and not written again.
@@ -66,6 +70,15 @@ class StoredTable:
         """The number of commits so far."""
         return self._state().version
 
+    @property
+    def last_batch(self) -> int:
+        return self._state().last_batch
+
+    @property
+    def column_names(self) -> list[str]:
+        schema = self._state().schema
+        return StructType.fromJson(schema).names if schema else []
+
     def exists(self) -> bool:
         return self.version > 0
 
@@ -84,11 +97,12 @@ class StoredTable:
 
     def read_keys(self, keys: DataFrame) -> DataFrame:
         """Return the rows with the given distinct keys."""
-        return self._read(lambda rows: one_to_one_join(rows, keys, keys.columns, "left_semi"))
+        return self._read(lambda rows: one_to_one_join(rows, keys, keys.columns, "left_semi"), keys)
 
     def read_groups(self, groups: DataFrame) -> DataFrame:
         """Return the rows with the given distinct values in some other columns."""
-        return self._read(lambda rows: lookup_join(rows, groups, groups.columns, "left_semi"))
+        select = partial(lookup_join, lookup=groups, on=groups.columns, how="left_semi")
+        return self._read(select, groups)
 
     def create(self, schema: StructType, from_parquet: str | None = None) -> None:
         """Start the table afresh: empty, or with the rows of existing Parquet data.
@@ -96,16 +110,32 @@ class StoredTable:
         That data is neither copied nor ever changed. Columns that it lacks are null.
         """
         base = [files.absolute(self.spark, from_parquet)] if from_parquet else []
-        self._commit(self._state(), schema=schema.jsonValue(), base=base, updates=[])
+        self._commit(self._state(), schema=schema.jsonValue(), base=base, updates=[], buckets=())
 
     def create_if_missing(self, schema: StructType | str) -> None:
         if not self.exists():
             self.create(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(
+        self, rows: DataFrame, buckets: Buckets = Buckets(), batch_id: int | None = None
+    ) -> None:
         """Make ``rows`` the table's whole content."""
+        state = dataclasses.replace(self._state(), buckets=tuple(buckets), updates=[])
+        base = [self._write(rows, state)]
+        self._commit(state, batch_id, schema=rows.schema.jsonValue(), base=base)
+
+    def partition_by(self, column: str) -> Buckets:
+        """Rewrite the table into buckets, unless it has about the right number of them already.
+
+        Later updates must have ``column`` in their key, so that a row stays in its bucket.
+        """
         state = self._state()
-        self._commit(state, schema=rows.schema.jsonValue(), base=[self._write(rows)], updates=[])
+        present = Buckets(*state.buckets) if column in state.buckets else Buckets(column)
+        wanted = Buckets.for_size(self.spark, column, self._bytes(state, state.base))
+        if wanted.count <= 2 * present.count:
+            return present
+        self.replace(self.read(), wanted)
+        return wanted
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add rows, creating the table if need be. The caller sees to it that keys are new."""
@@ -116,7 +146,7 @@ class StoredTable:
             self.upsert(rows, state.key, batch_id=batch_id)
             return
         schema = _widened(state, rows.schema)
-        self._commit(state, batch_id, schema=schema, base=[*state.base, self._write(rows)])
+        self._commit(state, batch_id, schema=schema, base=[*state.base, self._write(rows, state)])
         self._tidy_appends()
 
     def upsert(
@@ -143,75 +173,81 @@ class StoredTable:
         edits = rows.withColumn(_DELETED, F.lit(False))
         if delete is not None:
             edits = edits.join(delete.select(*key), list(key), "full").fillna({_DELETED: True})
-        folder = self._write(edits.withColumn(_VERSION, F.lit(state.version + 1)))
+        folder = self._write(edits.withColumn(_VERSION, F.lit(state.version + 1)), state)
         self._commit(state, batch_id, schema=schema, updates=[*state.updates, folder], key=key)
         self._tidy_updates()
 
     def compact(self) -> None:
         """Rewrite the table into one folder, with all updates folded in."""
-        self.replace(self.read())
+        self.replace(self.read(), Buckets(*self._state().buckets))
 
     def folders(self) -> list[str]:
         """List the folders that the current version needs. Older ones may be cleared away."""
         state = self._state()
         return [self._log.path_of(folder) for folder in (*state.base, *state.updates)]
 
-    def _read(self, select: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def _read(
+        self, select: Callable[[DataFrame], DataFrame], wanted: DataFrame | None = None
+    ) -> DataFrame:
         """Select rows right at the scan, so that only they need to be compared with the updates."""
         state = self._state()
         if state.schema is None:
             raise FileNotFoundError(f"There is no table at {self.location}")
         schema = StructType.fromJson(state.schema)
-        base = self._scan(state.base, schema)
+        only = None if wanted is None else Buckets(*state.buckets).holding(wanted)
+        base = self._scan(state, state.base, schema, only)
         if not state.updates:
             return select(base).select(*schema.names)
         base = base.withColumns({_VERSION: F.lit(0), _DELETED: F.lit(False)})
-        versions = select(base.unionByName(self._scan_updates(state)))
-        current = self._without_superseded(versions, state).where(~F.col(_DELETED))
-        return current.select(*schema.names)
+        updates = self._scan(state, state.updates, _update_schema(state), only)
+        current = _without_superseded(select(base.unionByName(updates)), updates, state.key)
+        return current.where(~F.col(_DELETED)).select(*schema.names)
 
     def _tidy_appends(self) -> None:
-        """Join the recent folders. An older one is only rewritten when it would double in size."""
         state = self._state()
-        if len(state.base) <= _MAX_FOLDERS:
-            return
-        sizes = [self._bytes([folder]) for folder in state.base]
-        outgrown = (at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :]))
-        first = next(outgrown, len(sizes) - 2)
-        joined = self._write(self._scan(state.base[first:], StructType.fromJson(state.schema)))
-        self._commit(state, base=[*state.base[:first], joined])
+        if len(state.base) > _MAX_FOLDERS:
+            schema = StructType.fromJson(state.schema)
+            self._commit(state, base=self._join_recent(state, state.base, schema))
 
     def _tidy_updates(self) -> None:
         """Keep reads cheap by bounding the size and the number of update folders."""
         state = self._state()
-        if self._bytes(state.updates) > _MAX_UPDATE_SHARE * self._bytes(state.base):
+        if self._bytes(state, state.updates) > _MAX_UPDATE_SHARE * self._bytes(state, state.base):
             self.compact()
         elif len(state.updates) > _MAX_FOLDERS:
-            newest = self._without_superseded(self._scan_updates(state), state)
-            self._commit(state, updates=[self._write(newest)])
+            joined = self._join_recent(state, state.updates, _update_schema(state))
+            self._commit(state, updates=joined)
 
-    def _without_superseded(self, rows: DataFrame, state: _State) -> DataFrame:
-        renamed = {column: f"_update_{column}" for column in (*state.key, _VERSION)}
-        updates = self._scan_updates(state).select(*renamed).withColumnsRenamed(renamed)
-        same_key = [F.col(column) == F.col(renamed[column]) for column in state.key]
-        is_newer = F.col(renamed[_VERSION]) > F.col(_VERSION)
-        return rows.join(updates, [*same_key, is_newer], "left_anti")
-
-    def _scan_updates(self, state: _State) -> DataFrame:
-        schema = StructType.fromJson(state.schema).add(_VERSION, "integer").add(_DELETED, "boolean")
-        return self._scan(state.updates, schema)
-
-    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        if not folders:
-            return small_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*map(self._log.path_of, folders))
-
-    def _bytes(self, folders: Sequence[str]) -> int:
-        return sum(files.total_bytes(self.spark, self._log.path_of(name)) for name in folders)
+    def _join_recent(self, state: _State, folders: Sequence[str], schema: StructType) -> list[str]:
+        """Join the recent folders. An older one is only rewritten when it would double in size."""
+        sizes = [self._bytes(state, [folder]) for folder in folders]
+        outgrown = (at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :]))
+        first = min(next(outgrown, len(sizes)), len(sizes) - 2)
+        return [*folders[:first], self._write(self._scan(state, folders[first:], schema), state)]
 
-    def _write(self, rows: DataFrame) -> str:
+    def _scan(
+        self,
+        state: _State,
+        folders: Sequence[str],
+        schema: StructType,
+        only: Collection[int] | None = None,
+    ) -> DataFrame:
+        paths = [self._log.path_of(folder) for folder in folders]
+        if paths and Buckets(*state.buckets).count == 1:
+            # Delivered data may have partition columns of its own, which Spark must discover.
+            return self.spark.read.schema(schema).parquet(*paths)
+        return scan(self.spark, paths, schema, only)
+
+    def _bytes(self, state: _State, folders: Sequence[str]) -> int:
+        """Commits remember sizes, since measuring a folder means listing all its files."""
+        return sum(
+            state.sizes.get(name) or files.total_bytes(self.spark, self._log.path_of(name))
+            for name in folders
+        )
+
+    def _write(self, rows: DataFrame, state: _State) -> str:
         folder = self._log.new_folder()
-        rows.write.parquet(self._log.path_of(folder))
+        Buckets(*state.buckets).write(rows, self._log.path_of(folder))
         return folder
 
     def _state(self) -> _State:
@@ -221,7 +257,21 @@ class StoredTable:
         if batch_id is not None:
             changes["last_batch"] = batch_id
         following = dataclasses.replace(state, version=state.version + 1, **changes)
-        self._log.commit(dataclasses.asdict(following))
+        folders = (*following.base, *following.updates)
+        sizes = {folder: self._bytes(state, [folder]) for folder in folders}
+        self._log.commit(dataclasses.asdict(following) | {"sizes": sizes})
+
+
+def _update_schema(state: _State) -> StructType:
+    return StructType.fromJson(state.schema).add(_VERSION, "integer").add(_DELETED, "boolean")
+
+
+def _without_superseded(rows: DataFrame, updates: DataFrame, key: Sequence[str]) -> DataFrame:
+    renamed = {column: f"_update_{column}" for column in (*key, _VERSION)}
+    same_key = [F.col(column) == F.col(renamed[column]) for column in key]
+    is_newer = F.col(renamed[_VERSION]) > F.col(_VERSION)
+    versions = updates.select(*renamed).withColumnsRenamed(renamed)
+    return rows.join(versions, [*same_key, is_newer], "left_anti")
 
 
 def _widened(state: _State, incoming: StructType) -> dict[str, Any]:
