@@ -9,20 +9,27 @@ from dataclasses import astuple, replace
 from statistics import fmean, stdev
 
 import pytest
+from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, connect, roc_auc
+from tests.meters import rows_read
 from tillwatch.jobs import patrol as patrol_job
 from tillwatch.jobs import training as training_job
-from tillwatch.jobs.features import build_feature_store
-from tillwatch.ml import assessment
-from tillwatch.ml.model import BALANCED, ClassSizes, FraudModel, TreeSettings
+from tillwatch.jobs.features import build_feature_store, compute_features
+from tillwatch.ml import assessment, classifiers
+from tillwatch.ml.model import BALANCED, ClassSizes, Examples, FraudModel, TreeSettings
+from tillwatch.ml.sampling import hold_out
 from tillwatch.ml.tuning import QUICK_SEARCH, Grid, Search, tune
 from tillwatch.operators.decisions import Costs
+from tillwatch.operators.features import PROFILE_FEATURES, FeatureTable, feature_names
 from tillwatch.operators.metrics import METRICS
+from tillwatch.operators.vocabulary import Vocabulary
 from tillwatch.plans import features_sql, loading, loading_sql, streams, training, updates_sql
+from tillwatch.runtime.settings import BUCKET_BYTES
 from tillwatch.sources.feature_store import FeatureStore
+from tillwatch.sources.store import Store
 
 STUMP = TreeSettings(max_depth=1, trees=1)
 TINY_SEARCH = Search(replace(QUICK_SEARCH.grid, max_depth=(1, 2), trees=(1,)), candidates=2)
@@ -33,6 +40,7 @@ QUERIES = (
     training.repeated_holdout,
     training.train_boosted_trees,
     training.out_of_fold_scores,
+    training.compare_classifiers,
     training.score_users,
     training.model_save_load,
     training.feature_importance,
@@ -216,34 +224,136 @@ def test_the_full_grid_gives_distinct_and_repeatable_candidates():
 
 
 def test_held_out_users_never_reach_a_fit(spark, features, tmp_path, monkeypatch):
-    fit, score = FraudModel.fit.__func__, FraudModel.score
+    fit, score = FraudModel.fit_examples.__func__, FraudModel.score
     learned_from, overlaps = {}, []
 
     def ids(table):
-        return {row.user_id for row in table.labelled().labels().collect()}
+        return {row.user_id for row in table.rows.select("user_id").collect()}
 
-    def recording_fit(cls, table, *options):
-        model = fit(cls, table, *options)
-        learned_from[model.trees.uid] = ids(table)
+    def recording_fit(cls, examples, *options):
+        model = fit(cls, examples, *options)
+        learned_from[model.trees.uid] = ids(examples)
         return model
 
     def checking_score(model, table):
         overlaps.extend(ids(table) & users for users in learned_from.values())
         return score(model, table)
 
-    monkeypatch.setattr(FraudModel, "fit", classmethod(recording_fit))
+    monkeypatch.setattr(FraudModel, "fit_examples", classmethod(recording_fit))
     monkeypatch.setattr(FraudModel, "score", checking_score)
     training_job.assess_training(spark, features, str(tmp_path), TINY_SEARCH, seeds=[42])
     assert overlaps == [set()] * 7
 
 
-def test_the_assessment_reports_mean_and_deviation(spark, features, tmp_path):
+def test_the_summary_gives_mean_and_deviation_of_the_runs(spark, awkward_dir):
     search = replace(TINY_SEARCH, candidates=1, folds=2)
-    report = training_job.assess_training(spark, features, str(tmp_path), search)
-    runs = report.read("runs").collect()
+    with ThreadPoolExecutor() as pool:
+        queries = (training.repeated_holdout, training.holdout_score_summary)
+        runs, summary = pool.map(lambda query: query(spark, awkward_dir, search).collect(), queries)
     values = {metric: [run[metric] for run in runs] for metric in METRICS}
     expected = [(metric, 3, fmean(own), stdev(own)) for metric, own in values.items()]
-    assert_same_rows(report.read("summary").drop("summary"), expected)
+    assert_same_rows([row[:-1] for row in summary], expected)
+
+
+def test_all_tuning_queries_share_one_search_of_the_full_grid():
+    tuning = training.train_fraud_model, training.repeated_holdout, training.holdout_score_summary
+    assert {query.__defaults__ for query in tuning} == {(Search(Grid(), candidates=2),)}
+
+
+@pytest.fixture
+def weights_per_fit(monkeypatch):
+    """Record the number and the total weight of each class's rows that reach the learner."""
+    fit, found = GBTClassifier.fit, []
+
+    def recording_fit(learner, rows):
+        totals = rows.groupBy("label").agg(F.count("*"), F.sum(learner.getWeightCol()))
+        found.append([row[1:] for row in sorted(totals.collect())])
+        return fit(learner.setMaxIter(1), rows)
+
+    monkeypatch.setattr(GBTClassifier, "fit", recording_fit)
+    return found
+
+
+def test_the_balanced_weight_reaches_the_learner(spark, awkward_dir, weights_per_fit):
+    training.train_boosted_trees(spark, awkward_dir)
+    [[(normal, normal_weight), (fraudsters, fraud_weight)]] = weights_per_fit
+    assert normal > fraudsters and normal_weight == normal == pytest.approx(fraud_weight)
+
+
+def test_a_bound_on_users_holds_for_the_trials_but_not_for_the_refit(table, weights_per_fit):
+    tune(table, replace(TINY_SEARCH, candidates=1, folds=2, most_users=30))
+    *trials, refit = [normal[0] + fraud[0] for normal, fraud in weights_per_fit]
+    assert 28 <= sum(trials) <= 30 < refit == sum(ClassSizes.of(table))
+
+
+def test_a_deep_subsampled_candidate_fits_alike_however_rows_are_stored(table):
+    settings = TreeSettings(20, subsample=0.5, trees=3, column_share=0.4, min_leaf_users=1)
+    models = [FraudModel.fit(table.with_rows(table.rows.repartition(n)), settings) for n in (1, 5)]
+    assert max(tree.depth for tree in models[0].trees.trees) > 3
+    assert models[0].importances() == pytest.approx(models[1].importances())
+
+
+def test_four_kinds_of_classifier_are_judged_on_the_same_users(result, labelled):
+    rows, sizes = result(training.compare_classifiers), held_out_sizes(labelled)
+    assert sorted(row.classifier for row in rows) == sorted(classifiers.standard_classifiers())
+    for row in rows:
+        assert (row.tp + row.fn, row.fp + row.tn) == (sizes[1], sizes[-1])
+        assert row.matthews >= 0.25
+        assert row.roc_auc is None if row.classifier == "linear_svm" else row.roc_auc >= 0.85
+
+
+def test_any_fitted_classifier_is_evaluated_with_sample_weights(table):
+    examples = Examples.of(table).rows
+    model = DecisionTreeClassifier(maxDepth=2).fit(examples)
+    doubled = table.with_rows(table.rows.withColumn("times", F.lit(2.0)))
+    found = classifiers.evaluate_classifier(model, doubled, "times").first()
+    expected = BinaryClassificationEvaluator(rawPredictionCol="probability", numBins=0)
+    assert found.total == 2 * examples.count()
+    assert found.roc_auc == pytest.approx(expected.evaluate(model.transform(examples)))
+
+
+def test_the_ten_most_important_features_suffice(spark, sample_dir, result):
+    top = {row.feature for row in result(training.feature_importance) if row.feature_rank <= 10}
+    table = compute_features(Store(spark, sample_dir))
+    share_names = feature_names(table.vocabulary)[len(PROFILE_FEATURES) :]
+    is_top = F.lit([name in top for name in share_names])
+    blanks = {name: F.lit(0) for name in PROFILE_FEATURES if name not in top}
+    rows = table.rows.withColumns({**blanks, "shares": F.zip_with(is_top, "shares", F.when)})
+    split = hold_out(table.with_rows(rows))
+    model = FraudModel.fit(split.train)
+    assert assessment.evaluate_model(model, split.test).first().roc_auc >= 0.85
+
+
+def test_rare_states_of_opposite_class_are_told_apart(spark):
+    state = F.when(F.col("id") < 8, "LOCKED").when(F.col("id") < 17, "CLOSED").otherwise("ACTIVE")
+    users = spark.range(12_000).select(F.col("id").cast("string"), state.alias("state"))
+    rows = users.select(
+        F.col("id").alias("user_id"),
+        F.when(F.col("state") == "LOCKED", 1).otherwise(-1).alias("label"),
+        *[F.lit(0).cast(kind).alias(name) for name, kind in PROFILE_FEATURES.items()],
+        F.array().cast("array<double>").alias("shares"),
+    )
+    split = hold_out(FeatureTable(rows, Vocabulary(())))
+    settings = replace(STUMP, min_leaf_users=1)
+    found = assessment.compare_with_user_column(split, users, "state", settings).collect()
+    assert {x.variant: x.fp + x.fn for x in found} == {"with_state": 0, "without_state": 2}
+    with pytest.raises(ValueError, match="too many"):
+        assessment.compare_with_user_column(split, users.withColumn("code", F.col("id")), "code")
+
+
+def test_deciding_on_one_user_reads_one_bucket(spark, table, tmp_path):
+    session = spark.newSession()
+    session.conf.set(BUCKET_BYTES.key, 500)
+    features, model = str(tmp_path / "store"), str(tmp_path / "model")
+    rows = session.createDataFrame(table.rows.toArrow())
+    store = FeatureStore.write(table.with_rows(rows), features)
+    FraudModel.fit(table, STUMP).save(spark, model)
+    user_id = rows.first().user_id
+    with rows_read(session, "/features") as read:
+        decision = patrol_job.patrol(session, features, model, user_ids=user_id)
+        assert [row.user_id for row in decision.collect()] == [user_id]
+    assert len({path.split("/")[-2] for path in decision.inputFiles()}) == 1
+    assert store.buckets.count >= 10 and 0 < read.value < rows.count() / 4
 
 
 def test_a_search_can_minimise_another_measure(table):

@@ -15,12 +15,14 @@ from tillwatch.operators.enrichment import with_user_columns
 from tillwatch.operators.features import FeatureTable
 from tillwatch.operators.metrics import evaluate
 from tillwatch.operators.splits import FOLDS
-from tillwatch.operators.vocabulary import Vocabulary
+from tillwatch.operators.vocabulary import Category, Vocabulary
 from tillwatch.runtime.frames import small_frame
 from tillwatch.runtime.threads import map_concurrently
 
 HOLDOUT_SEEDS = (42, 52, 62)
 
+MOST_VALUES = 1000
+
 # Leaves of any size, so that a leak shows however few fraudsters there are.
 LEAK_CHECK_SETTINGS = TreeSettings(min_leaf_users=1)
 
@@ -92,6 +94,9 @@ def compare_with_user_column(
     """Evaluate the ``variant`` without a column of ``users`` and the one with it as a category.
 
     A jump to perfect results shows that the column gives the label away.
+
+    Raises:
+        ValueError: the column has more than ``MOST_VALUES`` values.
     """
     variants = {
         f"without_{column}": split,
@@ -108,11 +113,14 @@ def compare_with_user_column(
 
 
 def _with_category(split: Split, users: DataFrame, column: str) -> Split:
-    """Add a 0/1 feature for each value of the column that is frequent among the training users."""
+    """Add a 0/1 feature for each value of the column that a training user has."""
     name = f"user_{column}"
     texts = users.withColumn(name, F.col(column).cast("string"))
     rows = with_user_columns(split.everyone.rows, texts, name)
-    added = Vocabulary.fit(rows.where(~split.is_held_out), [name])
+    seen = rows.where(~split.is_held_out).select(name).dropna().distinct().take(MOST_VALUES + 1)
+    if len(seen) > MOST_VALUES:
+        raise ValueError(f"The column {column} has over {MOST_VALUES} values, too many to encode")
+    added = Vocabulary(tuple(sorted(Category(name, value) for (value,) in seen)))
     vocabulary = Vocabulary(split.everyone.vocabulary.categories + added.categories)
     flags = [F.col(name).eqNullSafe(value).cast("double") for _, value in added.categories]
     extended = rows.withColumn("shares", F.concat("shares", F.array(*flags)))

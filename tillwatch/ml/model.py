@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import sys
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -16,15 +17,20 @@ from tillwatch.functions.labels import FRAUDSTER, NORMAL, predicted_label
 from tillwatch.operators.features import FeatureTable, feature_names, feature_values
 from tillwatch.operators.splits import DEFAULT_SEED
 from tillwatch.operators.vocabulary import Vocabulary
+from tillwatch.runtime.scratch import materialise
+from tillwatch.runtime.session import enable_checkpoints
 from tillwatch.sources.commits import published_folder, publishing
 
 # As a ``positive_weight``: the number of normal users per fraudster in the training set.
 BALANCED = None
 
-# MLlib takes only finite numbers. A missing value becomes one below all real ones, so that a tree
-# can split it off.
-_LARGEST_VALUE = 1e30
-_MISSING_VALUE = -1e31
+# MLlib takes only finite numbers, and adds neighbouring ones to find a split between them. A
+# missing value becomes one below all real ones, so that a tree can split it off.
+_LARGEST_VALUE = sys.float_info.max / 4
+MISSING_VALUE = -sys.float_info.max / 2
+
+# Room for the split statistics of a whole level of a deep tree, which saves passes over the data.
+_STATISTICS_MB = 512
 
 _MOST_USERS_PER_TASK = 500_000
 
@@ -72,6 +78,39 @@ class ClassSizes(NamedTuple):
         return self.normal / self.fraudsters if min(self) else 1.0
 
 
+class Examples(NamedTuple):
+    """Labelled users as MLlib expects them: ``features`` as a vector, and a ``label`` of 0 or 1."""
+
+    rows: DataFrame
+    sizes: ClassSizes
+    vocabulary: Vocabulary
+
+    @classmethod
+    def of(cls, table: FeatureTable, *keep: str) -> Examples:
+        return cls(_examples(table, *keep), ClassSizes.of(table), table.vocabulary)
+
+    def materialised(self) -> Examples:
+        return self._replace(rows=materialise(self.rows, "examples"))
+
+    def weighted(self, positive_weight: float | None) -> DataFrame:
+        """Return the rows to fit on, with a ``weight``.
+
+        MLlib samples by position. A fixed layout makes the fit independent of how the rows were
+        stored, and lets a lost partition be rebuilt with the same sample.
+
+        Raises:
+            ValueError: there are no rows.
+        """
+        if not sum(self.sizes):
+            raise ValueError("There are no labelled users to learn from")
+        weight = F.when(F.col("label") == 1, self.sizes.resolve(positive_weight)).otherwise(1.0)
+        return (
+            self.rows.repartition(_partition_count(sum(self.sizes)), "user_id")
+            .sortWithinPartitions("user_id")
+            .withColumn("weight", weight)
+        )
+
+
 @dataclass(frozen=True)
 class FraudModel:
     """Fitted trees, together with the vocabulary that their features were built with."""
@@ -91,18 +130,12 @@ class FraudModel:
         Raises:
             ValueError: no user has a label.
         """
-        sizes = ClassSizes.of(table)
-        if not sum(sizes):
-            raise ValueError("There are no labelled users to learn from")
-        weight = F.when(F.col("label") == 1, sizes.resolve(settings.positive_weight)).otherwise(1.0)
-        # MLlib samples by position. A fixed layout makes the fit independent of how the rows were
-        # stored, and lets a lost partition be rebuilt with the same sample.
-        examples = (
-            _examples(table)
-            .repartition(_partition_count(sum(sizes)), "user_id")
-            .sortWithinPartitions("user_id")
-            .withColumn("weight", weight)
-        )
+        return cls.fit_examples(Examples.of(table), settings, seed)
+
+    @classmethod
+    def fit_examples(cls, examples: Examples, settings: TreeSettings, seed: int) -> FraudModel:
+        """Do what ``fit`` does, with rows that were prepared once for many fits."""
+        enable_checkpoints(examples.rows.sparkSession)
         learner = GBTClassifier(
             weightCol="weight",
             maxDepth=settings.max_depth,
@@ -112,9 +145,10 @@ class FraudModel:
             featureSubsetStrategy=str(float(settings.column_share)),
             minInstancesPerNode=settings.min_leaf_users,
             minInfoGain=settings.min_gain,
+            maxMemoryInMB=_STATISTICS_MB,
             seed=seed,
         )
-        return cls(learner.fit(examples), table.vocabulary)
+        return cls(learner.fit(examples.weighted(settings.positive_weight)), examples.vocabulary)
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> FraudModel:
@@ -140,7 +174,7 @@ class FraudModel:
             ValueError: the features were built with another vocabulary than the model's.
         """
         self._require_same_vocabulary(table)
-        scored = self.trees.transform(table.rows.withColumn("features", _vector()))
+        scored = self.trees.transform(table.rows.withColumn("features", feature_vector()))
         return (
             scored.drop("features", "rawPrediction")
             .withColumn("probability", vector_to_array("probability")[1])
@@ -172,19 +206,20 @@ class FraudModel:
             )
 
 
-def _vector() -> Column:
+def feature_vector() -> Column:
+    """Return all features of a row as an MLlib vector."""
+
     def finite(value: Column) -> Column:
         clamped = F.least(F.greatest(value, F.lit(-_LARGEST_VALUE)), F.lit(_LARGEST_VALUE))
-        return F.when(value.isNull(), _MISSING_VALUE).otherwise(clamped)
+        return F.when(value.isNull(), MISSING_VALUE).otherwise(clamped)
 
     return array_to_vector(F.transform(feature_values(), finite))
 
 
-def _examples(table: FeatureTable) -> DataFrame:
-    """Return the labelled users as MLlib expects them: a vector, and a label of 0 or 1."""
+def _examples(table: FeatureTable, *keep: str) -> DataFrame:
     is_fraudster = (F.col("label") == FRAUDSTER).cast("double")
     return table.labelled().rows.select(
-        "user_id", is_fraudster.alias("label"), _vector().alias("features")
+        "user_id", is_fraudster.alias("label"), feature_vector().alias("features"), *keep
     )
 
 

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tillwatch.jobs import training
 from tillwatch.jobs.features import build_feature_store, compute_features
 from tillwatch.jobs.patrol import patrol
-from tillwatch.ml import assessment
+from tillwatch.ml import assessment, classifiers
 from tillwatch.ml.model import BALANCED, FraudModel, TreeSettings
 from tillwatch.ml.sampling import hold_out
-from tillwatch.ml.tuning import QUICK_SEARCH, Grid, Search
+from tillwatch.ml.tuning import Search
 from tillwatch.operators import splits
 from tillwatch.operators.decisions import DEFAULT_COSTS, Costs, action_outcomes, with_action
 from tillwatch.operators.enrichment import labelled_users
@@ -22,20 +22,8 @@ from tillwatch.runtime.scratch import materialise, scratch_folder
 from tillwatch.sources.reports import Report
 from tillwatch.sources.store import Store
 
-# Two candidates from the cheapest corner of the full grid. Pass ``FULL_SEARCH`` for all of it.
-CORNER_SEARCH = Search(
-    Grid(
-        max_depth=(6,),
-        learning_rate=(0.2, 0.3),
-        subsample=(1.0,),
-        trees=(70,),
-        positive_weight=(2, 4),
-        column_share=(1.0,),
-        min_leaf_users=(10,),
-        min_gain=(0.02,),
-    ),
-    candidates=2,
-)
+# The search of all queries that tune: the full grid, but few draws from it. ``FULL_SEARCH`` has 80.
+SHORT_SEARCH = Search(candidates=2)
 
 LOSS_CURVE_SETTINGS = TreeSettings(
     max_depth=6, learning_rate=0.1, trees=70, positive_weight=1, min_leaf_users=20, min_gain=0.005
@@ -70,7 +58,7 @@ def out_of_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_fraud_model(
-    spark: SparkSession, data_dir: str, search: Search = CORNER_SEARCH
+    spark: SparkSession, data_dir: str, search: Search = SHORT_SEARCH
 ) -> DataFrame:
     """Run the training job, and list the candidates with their cross-validated F1 score."""
     features, model = _feature_store(spark, data_dir), scratch_folder(spark, "model")
@@ -79,7 +67,7 @@ def train_fraud_model(
 
 
 def repeated_holdout(
-    spark: SparkSession, data_dir: str, search: Search = QUICK_SEARCH
+    spark: SparkSession, data_dir: str, search: Search = SHORT_SEARCH
 ) -> DataFrame:
     """Split, tune and evaluate three times, to see how training does on unseen users."""
     runs = _holdout_report(spark, data_dir, search).read("runs")
@@ -87,12 +75,24 @@ def repeated_holdout(
 
 
 def holdout_score_summary(
-    spark: SparkSession, data_dir: str, search: Search = QUICK_SEARCH
+    spark: SparkSession, data_dir: str, search: Search = SHORT_SEARCH
 ) -> DataFrame:
     """Give each metric's mean and standard deviation over the runs of ``repeated_holdout``."""
     return _holdout_report(spark, data_dir, search).read("summary")
 
 
+def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit four kinds of classifier on one split, and judge each by the same five metrics."""
+    split = hold_out(_labelled_features(spark, data_dir))
+    return classifiers.compare_classifiers(split, classifiers.standard_classifiers()).select(
+        "classifier",
+        F.col("total").alias("test_users"),
+        (F.col("tp") + F.col("fn")).alias("test_fraudsters"),
+        *CELLS,
+        *METRICS,
+    )
+
+
 def score_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the stored payments, then rescore everybody with the feed applied to them."""
     store, location = Store(spark, data_dir), scratch_folder(spark, "model")

@@ -41,7 +41,7 @@ def shared_folder(spark: SparkSession) -> str:
     """Return the folder for intermediate results that the session names.
 
     A session that runs on a single machine need not name one. It then gets a temporary folder,
-    which is removed when the process ends. The session's own settings are never changed.
+    which is removed when the process ends.
 
     Raises:
         RuntimeError: the session runs on a cluster and names no folder.
@@ -55,6 +55,12 @@ def shared_folder(spark: SparkSession) -> str:
     return _single_machine_folder().name
 
 
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Let MLlib cut its long lineages in the shared folder, unless a folder is set already."""
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+
+
 @cache
 def _single_machine_folder() -> TemporaryDirectory:
     return TemporaryDirectory(prefix="tillwatch-", ignore_cleanup_errors=True)
