@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import json
 import shutil
 from unittest.mock import patch
 
@@ -39,6 +40,11 @@ def test_from_export_to_locks(spark, awkward_dir, tmp_path, capsys):
     ("command", "job", "expected"),
     [
         ("check E", "loading.check_export", {"export": "E"}),
+        ("check E --tables users --ignore-unmatched", "loading.check_export", {"tables": [USERS]}),
+        ("load-database E jdbc:x O", "database_copy.load_export", {"store_location": "O"}),
+        ("database-features jdbc:x P", "database_copy.build_database_features", {}),
+        ("train F M --tuning-users 9", "training.train_model", {"search": Search(most_users=9)}),
+        ("stream-ingest E O --files-per-batch 3", "ingest.ingest_files", {"files_per_batch": 3}),
         ("reload E S", "loading.reload_tables", {"export": "E", "store_location": "S"}),
         ("append E S --table users", "loading.append_table", {"export": "E", "table": USERS}),
         ("statistics S", "updates.build_user_statistics", {"store_location": "S"}),
@@ -64,6 +70,7 @@ def test_arguments_reach_the_job(command, job, expected):
     with (
         patch("tillwatch.cli.build_session"),
         patch("tillwatch.cli.read_parquet_stream"),
+        patch("tillwatch.cli.database_copy.describe_tables"),
         patch(f"tillwatch.cli.{job}", autospec=True) as called,
     ):
         main(command.split())
@@ -71,6 +78,18 @@ def test_arguments_reach_the_job(command, job, expected):
     assert {name: given.arguments[name] for name in expected} == expected
 
 
+def test_declared_tables_are_loaded_and_chosen_ones_must_be_there(spark, tmp_path):
+    declarations, export, store = (tmp_path / name for name in ("tables.json", "export", "store"))
+    notes = {"name": "notes", "columns": [{"name": "no", "kind": "int"}], "key": "no"}
+    declarations.write_text(json.dumps([notes]))
+    export.mkdir()
+    (export / "Notes_1.csv").write_text("no\n7")
+    main(["load", str(export), str(store), "--declarations", str(declarations)])
+    assert Store(spark, str(store)).read("notes").collect() == [(7,)]
+    with pytest.raises(FileNotFoundError, match="users"):
+        main(["load", str(export), str(store), "--tables", "users", "--ignore-unmatched"])
+
+
 def test_a_command_is_required(capsys):
     with pytest.raises(SystemExit):
         main([])

@@ -32,8 +32,6 @@ from tillwatch.sources.table import StoredTable
 from tillwatch.streaming import actions, ingest, payments
 from tillwatch.streaming.runner import read_parquet_stream
 
-_SHOWN_ROWS = 200
-
 # The arguments that commands choose from.
 _ARGUMENTS = {
     "export": {"help": "folder of CSV files, or .parquet archive of their lines"},
@@ -55,10 +53,19 @@ _ARGUMENTS = {
         "default": PAYMENTS.name,
         "help": "table to add to (default: %(default)s)",
     },
+    "--tables": {
+        "nargs": "+",
+        "metavar": "TABLE",
+        "help": "only these tables; a load then fails if the export lacks one of them",
+    },
+    "--declarations": {"type": Path, "help": "JSON file that declares other tables to work with"},
+    "--ignore-unmatched": {"action": "store_true", "help": "pass over files that name no table"},
+    "--empty-missing": {"action": "store_true", "help": "empty the tables that the export lacks"},
     "--categories-of": {"metavar": "MODEL", "help": "keep the categories of this saved model"},
     "--no-csv": {"action": "store_true", "help": "skip the CSV export"},
     "--quick": {"action": "store_true", "help": "search among a few small models only"},
     "--candidates": {"type": int, "help": "number of settings to try"},
+    "--tuning-users": {"type": int, "help": "compare settings on at most this many users"},
     "--cost-fp": {
         "type": float,
         "default": DEFAULT_COSTS.false_positive,
@@ -70,8 +77,11 @@ _ARGUMENTS = {
         "help": "utility of a false negative (default: %(default)s)",
     },
     "--interval": {"help": "keep running and look for data this often, such as '1 minute'"},
+    "--files-per-batch": {"type": int, "help": "work off a backlog this many files at a time"},
 }
-_SEARCH = ("--quick", "--candidates")
+_FILES = ("--tables", "--declarations", "--ignore-unmatched")
+_PACE = ("--interval", "--files-per-batch")
+_SEARCH = ("--quick", "--candidates", "--tuning-users")
 _COSTS = ("--cost-fp", "--cost-fn")
 
 # A command may return a short summary to print.
@@ -92,7 +102,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     summary = args.command(build_session(), args)
     if summary is not None:
-        summary.show(_SHOWN_ROWS, truncate=False)
+        summary.show(summary.cache().count(), truncate=False)
+        summary.unpersist()
 
 
 def _command(name: str, *arguments: str) -> Callable[[Command], Command]:
@@ -103,29 +114,33 @@ def _command(name: str, *arguments: str) -> Callable[[Command], Command]:
     return register
 
 
-@_command("check", "export")
+@_command("check", "export", *_FILES)
 def _check(spark: SparkSession, args: Namespace) -> DataFrame:
     """Report the declared rules that a CSV export breaks."""
-    return loading.check_export(spark, args.export).sort("table_name", "column_name", "rule_name")
+    found = loading.check_export(spark, args.export, _tables(args), args.ignore_unmatched)
+    return found.sort("table_name", "column_name", "rule_name")
 
 
-@_command("load", "export", "store")
+@_command("load", "export", "store", *_FILES, "--empty-missing")
 def _load(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Replace the tables by an export's good records, and quarantine the others."""
-    loading.load_tables(spark, args.export, args.store)
-    return loading.count_outcomes(Store(spark, args.store)).sort("table_name", "outcome")
+    """Replace the tables that an export delivers by its good records, and quarantine the others."""
+    tables = _tables(args)
+    if_missing = "empty" if args.empty_missing else "fail" if args.tables else "keep"
+    loading.load_tables(spark, args.export, args.store, tables, args.ignore_unmatched, if_missing)
+    return loading.count_outcomes(Store(spark, args.store), tables).sort("table_name", "outcome")
 
 
-@_command("reload", "export", "store")
+@_command("reload", "export", "store", *_FILES)
 def _reload(spark: SparkSession, args: Namespace) -> DataFrame:
     """Replace only the tables for which an export is flawless."""
-    return loading.reload_tables(spark, args.export, args.store)
+    tables = _tables(args)
+    return loading.reload_tables(spark, args.export, args.store, tables, args.ignore_unmatched)
 
 
-@_command("append", "export", "store", "--table")
+@_command("append", "export", "store", "--table", "--ignore-unmatched")
 def _append(spark: SparkSession, args: Namespace) -> None:
     """Add an export's new records to a stored table."""
-    loading.append_table(spark, args.export, args.store, TABLES[args.table])
+    loading.append_table(spark, args.export, args.store, TABLES[args.table], args.ignore_unmatched)
 
 
 @_command("statistics", "store")
@@ -202,58 +217,84 @@ def _copy_tables(spark: SparkSession, args: Namespace) -> None:
     database_copy.copy_tables(args.store, _database(spark, args))
 
 
+@_command("load-database", "export", "url", "output", *_FILES, "--properties")
+def _load_database(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Recreate tables of a relational database from an export, and quarantine bad records."""
+    database, tables = _database(spark, args), _tables(args)
+    database_copy.load_export(args.export, database, args.output, tables, args.ignore_unmatched)
+    return database_copy.describe_tables(database, tables)
+
+
+@_command("database-features", "url", "rate_pages", "--properties")
+def _database_features(spark: SparkSession, args: Namespace) -> None:
+    """Build features from the tables of a relational database, and store them there."""
+    database_copy.build_database_features(_database(spark, args), args.rate_pages)
+
+
 @_command("copy-features", "features", "url", "--properties")
 def _copy_features(spark: SparkSession, args: Namespace) -> None:
     """Replace the feature and label tables of a relational database by the stored ones."""
     database_copy.copy_features(args.features, _database(spark, args))
 
 
-@_command("stream-ingest", "export", "output", "--interval")
+@_command("stream-ingest", "export", "output", *_FILES, *_PACE)
 def _stream_ingest(spark: SparkSession, args: Namespace) -> None:
     """Land the valid records of arriving CSV files, and quarantine the others."""
-    ingest.ingest_files(spark, args.export, args.output, interval=args.interval).awaitTermination()
+    options = _tables(args), args.files_per_batch, args.interval, args.ignore_unmatched
+    ingest.ingest_files(spark, args.export, args.output, *options).awaitTermination()
 
 
-@_command("stream-enrich", "feed", "store", "output", "--interval")
+@_command("stream-enrich", "feed", "store", "output", *_PACE)
 def _stream_enrich(spark: SparkSession, args: Namespace) -> None:
     """Enrich and price arriving payment messages."""
-    feed = read_parquet_stream(spark, args.feed, PAYMENT_FEED)
+    feed = read_parquet_stream(spark, args.feed, PAYMENT_FEED, args.files_per_batch)
     payments.enrich_messages(feed, args.store, args.output, args.interval).awaitTermination()
 
 
-@_command("stream-totals", "feed", "output", "--interval")
+@_command("stream-totals", "feed", "output", *_PACE)
 def _stream_totals(spark: SparkSession, args: Namespace) -> None:
     """Keep each user's payment count, total and mean gap current."""
-    feed = read_parquet_stream(spark, args.feed, PAYMENT_FEED)
+    feed = read_parquet_stream(spark, args.feed, PAYMENT_FEED, args.files_per_batch)
     payments.track_user_totals(feed, args.output, args.interval).awaitTermination()
 
 
-@_command("stream-volume", "payments", "store", "output", "--interval")
+@_command("stream-volume", "payments", "store", "output", *_PACE)
 def _stream_volume(spark: SparkSession, args: Namespace) -> None:
     """Keep the daily payment volume per source and class current."""
-    arriving = read_parquet_stream(spark, args.payments, PAYMENTS)
+    arriving = read_parquet_stream(spark, args.payments, PAYMENTS, args.files_per_batch)
     payments.track_daily_volume(arriving, args.store, args.output, args.interval).awaitTermination()
 
 
-@_command("stream-actions", "scores", "output", *_COSTS, "--interval")
+@_command("stream-actions", "scores", "output", *_COSTS, *_PACE)
 def _stream_actions(spark: SparkSession, args: Namespace) -> None:
     """Keep the action for each user's latest score current."""
-    scores = read_parquet_stream(spark, args.scores, MODEL_SCORES)
+    scores = read_parquet_stream(spark, args.scores, MODEL_SCORES, args.files_per_batch)
     query = actions.track_latest_actions(scores, args.output, _costs(args), args.interval)
     query.awaitTermination()
 
 
-@_command("stream-patrol", "feed", "store", "model", "output", *_COSTS, "--interval")
+@_command("stream-patrol", "feed", "store", "model", "output", *_COSTS, *_PACE)
 def _stream_patrol(spark: SparkSession, args: Namespace) -> None:
     """Rescore users as their payments arrive, and keep their action current."""
-    feed = read_parquet_stream(spark, args.feed, PAYMENT_FEED)
+    feed = read_parquet_stream(spark, args.feed, PAYMENT_FEED, args.files_per_batch)
     locations = (args.store, args.model, args.output)
     actions.patrol_feed(feed, *locations, _costs(args), args.interval).awaitTermination()
 
 
 def _search(args: Namespace) -> Search:
     search = QUICK_SEARCH if args.quick else FULL_SEARCH
-    return replace(search, candidates=args.candidates or search.candidates)
+    candidates = args.candidates or search.candidates
+    return replace(search, candidates=candidates, most_users=args.tuning_users)
+
+
+def _tables(args: Namespace) -> Sequence[TableSpec]:
+    declared = {table.name: table for table in EXPORTED_TABLES}
+    if args.declarations:
+        entries = json.loads(args.declarations.read_text())
+        declared = {entry["name"]: TableSpec.from_json(entry) for entry in entries}
+    if unknown := set(args.tables or ()) - declared.keys():
+        raise SystemExit(f"No table is declared as {', '.join(sorted(unknown))}")
+    return [declared[name] for name in args.tables or declared]
 
 
 def _costs(args: Namespace) -> Costs:

@@ -170,6 +170,15 @@ DATABASE_ROUND_TRIP = """
 SELECT * REPLACE (CASE WHEN NOT isnan(amount_usd) THEN amount_usd END AS amount_usd) FROM payments
 """
 
+# Lengths are doubled, as in the embedded database, which counts UTF-16 units.
+CSV_TO_DATABASE = f"""
+WITH {_OUTCOMES}
+SELECT table_name, column_name, NOT required AS nullable, is_key, 2 * max_length AS max_length,
+       count(line) AS row_count, count(typed[place + 1]) AS filled,
+       count(DISTINCT typed[place + 1]) AS distinct_values
+FROM declared LEFT JOIN (FROM outcomes WHERE outcome = 'loaded') USING (table_name) GROUP BY ALL
+"""
+
 PROFILES_FROM_CSV = f"""
 WITH {_PRICED_EXPORT},
 payers AS MATERIALIZED ({payer_statistics("priced", "dollars")})

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import types as T
 
@@ -61,6 +63,15 @@ class TableSpec:
     key: str | None = None
     aliases: tuple[str, ...] = ()
 
+    @classmethod
+    def from_json(cls, entry: Mapping[str, Any]) -> TableSpec:
+        """Build a declaration from a JSON object whose members are named like the attributes."""
+        columns = tuple(ColumnSpec(**column) for column in entry["columns"])
+        return cls(entry["name"], columns, entry.get("key"), tuple(entry.get("aliases", ())))
+
+    def column(self, name: str) -> ColumnSpec:
+        return self.columns[self.column_names.index(name)]
+
     @property
     def column_names(self) -> list[str]:
         return [column.name for column in self.columns]
