@@ -14,7 +14,7 @@ from tillwatch.llm.language_id import LanguageModel
 from tillwatch.llm.pii import PiiModel
 from tillwatch.llm.queries import BIT_RADIUS, SHINGLE_WORDS, TRAINING_MIX, packing_report
 from tillwatch.llm.simhash import drop_near_duplicates
-from tillwatch.runtime.scratch import materialise
+from tillwatch.runtime.scratch import scratch_folder, scratch_scope
 from tillwatch.sources.store import Store
 
 
@@ -55,9 +55,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is stored as Parquet and read by the next."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is stored as Parquet and read by the next.
+
+    Args:
+        output: a new folder that keeps each stage's result under the stage's name. Without it, the
+            results last as long as the application does.
+    """
+    output = output or scratch_folder(spark, "corpus")
     docs = Store(spark, sf_dir).read("documents")
     for name, stage in STAGES:
-        docs = materialise(stage(spark, docs, sf_dir), name)
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
+        docs = spark.read.parquet(f"{output}/{name}")
     return docs
