@@ -181,7 +181,7 @@ def _tile_pairs(signed: DataFrame, hashing: Hashing, tile_size: int) -> DataFram
     hub = F.col("hub")
     own_tile = tile(hub, F.pmod(F.xxhash64("node"), F.map_from_entries("shares")[hub]))
     rivals = F.filter("shares", lambda share: (share["hub"] != hub) | (hub == _NO_HUB))
-    paired = salted_join(entries, layouts, "bucket", "inner").select(
+    paired = salted_join(entries, materialise(layouts, "layouts"), "bucket", "inner").select(
         "node",
         "bucket",
         F.floor(F.col("place") / hashing.probes).alias("table"),
