@@ -6,6 +6,7 @@ import importlib
 import pkgutil
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import nullcontext
 
 import pytest
 
@@ -20,6 +21,9 @@ CONDITIONS = {
     "empty": ("spark", "empty_dir"),
 }
 
+# The comparisons in which a query must refuse its input.
+REFUSALS = {"empty-csv_to_database": FileNotFoundError}
+
 
 def _statements() -> dict[str, tuple[Callable, str]]:
     """Pair each query with the constant of the same name in the SQL module next to its own."""
@@ -57,5 +61,7 @@ def comparisons(request: pytest.FixtureRequest) -> Iterator[dict[str, Future]]:
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_sql(comparisons, name):
-    comparisons[name].result()
+def test_query_matches_sql(comparisons, name, request):
+    error = REFUSALS.get(request.node.callspec.id)
+    with pytest.raises(error) if error else nullcontext():
+        comparisons[name].result()

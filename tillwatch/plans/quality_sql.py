@@ -60,9 +60,10 @@ WITH classes AS (
     UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE is_fraudster)))
     GROUP BY ALL
 )
-SELECT column_name, count(*) AS distinct_values,
+SELECT column_name, count(fraud) AS distinct_values,
        sum(greatest(fraud, normal)) / sum(fraud + normal) AS purity,
        greatest(sum(fraud), sum(normal)) / sum(fraud + normal) AS baseline,
-       purity = 1 AND baseline < 1 AS leaks
-FROM classes GROUP BY column_name
+       coalesce(purity = 1 AND baseline < 1, false) AS leaks
+FROM (DESCRIBE SELECT * EXCLUDE (id, created_date, is_fraudster) FROM users)
+LEFT JOIN classes USING (column_name) GROUP BY column_name
 """
