@@ -25,7 +25,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
-from pyspark import Broadcast, TaskContext
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +34,7 @@ from tillwatch.llm.batches import binary_array, byte_runs, offsets_of, weighted_
 from tillwatch.llm.prefix_sums import with_prefix_sums
 from tillwatch.llm.tokenizing import TOKEN, Vocabulary
 from tillwatch.llm.workers import Batches, map_batches
+from tillwatch.operators.skew import with_cuts_passed
 from tillwatch.runtime import files
 from tillwatch.runtime.scratch import materialise, scratch_scope
 from tillwatch.runtime.settings import shuffle_partitions
@@ -64,16 +65,13 @@ def write_token_files(
     with publishing(spark, location) as folder, scratch_scope(spark):
         folder = files.absolute(spark, folder)
         encoded = map_batches(texts, tokenize, "doc_id long, tokens long, ids binary")
-        encoded = materialise(encoded, "tokens", compression="zstd")
+        encoded = materialise(encoded.withColumn("tie", F.xxhash64("ids")), "tokens", "zstd")
         ranked_ids = _ids_by_frequency(encoded)
         files.create_file(spark, posixpath.join(folder, "ranks.bin"), ranked_ids.tobytes())
 
-        order = ("doc_id", F.xxhash64("ids"))
-        ordered = encoded.repartitionByRange(shuffle_partitions(spark), *order)
-        ranks = spark.sparkContext.broadcast(_ranks_by_id(ranked_ids))
         written = map_batches(
-            ordered.sortWithinPartitions(*order),
-            partial(_write_files, folder=folder, ranks=ranks, file_tokens=file_tokens),
+            _coded_in_order(encoded, ranked_ids),
+            partial(_write_files, folder=folder, file_tokens=file_tokens),
             "file string, task long, number long, documents long, tokens long",
         )
         written = materialise(written, "token-files")
@@ -128,47 +126,68 @@ def _ids_by_frequency(encoded: DataFrame) -> np.ndarray:
     return ranked["id"].to_numpy().astype(TOKEN)
 
 
-def _ranks_by_id(ranked_ids: np.ndarray) -> np.ndarray:
+def _coded_in_order(encoded: DataFrame, ranked_ids: np.ndarray) -> DataFrame:
+    """Code the ids before the shuffle, which then moves a third of the bytes.
+
+    The ranges are chosen from the keys alone. Spark's own sampling would do all the coding twice.
+    """
+    spark, order = encoded.sparkSession, ("doc_id", "tie")
     ranks = np.zeros(ranked_ids.max(initial=0) + 1, TOKEN)
     ranks[ranked_ids] = np.arange(len(ranked_ids))
-    return ranks
-
-
-def _write_files(batches: Batches, folder: str, ranks: Broadcast, file_tokens: int) -> Batches:
+    shared_ranks = spark.sparkContext.broadcast(ranks)
+
+    def code(batches: Batches) -> Batches:
+        for batch, ids in _in_portions(batches):
+            counts = batch["tokens"].to_numpy()
+            control, data = varbyte.encode(shared_ranks.value[ids], counts)
+            offsets = offsets_of(varbyte.control_lengths(counts))
+            yield (
+                batch.drop_columns("ids")
+                .append_column("control", binary_array(control, offsets))
+                .append_column("data", binary_array(data, varbyte.data_offsets(control)[offsets]))
+            )
+
+    parts = shuffle_partitions(spark)
+    ranges = encoded.select(*order).repartitionByRange(parts, *order)
+    lasts = ranges.groupBy(F.spark_partition_id()).agg(F.max(F.struct(*order)).alias("last"))
+    cuts = materialise(lasts.agg(F.sort_array(F.collect_list("last")).alias("cuts")), "cuts")
+    placed = with_cuts_passed(encoded, "part", F.struct(*order), cuts.scalar(), parts)
+    schema = f"{placed.drop('ids').schema.toDDL()}, control binary, data binary"
+    coded = map_batches(placed, code, schema)
+    return coded.repartitionById(parts, "part").sortWithinPartitions(*order)
+
+
+def _write_files(batches: Batches, folder: str, file_tokens: int) -> Batches:
     file_system, root = _open_folder(folder)
     task = TaskContext.get().partitionId()
-    for number, portions in enumerate(_file_contents(batches, ranks.value, file_tokens)):
-        entries, controls, data = zip(*portions)
-        entries = np.concatenate(entries)
+    for number, table in enumerate(_file_contents(batches, file_tokens)):
+        entries = np.empty(len(table), _ENTRY)
+        entries["doc_id"] = table["doc_id"].fill_null(0)
+        entries["no_id"] = pc.is_null(table["doc_id"])
+        entries["tokens"] = table["tokens"]
+        entries["data_bytes"] = pc.binary_length(table["data"])
         name = f"files/{task:06d}-{number:04d}-{uuid4().hex}.bin"
         file_system.create_dir(posixpath.join(root, "files"))
         with file_system.open_output_stream(posixpath.join(root, name)) as stream:
             stream.write(_MAGIC + len(entries).to_bytes(8, "little") + entries.tobytes())
-            for section in (*controls, *data):
-                stream.write(section)
+            for chunk in (*table["control"].chunks, *table["data"].chunks):
+                stream.write(byte_runs(chunk)[0])
         counts = {"documents": len(entries), "tokens": int(entries["tokens"].sum())}
         yield pa.RecordBatch.from_pylist([{"file": name, "task": task, "number": number, **counts}])
 
 
-def _file_contents(batches: Batches, ranks: np.ndarray, file_tokens: int) -> Iterator[list[tuple]]:
-    """Yield for each file its portions of entries, control bytes and data bytes."""
+def _file_contents(batches: Batches, file_tokens: int) -> Iterator[pa.Table]:
     portions, held = [], 0
-    for batch, ids in _in_portions(batches):
+    for batch in batches:
         counts = batch["tokens"].to_numpy()
-        control, data = varbyte.encode(ranks[ids], counts)
-        control_offsets = offsets_of(varbyte.control_lengths(counts))
-        entries = np.empty(len(counts), _ENTRY)
-        entries["doc_id"] = batch["doc_id"].fill_null(0)
-        entries["no_id"] = pc.is_null(batch["doc_id"])
-        entries["tokens"] = counts
-        entries["data_bytes"] = np.diff(varbyte.data_offsets(control)[control_offsets])
-        portions.append((entries, control, data))
-        held += len(ids)
-        if held >= file_tokens:
-            yield portions
-            portions, held = [], 0
+        for part in weighted_slices(counts, min(file_tokens, _TOKENS_AT_ONCE)):
+            portions.append(batch[part])
+            held += counts[part].sum()
+            if held >= file_tokens:
+                yield pa.Table.from_batches(portions)
+                portions, held = [], 0
     if portions:
-        yield portions
+        yield pa.Table.from_batches(portions)
 
 
 def _read_files(batches: Batches, folder: str) -> Batches:
