@@ -25,7 +25,14 @@ from tillwatch.jobs import (
 from tillwatch.ml.tuning import FULL_SEARCH, QUICK_SEARCH, Search
 from tillwatch.operators.decisions import DEFAULT_COSTS, Costs
 from tillwatch.runtime.session import build_session
-from tillwatch.schema import EXPORTED_TABLES, MODEL_SCORES, PAYMENT_FEED, PAYMENTS, TABLES
+from tillwatch.schema import (
+    EXPORTED_TABLES,
+    MODEL_SCORES,
+    PAYMENT_FEED,
+    PAYMENTS,
+    TABLES,
+    TableSpec,
+)
 from tillwatch.sources.database import Database
 from tillwatch.sources.store import Store
 from tillwatch.sources.table import StoredTable
