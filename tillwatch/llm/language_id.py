@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwatch.llm.expressions import hash_fraction
-from tillwatch.llm.workers import Batches, map_batches, ship_library
+from tillwatch.llm.workers import Batches, map_batches, prepare_executors
 from tillwatch.runtime.frames import small_frame
 
 UNDETERMINED = "und"
@@ -112,7 +112,7 @@ class LanguageModel:
         return {"lang_pred": language, "score": score, "letters": letters, "rejected": rejected}
 
     def _verdict(self, spark: SparkSession) -> Column:
-        ship_library(spark)
+        prepare_executors(spark)
         model = spark.sparkContext.broadcast(self)
 
         @F.arrow_udf("lang_pred string, score double, letters long, rejected boolean")

@@ -23,7 +23,7 @@ from tillwatch.llm.batches import binary_array, offsets_of, ranges
 from tillwatch.llm.bins import best_fit_decreasing, lower_bound
 from tillwatch.llm.expressions import spare_name
 from tillwatch.llm.tokenizing import Vocabulary
-from tillwatch.llm.workers import Batches, map_batches, ship_library
+from tillwatch.llm.workers import Batches, map_batches, prepare_executors
 from tillwatch.runtime.scratch import materialise
 
 _PLACED = "key long, length long, sequence_id long, offset long, is_open boolean"
@@ -109,7 +109,7 @@ def pack_pieces(
     Raises:
         ValueError: a length is null, below 1 or above the capacity.
     """
-    ship_library(pieces.sparkSession)
+    prepare_executors(pieces.sparkSession)
     key = spare_name(pieces, "_key")
     keyed = pieces.drop("sequence_id", "offset").withColumn(key, F.monotonically_increasing_id())
     keyed = materialise(keyed, "pieces")

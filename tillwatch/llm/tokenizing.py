@@ -22,7 +22,7 @@ from tillwatch.llm.workers import Batches
 # How ids are laid out wherever a binary column holds them.
 TOKEN = np.dtype("<u4")
 
-_TEXT_BYTES_AT_ONCE = 4 << 20
+_TEXT_BYTES_AT_ONCE = 5 << 20
 _LIBRARY_BYTES_AT_ONCE = 128 << 10
 _REMEMBERED_WORDS = 1_500_000
 _SPACING_PROBE = " It's  a\ttest,\n\nof 1 23 \r\n! ? \x0bwhite\x0cspace É \N{COMBINING TILDE} "

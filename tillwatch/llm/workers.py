@@ -20,6 +20,9 @@ from tillwatch.runtime.scratch import scratch_folder
 
 Batches = Iterator[pa.RecordBatch]
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 << 20
+
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
@@ -27,11 +30,22 @@ def map_batches(
     rows: DataFrame, transform: Callable[[Batches], Batches], schema: StructType | str
 ) -> DataFrame:
     """Pass the Arrow batches of each partition through ``transform``."""
-    ship_library(rows.sparkSession)
+    prepare_executors(rows.sparkSession)
     return rows.mapInArrow(transform, schema)
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_executors(spark: SparkSession) -> None:
+    """Get a session ready for this package's functions.
+
+    Spark's own limit on an Arrow batch suits short rows. With long texts, each task would hold
+    several copies of 64 MB outside the heap. So it is lowered, unless the session has set one.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Send the library to the executors once, so that it need not be installed on them."""
     context = spark.sparkContext
     package = Path(__file__).resolve().parents[1]
