@@ -37,7 +37,7 @@ def component_ids(nodes: DataFrame, links: DataFrame) -> DataFrame:
     rooted = rooted.select("node", "first_id", F.coalesce("root", "node").alias("root"))
     rooted = materialise(rooted, "rooted")
     names = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return salted_join(rooted, names, "root").select("node", "component_id")
+    return salted_join(rooted, materialise(names, "names"), "root").select("node", "component_id")
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -50,31 +50,30 @@ def component_roots(links: DataFrame) -> DataFrame:
     ends = ("node", "other")
     edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
     edges = materialise(edges.where(F.col("high") != F.col("low")).distinct(), "links")
-    while not _are_stars(edges):
-        edges = materialise(_large_star(edges), "links")
+    while True:
+        nodes = materialise(_neighbourhoods(edges), "neighbourhoods")
+        # In a star, a node that has a smaller neighbour has no other neighbour.
+        if nodes.where(F.col("neighbours") > 1).isEmpty():
+            return nodes.select("node", F.col("parent").alias("root"))
+        edges = materialise(_large_star(edges, nodes), "links")
         edges = materialise(_small_star(edges), "links")
-    return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 
-def _parents(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low").alias("parent"))
+def _neighbourhoods(edges: DataFrame) -> DataFrame:
+    """For each ``node`` with a smaller neighbour, return the smallest and count all of them."""
+    ends = edges.select(F.explode(F.array("low", "high")).alias("node"), "low")
+    nodes = ends.groupBy("node").agg(F.min("low").alias("parent"), F.count("*").alias("neighbours"))
+    return nodes.where(F.col("parent") < F.col("node"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours over to its smallest one."""
-    joined = salted_join(edges, _parents(edges).withColumnRenamed("high", "low"), "low")
+    joined = salted_join(edges, nodes.select(F.col("node").alias("low"), "parent"), "low")
     return joined.select("high", F.coalesce("parent", "low").alias("low")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
-    joined = salted_join(edges, _parents(edges), "high")
+    joined = salted_join(edges, edges.groupBy("high").agg(F.min("low").alias("parent")), "high")
     moved = F.when(F.col("low") == F.col("parent"), F.col("high")).otherwise(F.col("low"))
     return joined.select(moved.alias("high"), F.col("parent").alias("low")).distinct()
-
-
-def _are_stars(edges: DataFrame) -> bool:
-    """In a star, a node that has a smaller neighbour has no other neighbour."""
-    ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    degrees = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("n"))
-    return degrees.where((F.col("is_high") == 1) & (F.col("n") > 1)).isEmpty()
