@@ -16,6 +16,7 @@ from tillwatch.operators import splits
 from tillwatch.operators.decisions import DEFAULT_COSTS, Costs, action_outcomes, with_action
 from tillwatch.operators.enrichment import labelled_users
 from tillwatch.operators.features import PAYMENT_INPUTS, FeatureTable
+from tillwatch.operators.joins import weigh_for_broadcast
 from tillwatch.operators.metrics import CELLS, METRICS
 from tillwatch.operators.versions import newest_payments, overlay
 from tillwatch.runtime.scratch import materialise, scratch_folder
@@ -98,9 +99,12 @@ def score_users(spark: SparkSession, data_dir: str) -> DataFrame:
     store, location = Store(spark, data_dir), scratch_folder(spark, "model")
     FraudModel.fit(_labelled_features(spark, data_dir)).save(spark, location)
     model = FraudModel.load(spark, location)
-    newest = newest_payments(store.read("payment_feed"), PAYMENT_INPUTS)
+    newest = materialise(newest_payments(store.read("payment_feed"), PAYMENT_INPUTS), "feed")
     updated = overlay(store.read("payments"), newest, "id").select(*PAYMENT_INPUTS)
-    table = compute_features(store, model.vocabulary, materialise(updated, "payments"))
+    _, is_small_feed = weigh_for_broadcast(newest.select("id"))
+    # With a large feed, every scan of the overlay would shuffle all payments.
+    payments = updated if is_small_feed else materialise(updated, "payments")
+    table = compute_features(store, model.vocabulary, payments)
     scored = model.score(table)
     return scored.select("user_id", "label", "transaction_count", "probability", "prediction")
 
