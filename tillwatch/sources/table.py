@@ -258,7 +258,8 @@ class StoredTable:
             changes["last_batch"] = batch_id
         following = dataclasses.replace(state, version=state.version + 1, **changes)
         folders = (*following.base, *following.updates)
-        sizes = {folder: self._bytes(state, [folder]) for folder in folders}
+        own = [folder for folder in folders if self._log.path_of(folder) != folder]
+        sizes = {folder: self._bytes(state, [folder]) for folder in own}
         self._log.commit(dataclasses.asdict(following) | {"sizes": sizes})
 
 
