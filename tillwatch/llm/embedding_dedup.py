@@ -5,8 +5,9 @@ tasks pass on only counts and enough links to keep groups connected. Crowded pla
 three ways, all exact:
 
 * Identical vectors are merged first, and carry their number as a weight.
-* Vectors within half the linking angle of a crowded bucket's centre form a *hub*. By the triangle
-  inequality they all link with each other, so only their pairs with outsiders are computed.
+* Vectors that link with the centre of a crowded bucket form a *hub*. They would meet in most
+  tables, so their pairs are verified once, in a bucket of their own. Those within half the angle
+  are its *core*: by the triangle inequality they all link, which takes no comparison at all.
 * A large bucket is cut into *tiles*, and each pair of tiles is a task's unit of work.
 """
 
@@ -34,6 +35,7 @@ from tillwatch.runtime.scratch import materialise
 
 _MOST_HUBS = 4096
 _NO_HUB = 0
+_HUB_TABLE = -1
 _VECTORS_AT_ONCE = 1024
 _COMPARED_AT_ONCE = 128
 
@@ -97,14 +99,13 @@ def _identity(vector: Column) -> Column:
 def _find_links(nodes: DataFrame, hashing: Hashing, cosine: float, tile_size: int) -> DataFrame:
     """Return ``node``, a share of its ``links``, and some ``other`` node of its component."""
     centres = _hub_centres(nodes, hashing, tile_size)
-    sign = partial(
-        _sign,
-        hashing=hashing,
-        centres=nodes.sparkSession.sparkContext.broadcast(centres),
-        hub_cosine=math.cos(math.acos(cosine) / 2) + 1e-9,
-    )
+    shared = nodes.sparkSession.sparkContext.broadcast(centres)
     vectors = nodes.select("node", "weight", "embedding")
-    signed = map_batches(vectors, sign, f"{vectors.schema.toDDL()}, hub long, keys array<long>")
+    signed = map_batches(
+        vectors,
+        partial(_sign, hashing=hashing, centres=shared, cosine=cosine),
+        f"{vectors.schema.toDDL()}, hub long, in_core boolean, keys array<long>",
+    )
     signed = materialise(signed, "keys")
 
     work = _tile_pairs(signed, hashing, tile_size).join(signed.drop("hub").hint("merge"), "node")
@@ -114,11 +115,11 @@ def _find_links(nodes: DataFrame, hashing: Hashing, cosine: float, tile_size: in
         "node long, links long, other long",
     )
 
-    in_hubs = signed.where(F.col("hub") != _NO_HUB)
-    hub_weights = in_hubs.groupBy("hub").agg(F.sum("weight").alias("hub_weight"))
-    # A hub is a node of its own. Its number is negated, as those of vectors never are.
-    implied = in_hubs.join(F.broadcast(hub_weights), "hub").select(
-        "node", (F.col("hub_weight") - F.col("weight")).alias("links"), -F.col("hub")
+    cores = signed.where("in_core")
+    core_weights = cores.groupBy("hub").agg(F.sum("weight").alias("core_weight"))
+    # A core is a node of its own. Its number is negated, as those of vectors never are.
+    implied = cores.join(F.broadcast(core_weights), "hub").select(
+        "node", (F.col("core_weight") - F.col("weight")).alias("links"), -F.col("hub")
     )
     return verified.union(implied)
 
@@ -145,14 +146,31 @@ def _hub_centres(nodes: DataFrame, hashing: Hashing, tile_size: int) -> np.ndarr
     return _normalised(centres[np.isfinite(centres).all(axis=1) & centres.any(axis=1)])
 
 
-def _sign(batches: Batches, hashing: Hashing, centres: Broadcast, hub_cosine: float) -> Batches:
+def _sign(batches: Batches, hashing: Hashing, centres: Broadcast, cosine: float) -> Batches:
     """Add each vector's bucket ``keys``, and the first ``hub`` that takes it, counted from 1."""
+    core_cosine = math.cos(math.acos(cosine) / 2) + 1e-9
     for batch, units in _unit_portions(batches, hashing.dimensions):
-        inside = np.pad(units @ centres.value.T >= hub_cosine, ((0, 0), (1, 0)))
+        to_centres = np.pad(units @ centres.value.T, ((0, 0), (1, 0)))
+        hubs = (to_centres >= cosine).argmax(axis=1)
+        in_core = to_centres[np.arange(len(hubs)), hubs] >= core_cosine
         keys = hashing.keys(units).ravel()
         keys = pa.FixedSizeListArray.from_arrays(keys, hashing.tables * hashing.probes)
-        with_hubs = batch.append_column("hub", pa.array(inside.argmax(axis=1)))
-        yield with_hubs.append_column("keys", keys.cast(pa.list_(pa.int64())))
+        yield (
+            batch.append_column("hub", pa.array(hubs))
+            .append_column("in_core", pa.array(in_core))
+            .append_column("keys", keys.cast(pa.list_(pa.int64())))
+        )
+
+
+def _bucket_entries(signed: DataFrame, hashing: Hashing) -> DataFrame:
+    """Return ``node``, ``table`` and ``bucket``. There, nodes of one ``hub`` need no comparing."""
+    probes = signed.select("node", "hub", F.posexplode("keys").alias("place", "bucket"))
+    table = F.floor(F.col("place") / hashing.probes).alias("table")
+    hub = F.col("hub")
+    own = signed.where(hub != _NO_HUB).select(
+        "node", F.when(F.col("in_core"), hub).otherwise(_NO_HUB), F.lit(_HUB_TABLE), -hub
+    )
+    return probes.select("node", "hub", table, "bucket").union(own)
 
 
 def _tile_pairs(signed: DataFrame, hashing: Hashing, tile_size: int) -> DataFrame:
@@ -160,7 +178,7 @@ def _tile_pairs(signed: DataFrame, hashing: Hashing, tile_size: int) -> DataFram
 
     Only ids are shuffled here. Most buckets hold one vector and cause no work.
     """
-    entries = signed.select("node", "hub", F.posexplode("keys").alias("place", "bucket"))
+    entries = _bucket_entries(signed, hashing)
     share = F.struct("hub", F.ceil(F.col("count") / tile_size).alias("tiles"))
     has_own_pairs = (F.col("hub") == _NO_HUB) & (F.col("count") > 1)
     layouts = (
@@ -184,7 +202,7 @@ def _tile_pairs(signed: DataFrame, hashing: Hashing, tile_size: int) -> DataFram
     paired = salted_join(entries, materialise(layouts, "layouts"), "bucket", "inner").select(
         "node",
         "bucket",
-        F.floor(F.col("place") / hashing.probes).alias("table"),
+        "table",
         own_tile.alias("tile"),
         F.explode(F.flatten(F.transform(rivals, tiles))).alias("rival"),
     )
@@ -225,7 +243,7 @@ def _meeting_first(
         pairs = pairs[(table[a] <= earlier) | ~share_key(keys[a, earlier], keys[b, earlier])]
     a, b = pairs.T
     mine, theirs = keys[a, table[a]], keys[b, table[a]]
-    is_lower = (mine < bucket[a, None])[:, :, None]
+    is_lower = ((mine < bucket[a, None]) & (table[a, None] != _HUB_TABLE))[:, :, None]
     return pairs[~((mine[:, :, None] == theirs[:, None]) & is_lower).any(axis=(1, 2))]
 
 
