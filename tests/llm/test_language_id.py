@@ -61,5 +61,5 @@ def test_long_texts_are_counted_whole(monkeypatch):
 
 def test_without_training_rows_nothing_is_determined(spark):
     model = LanguageModel.fit(documents(spark, [(1, "text", None, "web")]))
-    assert model.judge("text")["lang_pred"] == "und"
+    assert list(model.judge("text").values()) == ["und", 0.0, 4, False]
     assert model.identify(documents(spark, [])).isEmpty()

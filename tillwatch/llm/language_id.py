@@ -83,10 +83,10 @@ class LanguageModel:
     def identify(self, docs: DataFrame) -> DataFrame:
         """Judge each row by its whole ``text`` alone.
 
-        A text that is null or has no letter is ``und``, with score 0, and rejected; so is every
-        text if nothing was learned. Any other gets a learned language, even if it is rejected. Ties
-        go to the first language by code point. Repeated rows and null ids are kept as they are, an
-        empty table gives no rows, and other columns are ignored.
+        A text that is null or has no letter is ``und``, with score 0, and rejected. Any other gets
+        a learned language, even if it is rejected; if none was learned it is ``und`` but accepted.
+        Ties go to the first language by code point. Repeated rows and null ids are kept as they
+        are, an empty table gives no rows, and other columns are ignored.
 
         Returns:
             ``doc_id``, ``lang_pred``, ``score`` (the cosine, 0 to 1), ``letters`` and ``rejected``.
@@ -102,14 +102,14 @@ class LanguageModel:
         """Return the columns of ``identify`` for one text."""
         buckets, counts, letters = count_ngrams(text)
         if not letters or not self.languages:
-            return {"lang_pred": UNDETERMINED, "score": 0.0, "letters": letters, "rejected": True}
+            return dict(lang_pred=UNDETERMINED, score=0.0, letters=letters, rejected=not letters)
         cosines = _tf_idf(buckets, counts, self.idf) @ self.centroids.take(buckets, axis=0)
         language = self.languages[self.owners[cosines.argmax()]]
         score = min(float(cosines.max()), 1.0)
         lengths, lowest = self.cutoffs.get(language, ([0], [0.0]))
         # The cosine of a short text grows about as the root of its length.
         rejected = bool(score <= np.interp(np.sqrt(letters), np.sqrt(lengths), lowest))
-        return {"lang_pred": language, "score": score, "letters": letters, "rejected": rejected}
+        return dict(lang_pred=language, score=score, letters=letters, rejected=rejected)
 
     def _verdict(self, spark: SparkSession) -> Column:
         prepare_executors(spark)
