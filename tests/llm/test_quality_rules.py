@@ -10,7 +10,7 @@ import pytest
 from tests.compare import assert_same_rows
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_ROWS, documents, numbered, plan_of, prose
-from tillwatch.llm.quality_rules import COUNTS, count_texts, judge_documents
+from tillwatch.llm.quality_rules import COUNTS, count_texts, filter_documents, judge_documents
 from tillwatch.llm.sketches import RELATIVE_ERROR, build_sketches, merge_sketches, sketch_quantiles
 from tillwatch.runtime.frames import small_frame
 
@@ -39,6 +39,8 @@ def test_thresholds_adapt_to_the_group_and_fall_back_to_wider_ones(spark):
     groups = [("aa", "web"), ("aa", None), ("aa", "new"), (None, "new"), ("zz", "new")]
     probes = [(n, with_symbols(999), *group) for n, group in enumerate(groups, start=1)]
     verdicts = judge_documents(documents(spark, usual + probes))
+    kept = filter_documents(documents(spark, probes), verdicts)
+    assert_same_rows(kept, documents(spark, probes[1::2]))
     assert_same_rows(
         verdicts.select("doc_id", "kept", "broken_rules").distinct(),
         [(n, n % 2 == 0, ["symbols"] * (n % 2)) for n in range(6)],

@@ -55,10 +55,19 @@ RULES = (
 )
 
 
+def filter_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Join the result of ``judge_documents`` back, and return the kept rows with all columns.
+
+    Rows that share an id all stay if one of them is kept. Rows without an id go.
+    """
+    kept_ids = verdicts.where("kept").select("doc_id").distinct()
+    return lookup_join(docs, kept_ids, "doc_id", "left_semi").to(docs.schema)
+
+
 def judge_documents(
     docs: DataFrame, least_words: int = 50, fence_width: float = 4.0, least_group: int = 30
 ) -> DataFrame:
-    """Count, set thresholds and judge each row. Filter on ``kept``, or join it back by ``doc_id``.
+    """Count, set the thresholds, and judge each row by those of its group.
 
     A document fails the base check if it has fewer than ``least_words`` words, as null and blank
     texts do, or if over half of them are repeated. Such documents do not shape the thresholds. A
