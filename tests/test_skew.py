@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from itertools import accumulate, groupby
 from random import Random
 
@@ -108,10 +108,11 @@ def test_thousands_of_slices_are_planned_and_run(spark, generated_code):
 
 
 @pytest.mark.parametrize("cuts", [[], [5], [1, 1, 4, 8], list(range(0, 14, 2))])
-def test_cuts_are_searched_like_bisect(spark, cuts):
+@pytest.mark.parametrize(("strictly", "bisect"), [(False, bisect_right), (True, bisect_left)])
+def test_cuts_are_searched_like_bisect(spark, cuts, strictly, bisect):
     rows = small_frame(spark, [(n, cuts) for n in range(-1, 15)], "n int, cuts array<int>")
-    found = skew.with_cuts_passed(rows, "passed", F.col("n"), F.col("cuts"), len(cuts))
-    assert [row.passed for row in found.collect()] == [bisect_left(cuts, n) for n in range(-1, 15)]
+    found = skew.with_cuts_passed(rows, "passed", F.col("n"), F.col("cuts"), len(cuts), strictly)
+    assert [row.passed for row in found.collect()] == [bisect(cuts, n) for n in range(-1, 15)]
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])

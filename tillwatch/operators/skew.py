@@ -82,7 +82,8 @@ class Cuts:
         how = "inner" if only_heavy else "left"
         marked = join_bounded(rows, self.groups.slice_counts, self.groups.keys, how)
         if_heavy = F.when(F.col(SLICE_COUNT).isNotNull(), self.positions)
-        placed = with_cuts_passed(marked, SLICE, self.position, if_heavy, self.groups.slices)
+        most = self.groups.slices
+        placed = with_cuts_passed(marked, SLICE, self.position, if_heavy, most, strictly=True)
         return placed.drop(SLICE_COUNT)
 
     def before_slice(self) -> Column:
@@ -151,18 +152,22 @@ def join_bounded(
 
 
 def with_cuts_passed(
-    rows: DataFrame, name: str, value: Column, cuts: Column, most_cuts: int
+    rows: DataFrame, name: str, value: Column, cuts: Column, most_cuts: int, strictly: bool = False
 ) -> DataFrame:
-    """Add ``name``: how many entries of the sorted array ``cuts`` are below ``value``.
+    """Add ``name``: how many entries of the sorted array ``cuts`` are at most ``value``.
 
     This is a binary search, unrolled into one projection per step. It gives null without cuts.
     Do not filter on the result: Spark would push the filter down and inline all steps into it.
+
+    Args:
+        strictly: count only the entries that are below ``value``.
     """
     passed = F.col(name)
     rows = rows.withColumn(name, F.when(cuts.isNotNull(), 0))
     for bit in reversed(range(most_cuts.bit_length())):
         step = 1 << bit
-        reached = F.get(cuts, passed + (step - 1)) < value
+        cut = F.get(cuts, passed + (step - 1))
+        reached = cut < value if strictly else cut <= value
         rows = rows.withColumn(name, passed + F.when(reached, step).otherwise(0))
     return rows
 
