@@ -147,11 +147,11 @@ def _coded_in_order(encoded: DataFrame, ranked_ids: np.ndarray) -> DataFrame:
                 .append_column("data", binary_array(data, varbyte.data_offsets(control)[offsets]))
             )
 
-    parts = shuffle_partitions(spark)
+    parts, position = shuffle_partitions(spark), F.struct(*order)
     ranges = encoded.select(*order).repartitionByRange(parts, *order)
-    lasts = ranges.groupBy(F.spark_partition_id()).agg(F.max(F.struct(*order)).alias("last"))
+    lasts = ranges.groupBy(F.spark_partition_id()).agg(F.max(position).alias("last"))
     cuts = materialise(lasts.agg(F.sort_array(F.collect_list("last")).alias("cuts")), "cuts")
-    placed = with_cuts_passed(encoded, "part", F.struct(*order), cuts.scalar(), parts)
+    placed = with_cuts_passed(encoded, "part", position, cuts.scalar(), parts, strictly=True)
     schema = f"{placed.drop('ids').schema.toDDL()}, control binary, data binary"
     coded = map_batches(placed, code, schema)
     return coded.repartitionById(parts, "part").sortWithinPartitions(*order)
