@@ -24,6 +24,7 @@ REDACTIONS = {
     "+1 (555) 555-0100 192.168.100.200": "[DIAL_NUMBER] [IP]",
     "SSN: 123-45-6789": "SSN: [NATIONAL_ID]",
     'token = "0000made1111up2222for3333tests"': 'token = "[SECRET]"',
+    "password=madeup123 for now": "password=[SECRET] for now",
     "ann [at] example [dot] org": "[MASKED_ADDRESS]",
     "Dear Jane Smith, my name is Zork Blarg.": "Dear [NAME], my name is [NAME].",
 }
@@ -32,6 +33,7 @@ HARMLESS = [
     "the General Public License, version 3, of 2007-06-29",
     "commit 0123456789abcdef0123456789abcdef01234567",
     "order 123456789 of 10000000 bytes, or 3.14159265358979",
+    "the x86-64-v2 build of sk-learn2",
     "Green Valley lies at 999.1.1.1",
 ]
 

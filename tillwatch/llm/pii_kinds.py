@@ -152,9 +152,9 @@ ADDED_KINDS = (
     ),
     Kind(
         "secret",
-        r"(?<![\w-])(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[\w-]{20,}+",
+        r"(?<![\w-])(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[\w-]{8,}+",
         needs="[0-9]",
-        listed="^(?:AIza|AKIA|gh[opsu]_|glpat-|sk[_-]|xox[abp]-)",
+        listed="^(?:AIza|AKIA|gh[opsu]_|glpat-|sk[_-]|xox[abp]-).{16}",
         cues="apikey|bearer|credential|key|passwd|password|secret|token",
     ),
     Kind(
