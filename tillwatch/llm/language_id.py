@@ -32,6 +32,8 @@ _SYMBOLS_AT_ONCE = 1 << 20
 _SPACE = ord(" ")
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
+# Shared among the texts of a language. Whole numbers add up alike in any order.
+_LANGUAGE_WEIGHT = 1 << 50
 _TEXTS_PER_CENTROID = 10
 _CLUSTERING_STEPS = 20
 _SCORE_STEPS = 100
@@ -73,7 +75,7 @@ class LanguageModel:
         sizes = labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1)
         if len(sizes) > MAX_LANGUAGES:
             raise ValueError(f"The column lang has more than {MAX_LANGUAGES} values")
-        idf = _inverse_frequencies(labelled, sum(size for _, size in sizes))
+        idf = _inverse_frequencies(labelled, dict(sizes))
         found = _cluster(_sample(labelled, sizes, sample_texts), idf, centroids)
         languages, owners = np.unique([language for language, _ in found], return_inverse=True)
         matrix = np.array([centre for _, centre in found], np.float32).reshape(-1, _BUCKETS)
@@ -161,20 +163,25 @@ def _tf_idf(buckets: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> np.ndar
     return weights / np.linalg.norm(weights)
 
 
-def _inverse_frequencies(labelled: DataFrame, text_count: int) -> np.ndarray:
+def _inverse_frequencies(labelled: DataFrame, sizes: dict[str, int]) -> np.ndarray:
+    """Let all languages weigh the same, or the largest one's n-grams would pass for commonplace."""
+    weights = {language: _LANGUAGE_WEIGHT // size for language, size in sizes.items()}
+
     def count(batches: Batches) -> Batches:
-        texts = np.zeros(_BUCKETS, np.int64)
+        totals = np.zeros(_BUCKETS, np.int64)
         for batch in batches:
-            for text in batch["text"]:
-                texts[count_ngrams(text.as_py())[0]] += 1
-        seen = np.flatnonzero(texts)
-        yield pa.record_batch({"bucket": seen, "texts": texts[seen]})
-
-    partial = map_batches(labelled.select("text"), count, "bucket long, texts long")
-    totals = partial.groupBy("bucket").agg(F.sum("texts").alias("texts")).toArrow()
-    texts = np.zeros(_BUCKETS)
-    texts[totals["bucket"].to_numpy()] = totals["texts"].to_numpy()
-    return (1 + np.log((1 + text_count) / (1 + texts))).astype(np.float32)
+            for text, language in zip(batch["text"], batch["lang"].to_pylist()):
+                totals[count_ngrams(text.as_py())[0]] += weights[language]
+        seen = np.flatnonzero(totals)
+        yield pa.record_batch({"bucket": seen, "weight": totals[seen]})
+
+    partial = map_batches(labelled.select("text", "lang"), count, "bucket long, weight long")
+    summed = partial.groupBy("bucket").agg(F.sum("weight").alias("weight")).toArrow()
+    shares = np.zeros(_BUCKETS)
+    shares[summed["bucket"].to_numpy()] = summed["weight"].to_numpy() / _LANGUAGE_WEIGHT
+    texts = sum(sizes.values())
+    frequencies = texts * shares / max(len(sizes), 1)
+    return (1 + np.log((1 + texts) / (1 + frequencies))).astype(np.float32)
 
 
 def _sample(labelled: DataFrame, sizes: list[tuple[str, int]], limit: int) -> DataFrame:
