@@ -25,7 +25,7 @@ TOKEN = np.dtype("<u4")
 _TEXT_BYTES_AT_ONCE = 5 << 20
 _LIBRARY_BYTES_AT_ONCE = 128 << 10
 _REMEMBERED_WORDS = 1_500_000
-_SPACING_PROBE = " It's  a\ttest,\n\nof 1 23 \r\n! ? \x0bwhite\x0cspace É \N{COMBINING TILDE} "
+_SPACING_PROBE = " It's  a\ttest,\n\nof 1 23 e.g., \r\n! ? \x0bodd\x0cgaps É \N{COMBINING TILDE} "
 
 
 @dataclass(frozen=True)
@@ -68,14 +68,14 @@ class Encoder:
         self._id_type = np.min_scalar_type(max(self._tokenizer.get_vocab().values()))
         self._words = pa.array([], pa.string())
         self._word_ids = pa.array([], pa.binary())
-        probe = pa.array([_SPACING_PROBE])
-        whole, by_word = (byte_runs(self._ask(x))[0] for x in (probe, split_words(probe)[0]))
-        self.drops_white_space = np.array_equal(whole, by_word)
+        words = _separate_words(pa.array([_SPACING_PROBE]))[0].to_pylist()
+        by_word = [piece for word in words for piece in self._pieces(word)]
+        self.drops_white_space = by_word == self._pieces(_SPACING_PROBE)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of all texts in a row, and the offsets that delimit each text's."""
         if self.drops_white_space:
-            words, counts = split_words(texts)
+            words, counts = _separate_words(texts)
             coded = words.dictionary_encode()
             data, offsets = byte_runs(self._recall(coded.dictionary).take(coded.indices))
             offsets = offsets[offsets_of(counts)]
@@ -83,6 +83,12 @@ class Encoder:
             data, offsets = byte_runs(self._ask(texts.fill_null("")))
         return data.view(self._id_type), offsets // self._id_type.itemsize
 
+    def _pieces(self, text: str) -> list[str]:
+        """Return the parts of a text that the tokenizer's model encodes independently."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(text) if normalizer else text
+        return [piece for piece, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
+
     def _recall(self, words: pa.Array) -> pa.Array:
         """Return the ids of distinct words, asking the library only for those that are new."""
         # Probing with the remembered words keeps the hash table as small as ``words``.
@@ -109,6 +115,15 @@ class Encoder:
         return pa.concat_arrays(answers)
 
 
+def _separate_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Split into words, and part commas and full stops from them so that fewer are new."""
+    data, offsets = byte_runs(texts.fill_null(""))
+    marks = np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord("."))) + 1
+    marks = marks[(data[marks - 1] >= ord("a")) & (data[marks - 1] <= ord("z"))]
+    spaced = binary_array(np.insert(data, marks, ord(" ")), offsets + marks.searchsorted(offsets))
+    return split_words(spaced.view(pa.string()))
+
+
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> Encoder:
     """Keep one encoder per worker process, and with it the words it has seen."""
