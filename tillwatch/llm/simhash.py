@@ -64,15 +64,15 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int =
     and text, any one stays.
     """
     row = spare_name(docs, "_row")
-    identity = F.struct("doc_id", "text_hash")
+    precedence = F.struct(F.isnull("doc_id"), "doc_id", "text_hash")
     keepers = (
         simhash_groups(docs, shingle_words, radius)
         .groupBy("component_id", F.when(F.isnull("component_id"), F.col("fingerprint")))
-        .agg(F.min_by(identity, F.struct(F.isnull("doc_id"), identity)).alias(row))
+        .agg(F.min_by(F.concat_ws(":", "doc_id", "text_hash"), precedence).alias(row))
     )
-    identified = docs.withColumn(row, F.struct("doc_id", _text_hash()))
-    kept = identified.join(keepers.select(row), row, "left_semi")
-    return kept.dropDuplicates([row]).drop(row)
+    identified = docs.withColumn(row, F.concat_ws(":", "doc_id", _text_hash()))
+    # The join reuses the shuffle that merges repeated rows, so the texts move only once.
+    return identified.dropDuplicates([row]).join(keepers.select(row).hint("merge"), row).drop(row)
 
 
 def fingerprint_texts(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
