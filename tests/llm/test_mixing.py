@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 
@@ -49,6 +50,25 @@ def test_the_mix_emits_the_planned_rows_however_the_work_is_spread(cramped, plan
     assert_same_rows(mixed.select("doc_id", "source", "rate"), planned)
 
 
+def test_trying_seeds_brings_sources_with_very_uneven_documents_near_their_targets(spark):
+    sizes = [400 // rank for rank in range(1, 41)]
+    rows = [(n, "w " * sizes[n // 10], "aa", f"source {n % 10}") for n in range(400)]
+    mix = Mix(named_weights({}, others=1), budget=0.5)
+
+    def worst_miss(mix: Mix) -> float:
+        taken = Counter()
+        for row in mix.plan(documents(spark, rows)).collect():
+            taken[row.source] += row.size * row.copies / row.target
+        return max(abs(share - 1) for share in taken.values())
+
+    assert worst_miss(mix) < 0.05 < worst_miss(replace(mix, attempts=1))
+
+
+def test_texts_without_an_id_are_drawn_one_by_one(spark):
+    docs = documents(spark, [(None, f"text {n}", "aa", "web") for n in range(1000)])
+    assert 490 <= Mix(named_weights({"web": 1}), budget=0.5).apply(docs).count() <= 510
+
+
 def test_named_weights_and_a_budget_beyond_all_caps(spark):
     docs = documents(spark, [(1, "a b", "aa", "x"), (2, "c", "aa", "y"), (3, "d", "aa", None)])
     mix = Mix(named_weights({"x": 1, "y": 0.5}), budget=10, most_repeats=2)

@@ -2,8 +2,10 @@
 
 Sizes are counted in words. Each source gets a target in proportion to its weight and from that a
 repetition rate. A document is emitted ``floor(rate)`` times, and once more with a probability of
-the rate's fraction. A hash makes that draw, so reruns and retried tasks agree. Only built-in Spark
-functions are used.
+the rate's fraction. A seeded hash makes that draw, so reruns and retried tasks agree.
+
+A few very long documents can carry one draw far from the target. So several seeds are tried on the
+sizes alone, and each source uses the one that comes nearest. Only built-in Spark functions run.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.expressions import hash_fraction, spare_name, words
+from tillwatch.llm.expressions import hash_fraction, words
 from tillwatch.llm.prefix_sums import with_prefix_sums
 from tillwatch.operators.joins import lookup_join
 from tillwatch.runtime.scratch import materialise
@@ -52,38 +54,60 @@ class Mix:
     """A recipe for a mix.
 
     A null text has size 0, and a null ``source`` is a source of its own. A source without words or
-    without weight has target 0 and is left out. The draw depends on the seed and ``doc_id`` alone,
-    so rows that share an id, or have none, share it too. An empty table gives an empty mix.
+    without weight has target 0 and is left out. The draw depends on the seed, ``doc_id`` and text,
+    so only rows that are equal in both share it. Of seeds that come equally near, the lowest is
+    used. An empty table gives an empty mix.
 
     Attributes:
         budget: the size of the mix, as a share of the size of all documents.
         most_repeats: no target exceeds this many times its source's size. The excess is shared
             among the other sources by weight, as far as they can take it.
+        attempts: how many seeds each source tries; its miss shrinks about in proportion. The choice
+            sways the chances of documents that are a large part of their source. With 1, all draws
+            are independent.
     """
 
     weighting: Weighting
     budget: float = 1.0
     most_repeats: int = 3
     seed: int = 42
+    attempts: int = 32
+
+    def __post_init__(self) -> None:
+        if self.attempts < 1:
+            raise ValueError("A mix needs at least one attempt")
 
     def apply(self, docs: DataFrame) -> DataFrame:
         """Return each row, with all its columns unchanged, as many times as the mix takes it."""
-        targets = self.targets(docs.select("source", _size()))
-        row = spare_name(docs, "_row")
-        rated = _with_targets(docs.select("doc_id", "source", F.struct("*").alias(row)), targets)
-        return rated.select(F.inline(F.array_repeat(F.col(row), self._copies())))
+        rows = docs.select("source", _identity(), F.struct("*").alias("row"))
+        rated = _with_targets(rows, self._targets(_sizes(docs)))
+        return rated.select(F.inline(F.array_repeat(F.col("row"), _copies(F.col("seed")))))
 
     def plan(self, docs: DataFrame) -> DataFrame:
         """Account for what ``apply`` does, without moving any text.
 
         Returns:
-            For each row: ``doc_id``, ``source``, ``size``, its source's ``source_size``, ``target``
-            and ``rate``, and its number of ``copies``, which may be 0.
+            For each row: ``doc_id``, ``source``, ``size``, its source's ``source_size``,
+            ``target``, ``rate`` and ``seed``, and its number of ``copies``, which may be 0.
         """
-        sized = materialise(docs.select("doc_id", "source", _size()), "sizes")
-        return _with_targets(sized, self.targets(sized)).withColumn("copies", self._copies())
+        sized = _sizes(docs)
+        rated = _with_targets(sized, self._targets(sized))
+        return rated.withColumn("copies", _copies(F.col("seed"))).drop("identity")
+
+    def _targets(self, sized: DataFrame) -> DataFrame:
+        """Add each source's best ``seed`` to its rates. One pass sums what all seeds would take."""
+
+        def outcome(seed: Column) -> Column:
+            miss = F.abs(F.sum(F.col("size") * _copies(seed)) - F.col("target"))
+            return F.struct(miss.alias("miss"), seed.alias("seed"))
 
-    def targets(self, sized: DataFrame) -> DataFrame:
+        seeds = range(self.seed * self.attempts, (self.seed + 1) * self.attempts)
+        best = F.array_min(F.array(*[outcome(F.lit(seed).cast("long")) for seed in seeds]))
+        rates = self._rates(sized)
+        by_source = _with_targets(sized, rates).groupBy(*rates.columns)
+        return materialise(by_source.agg(best["seed"].alias("seed")), "targets")
+
+    def _rates(self, sized: DataFrame) -> DataFrame:
         """Return ``source``, ``source_size``, ``target`` and ``rate``, given the rows' ``size``."""
         sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
         sources = materialise(self.weighting(materialise(sizes, "sources")), "weights")
@@ -109,14 +133,20 @@ class Mix:
         left = self.budget * size - F.col("cap_before")
         return ordered.agg(F.max(F.try_divide(left, weight - F.col("weight_before")))).first()[0]
 
-    def _copies(self) -> Column:
-        whole = F.floor("rate")
-        is_drawn = hash_fraction(F.lit(self.seed), "doc_id") < F.col("rate") - whole
-        return (whole + is_drawn.cast("int")).cast("int")
+
+def _copies(seed: Column) -> Column:
+    whole = F.floor("rate")
+    is_drawn = hash_fraction("identity", seed) < F.col("rate") - whole
+    return (whole + is_drawn.cast("int")).cast("int")
+
+
+def _identity() -> Column:
+    return F.xxhash64("doc_id", "text").alias("identity")
 
 
-def _size() -> Column:
-    return F.size(words(F.col("text"))).cast("long").alias("size")
+def _sizes(docs: DataFrame) -> DataFrame:
+    size = F.size(words(F.col("text"))).cast("long").alias("size")
+    return materialise(docs.select("doc_id", "source", size, _identity()), "sizes")
 
 
 def _with_targets(rows: DataFrame, targets: DataFrame) -> DataFrame:
