@@ -48,6 +48,27 @@ def test_written_shards_hold_the_same_rows_in_slot_order(spark, placed, tmp_path
         assert [(row["doc_id"], row["text"]) for row in written] == expected
 
 
+@pytest.mark.parametrize("shared_id", [None, 7])
+def test_rows_that_are_equal_in_id_and_text_are_spread_evenly(spark, tmp_path, shared_id):
+    rows = numbered(f"{n:04}" for n in range(400))
+    rows += [(shared_id, "same", "aa", f"source {n}") for n in range(400)]
+    write_shards(documents(spark, rows), str(tmp_path / "shards"), 8)
+    written = spark.read.parquet(str(tmp_path / "shards"))
+    assert_same_rows(written.select("doc_id", "text", "lang", "source"), rows)
+    assert_same_rows(written.groupBy("shard").count(), [(shard, 100) for shard in range(8)])
+
+
+@pytest.mark.parametrize("rows", [ODD_ROWS, []])
+def test_written_rows_follow_the_assignment_where_shards_stay_empty(spark, tmp_path, rows):
+    write_shards(documents(spark, rows), str(tmp_path / "shards"), 9)
+    written = [
+        (doc_id, int(path.parent.name.removeprefix("shard=")))
+        for path in tmp_path.glob("shards/shard=*/*.parquet")
+        for doc_id in pq.read_table(path)["doc_id"].to_pylist()
+    ]
+    assert_same_rows(written, assign_shards(documents(spark, rows), 9).select("doc_id", "shard"))
+
+
 def test_odd_rows(spark):
     placed = assign_shards(documents(spark, ODD_ROWS), 4).sort("shard", "slot").collect()
     assert_contiguous(placed)

@@ -10,13 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.expressions import digest, or_empty, spare_name
+from tillwatch.llm.expressions import digest, or_empty
 from tillwatch.llm.prefix_sums import with_prefix_sums
-from tillwatch.runtime.scratch import materialise
+from tillwatch.operators.skew import with_cuts_passed
+from tillwatch.runtime.scratch import materialise, scratch_scope
 
 # Equal texts that together take up no more than this share of a shard are never cut apart.
 _WHOLE_GROUP_SHARE = 0.001
 
+_AMONG_EQUALS = ("doc_id", "row_key")
+_LINE = ("text_digest", *_AMONG_EQUALS)
+
 
 def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
     """Give each document a ``shard`` from 0 and a gapless ``slot`` in it from 0.
@@ -33,23 +37,53 @@ def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
         ``doc_id``, ``text_digest``, ``text_crc32``, ``size``, ``position`` (the bytes before the
         document, over all shards), ``shard`` and ``slot``.
     """
-    if shards < 1:
-        raise ValueError("There must be at least one shard")
+    return _place(materialise(docs.select(*_measures()), "sizes"), shards).drop("row_key")
+
+
+def write_shards(docs: DataFrame, path: str, shards: int) -> None:
+    """Write all columns to a new folder, as Parquet files under ``shard=0``, ``shard=1``, ...
+
+    Rows go where ``assign_shards`` puts them. Within a shard, the files in name order hold the
+    documents in slot order. Texts are shuffled once, and many tasks share the writing of each
+    shard. A column of the input that is called ``shard`` is replaced.
+    """
+    place = F.struct(*_LINE)
+    with scratch_scope(docs.sparkSession):
+        rows = docs.drop("shard").select(*_measures(), F.struct("*").alias("row"))
+        rows = materialise(rows, "documents")
+        # Shards are contiguous, so the first row of each tells every row's shard without a join.
+        firsts = _place(rows.drop("row"), shards).where(F.col("slot") == 0)
+        listed = F.sort_array(F.collect_list(F.struct("shard", place.alias("start"))))
+        cuts = materialise(firsts.agg(listed.alias("cuts")), "cuts")
+        numbers, starts = (cuts.select(f"cuts.{field}").scalar() for field in ("shard", "start"))
+        placed = with_cuts_passed(rows.repartitionByRange(*_LINE), "begun", place, starts, shards)
+        placed = placed.withColumn("shard", F.element_at(numbers, F.col("begun")))
+        ordered = placed.sortWithinPartitions("shard", *_LINE)
+        ordered.select("row.*", "shard").write.partitionBy("shard").parquet(path)
+
+
+def _measures() -> list[Column]:
+    """Return what places a row. ``row_key`` tells repeated rows apart, once it has been stored."""
     content = or_empty("text").cast("binary")
-    sized = docs.select(
-        "doc_id",
+    return [
+        F.col("doc_id"),
         digest(content).alias("text_digest"),
         F.crc32(content).alias("text_crc32"),
         (F.octet_length(content).cast("long") + 1).alias("size"),
-    )
-    sized = materialise(sized, "sizes")
+        F.monotonically_increasing_id().alias("row_key"),
+    ]
+
+
+def _place(sized: DataFrame, shards: int) -> DataFrame:
+    if shards < 1:
+        raise ValueError("There must be at least one shard")
     total, largest = (value or 1 for value in sized.agg(F.sum("size"), F.max("size")).first())
 
     lined_up = with_prefix_sums(
         _with_cut_points(sized, max(largest, _WHOLE_GROUP_SHARE * total / shards)),
         order=["text_digest", "cut_point"],
         amounts={"bytes": F.col("size"), "rows": F.lit(1)},
-        tie_order=["doc_id"],
+        tie_order=_AMONG_EQUALS,
     )
     doubled_middle = "cast(bytes_before_run + bytes_after_run AS decimal(25))"
     shard = F.expr(f"cast({doubled_middle} * {shards} div {2 * total} AS int)").alias("shard")
@@ -61,22 +95,6 @@ def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
     return numbered.select(*sized.columns, "position", "shard", slot)
 
 
-def write_shards(docs: DataFrame, path: str, shards: int) -> None:
-    """Write all columns to a new folder, as Parquet files under ``shard=0``, ``shard=1``, ...
-
-    Within a shard, the files in name order hold the documents in slot order. Many tasks share the
-    writing of each shard. A column of the input that is called ``shard`` is replaced.
-    """
-    row, slot = spare_name(docs, "_row"), spare_name(docs, "_slot")
-    places = assign_shards(docs, shards).groupBy(F.struct("doc_id", "text_digest").alias(row))
-    # Repeated rows cannot be told apart, so they all go where the first of them belongs.
-    places = places.agg(F.min("shard").alias("shard"), F.min("position").alias(slot))
-    text_digest = digest(or_empty("text").cast("binary")).alias("text_digest")
-    placed = docs.drop("shard").withColumn(row, F.struct("doc_id", text_digest)).join(places, row)
-    ordered = placed.repartitionByRange(slot).sortWithinPartitions("shard", slot)
-    ordered.drop(row, slot).write.partitionBy("shard").parquet(path)
-
-
 def _with_cut_points(sized: DataFrame, most_bytes: float) -> DataFrame:
     """Add ``cut_point``, which differs among equal texts only if they are too large to stay whole.
 
@@ -88,5 +106,5 @@ def _with_cut_points(sized: DataFrame, most_bytes: float) -> DataFrame:
         .where("is_oversized")
     )
     marked = sized.join(F.broadcast(oversized), "text_digest", "left")
-    cut_point = F.when(F.col("is_oversized"), F.col("doc_id"))
+    cut_point = F.when(F.col("is_oversized"), F.struct(*_AMONG_EQUALS))
     return marked.select(*sized.columns, cut_point.alias("cut_point"))
