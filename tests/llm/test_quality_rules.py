@@ -61,6 +61,15 @@ def test_base_check_and_odd_rows(spark):
     assert judge_documents(documents(spark, [])).isEmpty()
 
 
+@pytest.mark.parametrize("session", ["spark", "cramped"])
+def test_rows_with_a_shared_or_null_id_follow_their_own_verdict(request, session):
+    good = [(1, prose(1), "aa", "web"), *[(None, prose(2), None, None)] * 60]
+    bad = [(1, "too short", "aa", "web"), (None, None, None, None)]
+    spark = request.getfixturevalue(session)
+    docs = documents(spark, good + bad)
+    assert_same_rows(filter_documents(docs, judge_documents(docs)), documents(spark, good))
+
+
 def test_merged_sketches_give_quantiles_within_their_error(spark):
     values = [0.0] * 500 + np.random.default_rng(1).lognormal(0, 3, 4500).tolist()
     rows = [(n % 7, "all", value) for n, value in enumerate([*values, None])]

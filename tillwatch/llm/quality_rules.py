@@ -15,13 +15,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.expressions import WORD, let, or_empty, words
+from tillwatch.llm.expressions import WORD, let, or_empty, spare_name, words
 from tillwatch.llm.sketches import build_sketches, merge_sketches, sketch_quantiles
 from tillwatch.operators.joins import lookup_join
 from tillwatch.runtime.scratch import materialise
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
+_KEYS = ("doc_id", "lang", "source")
 _NO_SYMBOLS = "[^#*$%&|<>]+"
 _WINDOW = 3
 _LEVELS = {"low": 0.2, "median": 0.5, "high": 0.8}
@@ -58,10 +59,12 @@ RULES = (
 def filter_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Join the result of ``judge_documents`` back, and return the kept rows with all columns.
 
-    Rows that share an id all stay if one of them is kept. Rows without an id go.
+    Each row follows its own verdict, even if its ``doc_id`` is null or other texts share it.
     """
-    kept_ids = verdicts.where("kept").select("doc_id").distinct()
-    return lookup_join(docs, kept_ids, "doc_id", "left_semi").to(docs.schema)
+    row = spare_name(docs, "_row")
+    kept = verdicts.where("kept").select(F.struct(*_KEYS, "text_hash").alias(row)).distinct()
+    identified = docs.withColumn(row, F.struct(*_KEYS, _text_hash()))
+    return lookup_join(identified, kept, row, "left_semi").drop(row)
 
 
 def judge_documents(
@@ -96,7 +99,7 @@ def judge_documents(
 
 
 def count_texts(docs: DataFrame) -> DataFrame:
-    """Return ``doc_id``, ``lang``, ``source`` and these counts of each whole text.
+    """Return ``doc_id``, ``lang``, ``source``, ``text_hash`` and these counts of each whole text.
 
     ``n_words``: runs between ASCII white space. ``word_chars``: their code points. ``n_symbols``:
     characters of ``#*$%&|<>``. ``n_lines``: lines with a word. ``n_dup_lines``: those of them that
@@ -104,9 +107,9 @@ def count_texts(docs: DataFrame) -> DataFrame:
     """
     text = or_empty("text")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    keys = ("doc_id", "lang", "source")
     parts = docs.select(
-        *keys,
+        *_KEYS,
+        _text_hash(),
         words(text).alias("words"),
         lines.alias("lines"),
         F.length(F.regexp_replace(text, _NO_SYMBOLS, "")).alias("n_symbols"),
@@ -119,7 +122,8 @@ def count_texts(docs: DataFrame) -> DataFrame:
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": _repeated_words(F.col("words")),
     }
-    return parts.select(*keys, *[count.cast("long").alias(name) for name, count in counts.items()])
+    named = [count.cast("long").alias(name) for name, count in counts.items()]
+    return parts.select(*_KEYS, "text_hash", *named)
 
 
 def fit_thresholds(counted: DataFrame, fence_width: float, least_group: int) -> DataFrame:
@@ -144,6 +148,10 @@ def fit_thresholds(counted: DataFrame, fence_width: float, least_group: int) ->
     return options.groupBy("lang", "source").agg(F.map_from_entries(narrowest).alias("limits"))
 
 
+def _text_hash() -> Column:
+    return F.xxhash64("text").alias("text_hash")
+
+
 def _scope(depth: int) -> Column:
     """Name the corpus, a language, or a source within a language, by a path of that depth."""
     return F.slice(F.array(F.col("lang").cast("string"), F.col("source").cast("string")), 1, depth)
