@@ -48,6 +48,7 @@ def test_from_export_to_locks(spark, awkward_dir, tmp_path, capsys):
         ("reload E S", "loading.reload_tables", {"export": "E", "store_location": "S"}),
         ("append E S --table users", "loading.append_table", {"export": "E", "table": USERS}),
         ("statistics S", "updates.build_user_statistics", {"store_location": "S"}),
+        ("backfill S H", "history.backfill_profiles", {"history_location": "H"}),
         ("explore S R", "exploration.write_report", {"report_location": "R"}),
         ("features S F --categories-of M", "features.build_feature_store", {"model_location": "M"}),
         ("assess F R", "training.assess_training", {"report_location": "R", "search": Search()}),

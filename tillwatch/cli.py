@@ -8,6 +8,7 @@ import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from datetime import date
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from tillwatch.jobs import (
     end_to_end,
     exploration,
     features,
+    history,
     loading,
     patrol,
     training,
@@ -34,6 +36,7 @@ from tillwatch.schema import (
     TableSpec,
 )
 from tillwatch.sources.database import Database
+from tillwatch.sources.reports import Report
 from tillwatch.sources.store import Store
 from tillwatch.sources.table import StoredTable
 from tillwatch.streaming import actions, ingest, payments
@@ -52,6 +55,9 @@ _ARGUMENTS = {
     "feed": {"help": "Parquet data with payment messages"},
     "payments": {"help": "folder in which Parquet files of payments arrive"},
     "scores": {"help": "folder in which Parquet files of model scores arrive"},
+    "history": {"help": "location of the table of monthly statistics"},
+    "training_day": {"type": date.fromisoformat, "help": "learn from the time before this day"},
+    "check_dates": {"type": date.fromisoformat, "nargs": "+", "help": "days on which to decide"},
     "user_id": {"help": "id of the user"},
     "url": {"help": "JDBC address of the database"},
     "--properties": {"type": Path, "help": "JSON file with JDBC options, such as the password"},
@@ -203,6 +209,22 @@ def _decide(spark: SparkSession, args: Namespace) -> DataFrame:
     return patrol.patrol(spark, args.features, args.model, _costs(args), args.user_id)
 
 
+@_command("backfill", "store", "history")
+def _backfill(spark: SparkSession, args: Namespace) -> None:
+    """Store each payer's statistics as they stood at every month's end."""
+    history.backfill_profiles(spark, args.store, args.history)
+
+
+@_command("replay", "store", "report", "training_day", "check_dates", *_COSTS)
+def _replay(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Train on the past, and report when later users would have been locked."""
+    decisions = history.replay_patrol(
+        spark, args.store, args.training_day, args.check_dates, _costs(args)
+    )
+    stored = Report.write(spark, args.report, {"decisions": decisions}).read("decisions")
+    return stored.where("first_lock").groupBy("label").agg({"*": "count", "later_usd": "sum"})
+
+
 @_command("lock", "actions", "store")
 def _lock(spark: SparkSession, args: Namespace) -> None:
     """Carry out the recommended locks in the stored users table."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
@@ -26,6 +27,9 @@ STATISTICS = (
 # Payers whose total spend reaches this quantile are left out where users are compared.
 OUTLIER_QUANTILE = 0.99
 
+# Months are numbered from 1, starting at this day.
+_EPOCH = date(1970, 1, 1)
+
 
 def payer_totals(payments: DataFrame) -> DataFrame:
     """Return each payer's count, first and last date, mean gap in hours and stored dollars.
@@ -76,7 +80,7 @@ def statistics_given_busy_payers(
     busy_amount = F.when(is_busy, F.col("amount")).alias("busy_amount")
     partial = _slice_statistics(salted, ["user_id", SLICE], per_dollar, busy_amount)
     partial = materialise(partial, "payer-slices")
-    merged = _busy_statistics(partial.where(is_busy), per_dollar).drop("first", "last")
+    merged = _busy_statistics(partial.where(is_busy), ["user_id"], per_dollar).drop("first", "last")
     return partial.where(~is_busy).select(*merged.columns).unionByName(merged)
 
 
@@ -85,6 +89,41 @@ def stored_payer_statistics(payments: DataFrame) -> DataFrame:
     return payer_statistics(payments, stored_cents(), CENTS_PER_DOLLAR)
 
 
+def monthly_payer_statistics(payments: DataFrame, amount: Column) -> DataFrame:
+    """Return ``as_of``, ``user_id`` and the ``STATISTICS`` of the payments before that day.
+
+    ``as_of`` is the first day after each month, from the payer's first one to the table's last.
+    Payments are repeated for later months only after the shuffle, or for very busy payers after
+    equal amounts have been merged. The medians are exact.
+    """
+    moment = F.col("created_date")
+    rows = materialise(payments.select("user_id", amount.alias("amount"), moment), "amounts")
+    busy = find_heavy_groups(rows, ["user_id"])
+    rows = rows.withColumn("month_no", 12 * (F.year(moment) - _EPOCH.year) + F.month(moment))
+    last_month = rows.agg(F.max("month_no")).first()[0] or 0
+    from_then_on = F.explode(F.sequence("month_no", F.lit(last_month)))
+    keys = ["user_id", "month_no"]
+
+    ordinary = busy.mark(rows).where(F.isnull(SLICE_COUNT)) if busy else rows
+    repeated = ordinary.repartition("user_id").withColumn("month_no", from_then_on)
+    snapshots = _slice_statistics(repeated, keys, per_dollar=1)
+    if busy:
+        merged = (
+            busy.mark(rows)
+            .where(F.isnotnull(SLICE_COUNT))
+            .groupBy(*keys, F.col("amount").alias("busy_amount"))
+            .agg(
+                F.count("*").alias("transaction_count"),
+                F.min(moment).alias("first"),
+                F.max(moment).alias("last"),
+            )
+        )
+        repeated = merged.withColumn("month_no", from_then_on)
+        snapshots = snapshots.unionByName(_busy_statistics(repeated, keys, per_dollar=1))
+    as_of = F.add_months(F.lit(_EPOCH), F.col("month_no"))
+    return snapshots.select(as_of.alias("as_of"), "user_id", *STATISTICS)
+
+
 def user_profiles(users: DataFrame, countries: DataFrame, statistics: DataFrame) -> DataFrame:
     """Put account attributes and payment statistics side by side.
 
@@ -149,17 +188,17 @@ def _slice_statistics(
     return _summarise(ranked.groupBy(*keys, *apart_by), per_dollar, F.lit(1), moment, moment)
 
 
-def _busy_statistics(slices: DataFrame, per_dollar: int) -> DataFrame:
-    merged = slices.groupBy("user_id", F.col("busy_amount").alias("amount")).agg(
+def _busy_statistics(slices: DataFrame, keys: Sequence[str], per_dollar: int) -> DataFrame:
+    merged = slices.groupBy(*keys, F.col("busy_amount").alias("amount")).agg(
         F.sum("transaction_count").alias("copies"),
         F.min("first").alias("first"),
         F.max("last").alias("last"),
     )
     copies = F.col("copies")
     ranked = with_running_totals(
-        materialise(merged, "busy-payers"), ["user_id"], ["amount"], {"priced": _priced(copies)}
+        materialise(merged, "busy-payers"), keys, ["amount"], {"priced": _priced(copies)}
     )
-    return _summarise(ranked.groupBy("user_id"), per_dollar, copies, F.col("first"), F.col("last"))
+    return _summarise(ranked.groupBy(*keys), per_dollar, copies, F.col("first"), F.col("last"))
 
 
 def _priced(copies: Column) -> Column:

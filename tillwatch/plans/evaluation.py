@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.operators import metrics
+from tillwatch.operators.calibration import calibrate
 from tillwatch.operators.metrics import METRICS, RUN
 from tillwatch.sources.store import Store
 
@@ -37,6 +38,11 @@ def score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.summarise_runs(evaluate_models(spark, data_dir), ["model_name"])
 
 
+def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map each run's scores to its observed fraud rates, which the decision rule takes them for."""
+    return calibrate(logged_verdicts(spark, data_dir), RUN)
+
+
 def logged_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the score log with the true label of each row."""
     return metrics.logged_verdicts(*Store(spark, data_dir).read_all("model_scores", "users"))

@@ -19,6 +19,14 @@ thresholds AS (
            downwards AS (PARTITION BY model_name, run_no ORDER BY score DESC)
 )"""
 
+# The counts that a calibration is fitted to.
+SCORE_STEPS = f"""
+WITH {VERDICTS}
+SELECT model_name, run_no, score, count(*) AS row_count, count(*) FILTER (fraud) AS fraudster_count
+FROM verdicts WHERE score BETWEEN 0 AND 1
+GROUP BY ALL ORDER BY ALL
+"""
+
 
 def _metrics(weight: str) -> str:
     """Return a query for the metrics, with the two ranking metrics as means over the fraudsters."""
