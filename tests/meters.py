@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 import pytest
 from pyspark import Accumulator
-from pyspark.sql import DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -42,3 +42,23 @@ def recorded_writes() -> Iterator[list[tuple[str, list[str]]]]:
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(DataFrameWriter, "parquet", recording)
         yield writes
+
+
+def metered_session(spark: SparkSession) -> SparkSession:
+    """Return a session for ``rows_shuffled``, in which a few hundred keys are not broadcast."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", 1000)
+    return session
+
+
+def rows_shuffled(rows: DataFrame) -> int:
+    """Compute rows of a ``metered_session``, and count what passes through all their shuffles."""
+
+    def below(node) -> int:
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(below(children.apply(at)) for at in range(children.size()))
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan())

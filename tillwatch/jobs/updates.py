@@ -11,7 +11,7 @@ from tillwatch.operators.profiles import STATISTICS, stored_payer_statistics
 from tillwatch.operators.versions import newest_payments, overlay, with_message_no
 from tillwatch.runtime.scratch import materialise, scratch_scope
 from tillwatch.schema import PAYMENTS
-from tillwatch.sources.buckets import Buckets
+from tillwatch.sources.buckets import COMPRESSION, Buckets
 from tillwatch.sources.store import Store
 from tillwatch.sources.table import StoredTable
 
@@ -29,8 +29,9 @@ def merge_feed(payments: StoredTable, feed: DataFrame, refresh: Refresh | None =
     Each row keeps the ``message_no`` that it came from, and only a higher one replaces it. So the
     feed may be applied at once, in pieces of any order, or twice.
 
-    The first merge into a large table partitions it by user, and sets up a narrow table of owners
-    beside it that is partitioned by ``id``. From then on a merge reads only the buckets it touches.
+    The first small merge into a large table partitions it by user, and sets up a narrow table of
+    owners beside it that is partitioned by ``id``. From then on a merge reads only the buckets it
+    touches. A feed that would touch most buckets scans the table as it lies instead.
 
     Args:
         payments: a table with ``id``, ``user_id`` and any of the other payment columns.
@@ -39,8 +40,10 @@ def merge_feed(payments: StoredTable, feed: DataFrame, refresh: Refresh | None =
             next run finds the same changes and repeats it.
     """
     with scratch_scope(payments.spark):
-        owners = _owners_of(payments)
-        changes = materialise(_unapplied(payments, owners or payments, feed), "changes")
+        ids = materialise(feed.select("id").distinct(), "feed-ids", COMPRESSION)
+        owners = _owners_of(payments, ids.count())
+        unapplied = _unapplied(payments, (owners or payments).read_keys(ids), feed)
+        changes = materialise(unapplied, "changes", COMPRESSION)
         if changes.isEmpty():
             return
         versions = changes.drop("former_owner")
@@ -79,13 +82,13 @@ def apply_feed(spark: SparkSession, store_location: str, feed: DataFrame) -> Non
     merge_feed(store.writable(PAYMENTS), feed, refresh if statistics.exists() else None)
 
 
-def _owners_of(payments: StoredTable) -> StoredTable | None:
-    """Return the current table of owners, or None if the payments are too few to need one.
+def _owners_of(payments: StoredTable, lookups: int) -> StoredTable | None:
+    """Return the current table of owners, or None while buckets would save no reading.
 
     It notes the version of the payments that it describes. After a stop between the two commits,
     or a load or an append, that no longer matches and it is built anew.
     """
-    buckets = payments.partition_by("user_id")
+    buckets = payments.partition_by("user_id", lookups)
     if buckets.count == 1:
         return None
     owners = StoredTable(payments.spark, f"{payments.location}/owners")
@@ -95,12 +98,11 @@ def _owners_of(payments: StoredTable) -> StoredTable | None:
     return owners
 
 
-def _unapplied(payments: StoredTable, owners: StoredTable, feed: DataFrame) -> DataFrame:
+def _unapplied(payments: StoredTable, known: DataFrame, feed: DataFrame) -> DataFrame:
     """Return the feed's versions that are newer than the stored ones, with the ``former_owner``."""
     kept_columns = [name for name in payments.column_names if name not in ("id", "message_no")]
     newest = newest_payments(feed, kept_columns)
-    stored = with_message_no(owners.read_keys(feed.select("id").distinct()))
-    stored = stored.select(*_OWNER_COLUMNS).toDF("id", "former_owner", "applied")
+    stored = with_message_no(known).select(*_OWNER_COLUMNS).toDF("id", "former_owner", "applied")
     is_newer = F.col("applied").isNull() | (F.col("message_no") > F.col("applied"))
     return newest.join(stored, "id", "left").where(is_newer).drop("applied")
 
