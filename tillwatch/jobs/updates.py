@@ -76,7 +76,8 @@ def apply_feed(spark: SparkSession, store_location: str, feed: DataFrame) -> Non
     statistics = store.table(USER_STATISTICS)
 
     def refresh(users: DataFrame, payments: DataFrame) -> None:
-        needed = materialise(payments.select("user_id", "created_date", "amount_usd"), "payments")
+        amounts = payments.select("user_id", "created_date", "amount_usd")
+        needed = materialise(amounts, "payments", COMPRESSION)
         statistics.upsert(_statistics(needed, refreshed=True), ["user_id"], delete=users)
 
     merge_feed(store.writable(PAYMENTS), feed, refresh if statistics.exists() else None)

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.operators.joins import one_to_one_join
+from tillwatch.operators.joins import sieved_join
 from tillwatch.schema import PAYMENTS
 
 
@@ -39,8 +39,11 @@ def with_message_no(payments: DataFrame) -> DataFrame:
 
 
 def overlay(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """Let ``changes``, which are unique by ``key``, replace or add to ``rows``."""
-    untouched = one_to_one_join(rows, changes.select(key), key, "left_anti")
+    """Let ``changes``, which are unique by ``key``, replace or add to ``rows``.
+
+    Where the changes are many, ``rows`` are read twice instead of being shuffled.
+    """
+    untouched = sieved_join(rows, changes.select(key), key, "left_anti")
     return untouched.unionByName(changes, allowMissingColumns=True)
 
 
