@@ -7,7 +7,10 @@ from datetime import date, datetime
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillwatch.operators.features import PROFILE_FEATURES, FeatureTable
+from tillwatch.operators.vocabulary import Vocabulary
 from tillwatch.runtime.frames import small_frame
 from tillwatch.schema import TableSpec
 
@@ -65,3 +68,14 @@ def rate_row(code: str, rate: str) -> str:
 def table(spark: SparkSession, spec: TableSpec, rows: Iterable[dict]) -> DataFrame:
     values = [[row.get(name) for name in spec.column_names] for row in rows]
     return small_frame(spark, values, spec.schema)
+
+
+def feature_table(spark: SparkSession, users: int) -> FeatureTable:
+    kind_of_user = F.col("id") % 5
+    rows = spark.range(users).select(
+        F.col("id").cast("string").alias("user_id"),
+        F.when(kind_of_user == 0, 1).otherwise(-1).alias("label"),
+        *[kind_of_user.cast(kind).alias(name) for name, kind in PROFILE_FEATURES.items()],
+        F.array().cast("array<double>").alias("shares"),
+    )
+    return FeatureTable(rows, Vocabulary(()))
