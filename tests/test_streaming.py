@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from tests import awkward_data
 from tests.compare import assert_matches_sql, assert_same_rows, connect
 from tests.failures import stop_before_commit
+from tests.meters import metered_session, rows_shuffled
 from tests.rows import message, uuid
 from tillwatch.jobs.features import compute_features
 from tillwatch.ml.model import FraudModel, TreeSettings
 from tillwatch.operators.decisions import with_action
 from tillwatch.operators.versions import newest_payments, overlay
-from tillwatch.plans import streams_sql
+from tillwatch.plans import streams_sql, updates_sql
 from tillwatch.schema import FRAUDSTERS, MODEL_SCORES, PAYMENT_FEED, PAYMENTS, TableSpec
 from tillwatch.sources.store import Store
 from tillwatch.streaming import actions, ingest, payments
@@ -127,6 +128,29 @@ def test_patrol_ends_with_the_batch_scores(spark, store, awkward_dir, deliver_ro
     assert_same_rows(owners, [("new owner",)])
 
 
+def test_patrol_picks_feed_owners_without_a_shuffle(spark, awkward_dir, tmp_path, monkeypatch):
+    session, shuffled = metered_session(spark), []
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    store, model = Store(session, str(tmp_path / "store")), str(tmp_path / "model")
+    stump = TreeSettings(max_depth=1, trees=1)
+    FraudModel.fit(compute_features(Store(spark, awkward_dir)), stump).save(spark, model)
+
+    def metered(source, vocabulary, payments, users):
+        shuffled.append(rows_shuffled(payments))
+        return compute_features(source, vocabulary, payments, users)
+
+    monkeypatch.setattr(actions, "compute_features", metered)
+    feed = read_parquet_stream(session, f"{awkward_dir}/payment_feed.parquet", PAYMENT_FEED)
+    actions.patrol_feed(feed, awkward_dir, model, store.location).awaitTermination()
+    assert shuffled == [0]
+    counts = (
+        f"SELECT user_id, count(*) AS transaction_count FROM ({updates_sql.MERGE_PAYMENT_FEED}) "
+        "GROUP BY user_id HAVING count(message_no) > 0"
+    )
+    found = store.read(actions.PATROL_ACTIONS).select("user_id", "transaction_count")
+    assert_matches_sql(found, counts, awkward_dir)
+
+
 def test_each_arriving_file_lands_once(spark, store, tmp_path):
     folder = tmp_path / "arriving"
     folder.mkdir()

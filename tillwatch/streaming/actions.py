@@ -11,9 +11,10 @@ from tillwatch.jobs.updates import merge_feed
 from tillwatch.ml.model import FraudModel
 from tillwatch.operators.decisions import DEFAULT_COSTS, Costs, latest_scores, with_action
 from tillwatch.operators.features import PAYMENT_INPUTS
-from tillwatch.operators.joins import lookup_join, one_to_one_join
+from tillwatch.operators.joins import one_to_one_join
 from tillwatch.runtime.scratch import materialise
 from tillwatch.schema import PAYMENTS
+from tillwatch.sources.buckets import COMPRESSION
 from tillwatch.sources.store import Store
 from tillwatch.streaming import runner
 
@@ -82,13 +83,16 @@ def patrol_feed(
 
 
 def _score_feed_owners(payments: DataFrame, source: Store, model: FraudModel) -> DataFrame:
-    payments = materialise(payments.select(*PAYMENT_INPUTS, "message_no"), "payments")
+    """Drop the other users only once they are a row each, which spares shuffling the payments."""
+    payments = materialise(payments.select(*PAYMENT_INPUTS, "message_no"), "payments", COMPRESSION)
     from_feed = payments.where(F.col("message_no").isNotNull())
     owners = materialise(from_feed.select("user_id").distinct(), "feed-owners")
     table = compute_features(
         source,
         model.vocabulary,
-        payments=lookup_join(payments, owners, "user_id", "left_semi"),
+        payments=payments,
         users=one_to_one_join(source.read("users"), owners.toDF("id"), "id", "left_semi"),
     )
-    return model.score(table).select("user_id", "transaction_count", "probability")
+    scores = model.score(table).select("user_id", "transaction_count", "probability")
+    # Unless the scores are stored, Spark moves the join before them and sorts all features.
+    return one_to_one_join(materialise(scores, "scores"), owners, "user_id", "left_semi")
